@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake import sql_fragments as Q
 from fleetlake.functions import dumps as D
 from fleetlake.functions import datetimes as DT
 from fleetlake.functions.datetimes import millis_to_date_col, millis_to_timestamp_col
@@ -32,7 +33,7 @@ DEFAULT_DATE = "2024-03-05"
 DEFAULT_DATE_RANGE = ("2024-03-04", "2024-03-10")
 # A box around the city centre and a morning window, for the positions query.
 DEFAULT_BBOX = (60.15, 60.20, 24.90, 25.00)
-DEFAULT_WINDOW = ("2024-03-05T06:00:00Z", "2024-03-05T09:00:00Z")
+DEFAULT_WINDOW = ("2024-03-05T04:00:00Z", "2024-03-05T10:00:00Z")
 MAX_REGIONS = 10_000
 
 
@@ -396,3 +397,45 @@ def append_csv(spark, folder, first: str = "2024-03-05", second: str = "2024-03-
     sinks.append_csv(a, out)
     sinks.append_csv(daily_extract_rows(spark, folder, second), out)
     return sinks.read_csv(spark, out, a.schema).select("event_type", "route", "dir", "oday", "tst")
+
+
+# Reference SQL of the jobs above (DuckDB, views named as the tables) --------
+
+_DAY_ROWS = Q.available_rows(DEFAULT_DATE)
+
+FILTER_ROUTES_SQL = f"SELECT * FROM hfp_events WHERE route IN {Q.ROUTES}"
+FILTER_EVENT_TYPES_SQL = f"SELECT * FROM hfp_events WHERE event_type IN {Q.TYPES}"
+DROP_MISSING_KEYS_SQL = f"SELECT * FROM hfp_events WHERE {Q.valid('oday')} AND dir IS NOT NULL"
+PROJECT_COLUMNS_SQL = f"SELECT {', '.join(EXTRACT_COLUMNS)} FROM hfp_events"
+MILLIS_TO_TIMESTAMP_SQL = (f"SELECT source_file, uuid, tst, {Q.ms_ts('tst')} AS tst_ts, "
+                           f"{Q.ms_ts('received_at')} AS received_ts FROM hfp_events")
+MILLIS_TO_DATE_SQL = f"SELECT source_file, uuid, oday, {Q.ms_date('oday')} AS oday_date FROM hfp_events"
+CAST_DATETIME_COLUMNS_SQL = (f"SELECT * REPLACE ({Q.ms_ts('received_at')} AS received_at, "
+                             f"{Q.ms_ts('tst')} AS tst, {Q.ms_date('oday')} AS oday) FROM hfp_events")
+FORMAT_DATETIME_COLUMNS_SQL = (f"SELECT * REPLACE ({Q.ts_text('received_at')} AS received_at, "
+                               f"{Q.ts_text('tst')} AS tst, {Q.date_text('oday')} AS oday) FROM hfp_events")
+UNION_DUMPS_SQL = f"SELECT * FROM {_DAY_ROWS}"
+DAILY_EXTRACT_SQL = f"SELECT {Q.EXTRACT_SELECT} FROM {_DAY_ROWS} WHERE {Q.EXTRACT_FILTER}"
+ALL_DATES_EXTRACT_SQL = f"SELECT {Q.EXTRACT_SELECT} FROM hfp_events WHERE {Q.EXTRACT_FILTER}"
+EXTRACT_READBACK_SQL = ALL_DATES_EXTRACT_SQL
+GROUP_KEYS_SQL = (f"SELECT route, dir, oday, count(*) AS n_rows FROM ({ALL_DATES_EXTRACT_SQL}) "
+                  "GROUP BY route, dir, oday ORDER BY route, dir, oday")
+WRITE_GROUPS_SQL = (f"SELECT oday, route, dir, count(*) AS n_rows FROM ({ALL_DATES_EXTRACT_SQL}) "
+                    "GROUP BY oday, route, dir")
+GROUP_OUTPUT_NAMES_SQL = (f"SELECT DISTINCT oday, route, dir, 'hfp_' || oday || '_' || route || '_' "
+                          f"|| CAST(dir AS VARCHAR) || '.csv.gz' AS outfile FROM ({ALL_DATES_EXTRACT_SQL})")
+WRITE_CSV_SQL = f"SELECT event_type, route, oday, tst, drst, tsi FROM ({DAILY_EXTRACT_SQL})"
+APPEND_CSV_SQL = (
+    f"SELECT event_type, route, dir, oday, tst FROM ("
+    f"SELECT {Q.EXTRACT_SELECT} FROM {Q.available_rows('2024-03-05')} WHERE {Q.EXTRACT_FILTER} "
+    f"UNION ALL SELECT {Q.EXTRACT_SELECT} FROM {Q.available_rows('2024-03-06')} WHERE {Q.EXTRACT_FILTER})")
+RUN_COUNTS_SQL = f"""
+SELECT u.url AS full_url, u.url IN (SELECT blob_url FROM source_blobs) AS available,
+       count(e.source_file) AS rows_read,
+       count(e.source_file) FILTER (WHERE {Q.EXTRACT_FILTER.replace('route', 'e.route').replace('event_type', 'e.event_type').replace('oday', 'e.oday').replace('dir ', 'e.dir ')}) AS rows_kept,
+       count(DISTINCT CASE WHEN {Q.EXTRACT_FILTER.replace('route', 'e.route').replace('event_type', 'e.event_type').replace('oday', 'e.oday').replace('dir ', 'e.dir ')}
+                           THEN (e.oday, e.route, e.dir) END) AS groups
+FROM {Q.dump_urls(DEFAULT_DATE)} u
+LEFT JOIN hfp_events e ON e.source_file = u.url AND u.url IN (SELECT blob_url FROM source_blobs)
+GROUP BY u.url
+"""

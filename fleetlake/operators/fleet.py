@@ -14,6 +14,7 @@ from fleetlake.functions.datetimes import millis_to_timestamp_col
 from fleetlake.functions.dumps import dump_date_of, feed_of
 from fleetlake.functions.rows import count_if, oday_date
 from fleetlake.operators.filters import not_null_or_nan
+from fleetlake.sql_fragments import ms_date, ms_ts, valid
 
 JOURNEY_KEYS = ["oday", "route", "dir", "start", "unique_vehicle_id"]
 
@@ -313,3 +314,153 @@ def reception_lag_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFr
                  F.percentile_approx("lag_ms", [0.5, 0.95, 0.99], accuracy).alias("_q"))
             .select("feed", "dump_date", "n", F.col("_q")[0].alias("p50"),
                     F.col("_q")[1].alias("p95"), F.col("_q")[2].alias("p99")))
+
+
+# Reference SQL (DuckDB, views named as the tables) -------------------------
+
+_V = valid
+_JOURNEY_OK = (f"{_V('tst')} AND {_V('oday')} AND route IS NOT NULL AND dir IS NOT NULL "
+               "AND start IS NOT NULL AND unique_vehicle_id IS NOT NULL")
+
+VEHICLE_DAY_SUMMARY_SQL = f"""
+SELECT unique_vehicle_id, {ms_date('oday')} AS oday, count(*) AS n_events,
+       {ms_ts('min(tst)')} AS first_tst, {ms_ts('max(tst)')} AS last_tst,
+       max(odo) AS max_odo, count(DISTINCT route) AS n_routes,
+       count(DISTINCT CASE WHEN route IS NOT NULL AND dir IS NOT NULL AND start IS NOT NULL
+                           THEN (route, dir, start) END) AS n_journeys
+FROM hfp_events WHERE {_V('tst')} AND unique_vehicle_id IS NOT NULL AND {_V('oday')}
+GROUP BY ALL
+"""
+
+JOURNEY_SUMMARY_SQL = f"""
+SELECT {ms_date('oday')} AS oday, route, dir, start, unique_vehicle_id, count(*) AS n_events,
+       count(DISTINCT CASE WHEN event_type = 'ARS' THEN stop END) AS n_stops_served,
+       (max(tst) - min(tst)) / 1000.0 AS duration_s,
+       CAST(max(odo) - min(odo) AS INTEGER) AS distance_m,
+       avg(CASE WHEN {_V('spd')} AND spd >= 0 THEN spd END) AS avg_spd
+FROM hfp_events WHERE {_JOURNEY_OK} GROUP BY ALL
+"""
+
+STOP_EVENT_COUNTS_SQL = f"""
+SELECT stop, route, {ms_date('oday')} AS oday,
+       count(*) FILTER (WHERE event_type = 'ARS') AS n_ars,
+       count(*) FILTER (WHERE event_type = 'DEP') AS n_dep,
+       count(*) FILTER (WHERE event_type = 'DOO') AS n_doo,
+       count(*) FILTER (WHERE event_type = 'DOC') AS n_doc,
+       count(*) FILTER (WHERE event_type = 'PDE') AS n_pde
+FROM hfp_events
+WHERE stop IS NOT NULL AND route IS NOT NULL AND {_V('oday')}
+  AND event_type IN ('ARS', 'DEP', 'DOO', 'DOC', 'PDE')
+GROUP BY ALL
+"""
+
+HEADWAYS_SQL = f"""
+WITH a AS (
+  SELECT {ms_date('oday')} AS oday, route, dir, stop, unique_vehicle_id, start, min(tst) AS tst
+  FROM hfp_events
+  WHERE event_type = 'ARS' AND stop IS NOT NULL AND route IS NOT NULL AND dir IS NOT NULL
+    AND unique_vehicle_id IS NOT NULL AND {_V('tst')} AND {_V('oday')}
+  GROUP BY ALL),
+b AS (
+  SELECT *, lag(tst) OVER (PARTITION BY oday, route, dir, stop
+                           ORDER BY tst, unique_vehicle_id, start) AS prev FROM a)
+SELECT oday, route, dir, stop, {ms_ts('tst')} AS tst, unique_vehicle_id,
+       (tst - prev) / 1000.0 AS headway_s
+FROM b WHERE prev IS NOT NULL
+"""
+
+SPEED_STATS_ROUTE_HOUR_SQL = f"""
+SELECT route, dir, date_trunc('hour', {ms_ts('tst')}) AS hour, count(*) AS n,
+       avg(spd) AS avg_spd, max(spd) AS max_spd, count(*) FILTER (WHERE spd < 0.5) AS n_stationary
+FROM hfp_events
+WHERE event_type = 'VP' AND route IS NOT NULL AND dir IS NOT NULL AND {_V('tst')}
+  AND {_V('spd')} AND spd >= 0
+GROUP BY ALL
+"""
+
+OCCUPANCY_BY_ROUTE_DAY_SQL = f"""
+SELECT route, {ms_date('oday')} AS oday, count(*) AS n, avg(occu) AS avg_occu,
+       count(*) FILTER (WHERE occu = 100) AS n_full,
+       count(*) FILTER (WHERE occu = 100) / count(*) AS full_share
+FROM hfp_events WHERE route IS NOT NULL AND occu IS NOT NULL AND {_V('oday')}
+GROUP BY ALL
+"""
+
+POSITIONS_IN_BBOX_SQL = f"""
+SELECT unique_vehicle_id, route, {ms_ts('tst')} AS tst, lat, long
+FROM hfp_events
+WHERE lat BETWEEN 60.15 AND 60.20 AND long BETWEEN 24.90 AND 25.00
+  AND {_V('tst')} AND tst >= epoch_ms(TIMESTAMP '2024-03-05 04:00:00')
+  AND tst < epoch_ms(TIMESTAMP '2024-03-05 10:00:00')
+"""
+
+DISTINCT_VEHICLES_PER_ROUTE_DAY_SQL = f"""
+SELECT route, {ms_date('oday')} AS oday, count(DISTINCT unique_vehicle_id) AS n_vehicles,
+       count(*) AS n_events
+FROM hfp_events WHERE route IS NOT NULL AND unique_vehicle_id IS NOT NULL AND {_V('oday')}
+GROUP BY ALL
+"""
+
+OPERATOR_DAILY_REPORT_SQL = f"""
+SELECT oper, {ms_date('oday')} AS oday, count(*) AS n_events, count(DISTINCT veh) AS n_vehicles,
+       count(DISTINCT CASE WHEN route IS NOT NULL AND dir IS NOT NULL AND start IS NOT NULL
+                            AND veh IS NOT NULL THEN (route, dir, start, veh) END) AS n_journeys,
+       count(*) FILTER (WHERE dir IS NULL) AS n_no_dir,
+       count(*) FILTER (WHERE event_type = 'VP') AS n_vp
+FROM hfp_events WHERE oper IS NOT NULL AND {_V('oday')}
+GROUP BY ALL
+"""
+
+POSITION_GAPS_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT {ms_date('oday')} AS oday, route, dir, start, unique_vehicle_id, tst
+  FROM hfp_events WHERE event_type = 'VP' AND {_JOURNEY_OK}),
+q AS (
+  SELECT *, lead(tst) OVER (PARTITION BY oday, route, dir, start, unique_vehicle_id ORDER BY tst) AS nxt
+  FROM p)
+SELECT oday, route, dir, start, unique_vehicle_id, {ms_ts('tst')} AS gap_start,
+       {ms_ts('nxt')} AS gap_end, (nxt - tst) / 1000.0 AS gap_s
+FROM q WHERE nxt - tst > 60000
+"""
+
+VEHICLE_SESSIONS_SQL = f"""
+WITH p AS (
+  SELECT unique_vehicle_id, tst, count(*) AS n FROM hfp_events
+  WHERE unique_vehicle_id IS NOT NULL AND {_V('tst')} GROUP BY ALL),
+q AS (
+  SELECT *, CASE WHEN lag(tst) OVER w IS NULL OR tst - lag(tst) OVER w > 900000 THEN 1 ELSE 0 END AS s
+  FROM p WINDOW w AS (PARTITION BY unique_vehicle_id ORDER BY tst)),
+r AS (
+  SELECT *, sum(s) OVER (PARTITION BY unique_vehicle_id ORDER BY tst
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS k FROM q)
+SELECT unique_vehicle_id, {ms_ts('min(tst)')} AS session_start, {ms_ts('max(tst)')} AS session_end,
+       CAST(sum(n) AS BIGINT) AS n_events
+FROM r GROUP BY unique_vehicle_id, k
+"""
+
+ROUTE_DAY_EVENT_MIX_SQL = f"""
+WITH c AS (
+  SELECT route, {ms_date('oday')} AS oday, upper(trim(event_type)) AS etype, count(*) AS n
+  FROM hfp_events WHERE route IS NOT NULL AND {_V('oday')} GROUP BY ALL)
+SELECT route, oday, etype, n, n / sum(n) OVER (PARTITION BY route, oday) AS share FROM c
+"""
+
+DELAY_STATS_BY_ROUTE_SQL = f"""
+SELECT route, dir, {ms_date('oday')} AS oday, count(*) AS n, avg(dl) AS avg_dl,
+       min(dl) AS min_dl, max(dl) AS max_dl,
+       count(*) FILTER (WHERE dl < -180) AS n_late, count(*) FILTER (WHERE dl > 60) AS n_early
+FROM hfp_events
+WHERE event_type = 'VP' AND route IS NOT NULL AND dir IS NOT NULL AND dl IS NOT NULL AND {_V('oday')}
+GROUP BY ALL
+"""
+
+RECEPTION_LAG_STATS_SQL = f"""
+SELECT regexp_extract(source_file, '/csv/([^/]+)/', 1) AS feed,
+       regexp_extract(source_file, '/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})-[0-9]{{2}}\\.csv$', 1) AS dump_date,
+       count(*) AS n, min(received_at - tst) AS min_lag_ms, max(received_at - tst) AS max_lag_ms,
+       avg(received_at - tst) AS avg_lag_ms,
+       count(*) FILTER (WHERE received_at - tst < 0) AS n_negative,
+       count(*) FILTER (WHERE received_at - tst > 3600000) AS n_over_hour
+FROM hfp_events WHERE {_V('received_at')} AND {_V('tst')}
+GROUP BY ALL
+"""

@@ -58,3 +58,22 @@ def present_latest(state: DataFrame) -> DataFrame:
 def latest_vehicle_position(events: DataFrame) -> DataFrame:
     """Latest position of every vehicle over a whole event table."""
     return present_latest(reduce_latest(position_candidates(events)))
+
+
+# Reference SQL (DuckDB, views named as the tables) -------------------------
+
+LATEST_VEHICLE_POSITION_SQL = """
+SELECT unique_vehicle_id, make_timestamp(CAST(round(tst * 1000) AS BIGINT)) AS tst,
+       lat, long, route, dir, spd, source_file
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY unique_vehicle_id
+    ORDER BY tst DESC,
+             coalesce(CASE WHEN isnan(received_at) THEN NULL ELSE received_at END, '-inf'::DOUBLE) DESC,
+             lat DESC NULLS LAST, long DESC NULLS LAST, route DESC NULLS LAST, dir DESC NULLS LAST,
+             spd DESC NULLS LAST, source_file DESC NULLS LAST) AS rn
+  FROM hfp_events
+  WHERE unique_vehicle_id IS NOT NULL AND tst IS NOT NULL AND NOT isnan(tst)
+    AND lat IS NOT NULL AND long IS NOT NULL)
+WHERE rn = 1
+"""

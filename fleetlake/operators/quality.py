@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from fleetlake.functions.dumps import dump_date_of, dump_hour_start_millis, feed_of
 from fleetlake.functions.rows import count_if, oday_date, row_fingerprint
 from fleetlake.operators.filters import not_null_or_nan
+from fleetlake.schema import RAW_COLUMNS
+from fleetlake.sql_fragments import EXTRACT_FILTER, ms_date, valid
 
 
 def canonical_event_type(c: Column | str = "event_type") -> Column:
@@ -162,3 +164,108 @@ def cross_date_groups(extract_rows: DataFrame) -> DataFrame:
             .agg(F.count_distinct(dump_date_of(F.col("source_file"))).alias("n_dump_dates"),
                  F.count(F.lit(1)).alias("n_rows"))
             .where(F.col("n_dump_dates") > 1))
+
+
+# Reference SQL (DuckDB, views named as the tables) -------------------------
+
+
+NULL_KEY_REPORT_SQL = """
+SELECT source_file, count(*) AS n_rows,
+       count(*) FILTER (WHERE oday IS NULL) AS oday_null,
+       count(*) FILTER (WHERE isnan(oday)) AS oday_nan,
+       count(*) FILTER (WHERE dir IS NULL) AS dir_null,
+       count(*) FILTER (WHERE oday IS NULL OR isnan(oday) OR dir IS NULL) AS dropped
+FROM hfp_events GROUP BY source_file
+"""
+
+EVENT_TYPE_ANOMALIES_SQL = """
+SELECT event_type, upper(trim(event_type)) AS canonical, count(*) AS n_rows
+FROM hfp_events
+WHERE event_type IS NULL OR event_type <> upper(trim(event_type)) OR event_type = ''
+GROUP BY event_type
+"""
+
+FEED_MISMATCH_SQL = """
+SELECT regexp_extract(source_file, '/csv/([^/]+)/', 1) AS feed, event_type, count(*) AS n_rows
+FROM hfp_events
+WHERE event_type IS NOT NULL AND (
+  (regexp_extract(source_file, '/csv/([^/]+)/', 1) = 'VehiclePosition' AND upper(trim(event_type)) <> 'VP')
+  OR (regexp_extract(source_file, '/csv/([^/]+)/', 1) = 'OtherEvent' AND upper(trim(event_type)) = 'VP'))
+GROUP BY ALL
+"""
+
+TIMESTAMP_CONSISTENCY_SQL = f"""
+SELECT source_file, count(*) AS n_rows,
+       count(*) FILTER (WHERE {valid('tst')} AND {valid('tsi')} AND tsi <> floor(tst / 1000)) AS tsi_mismatch,
+       count(*) FILTER (WHERE {valid('tst')} AND {valid('received_at')} AND received_at < tst) AS received_before,
+       count(*) FILTER (WHERE NOT {valid('tst')}) AS tst_missing
+FROM hfp_events GROUP BY source_file
+"""
+
+COORDINATE_VALIDATION_SQL = f"""
+SELECT unique_vehicle_id, {ms_date('oday')} AS oday, count(*) AS n_rows,
+       count(*) FILTER (WHERE lat IS NULL OR long IS NULL) AS n_missing,
+       count(*) FILTER (WHERE lat = 0.0 AND long = 0.0) AS n_zero,
+       count(*) FILTER (WHERE lat IS NOT NULL AND long IS NOT NULL AND NOT (lat = 0.0 AND long = 0.0)
+                        AND NOT (lat BETWEEN 59.5 AND 61.0 AND long BETWEEN 23.5 AND 26.0)) AS n_outside,
+       count(*) FILTER (WHERE loc IS NULL OR loc <> 'GPS') AS n_no_gps
+FROM hfp_events WHERE unique_vehicle_id IS NOT NULL AND {valid('oday')}
+GROUP BY ALL
+"""
+
+_ALL_COLUMNS = ", ".join(["source_file"] + RAW_COLUMNS)
+REPEATED_ROWS_SQL = f"""
+SELECT source_file, uuid, max(copies) AS copies FROM (
+  SELECT source_file, uuid, count(*) AS copies FROM hfp_events
+  GROUP BY {_ALL_COLUMNS} HAVING count(*) > 1
+) GROUP BY source_file, uuid
+"""
+
+REDELIVERED_EVENTS_SQL = """
+SELECT uuid, count(DISTINCT source_file) AS n_files, count(*) AS n_rows,
+       min(source_file) AS first_file, max(source_file) AS last_file
+FROM hfp_events WHERE uuid IS NOT NULL GROUP BY uuid HAVING count(DISTINCT source_file) >= 2
+"""
+
+LATE_ROWS_SQL = f"""
+WITH t AS (
+  SELECT source_file, tst,
+         (epoch_ms(CAST(regexp_extract(source_file, '/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})-([0-9]{{2}})\\.csv$', 1) AS DATE))
+          + 3600000 * CAST(regexp_extract(source_file, '/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})-([0-9]{{2}})\\.csv$', 2) AS BIGINT)) AS h0
+  FROM hfp_events)
+SELECT source_file, count(*) AS n_late, max((h0 - tst) / 1000.0) AS max_delay_s
+FROM t WHERE {valid('tst')} AND tst < h0 GROUP BY source_file
+"""
+
+ROUTE_CATALOG_SQL = f"""
+SELECT route, count(*) AS n_rows, count(DISTINCT unique_vehicle_id) AS n_vehicles,
+       min(CASE WHEN {valid('oday')} THEN {ms_date('oday')} END) AS first_oday,
+       max(CASE WHEN {valid('oday')} THEN {ms_date('oday')} END) AS last_oday,
+       contains(route, ' ') AS has_space, regexp_matches(route, '^[0-9]+$') AS is_numeric
+FROM hfp_events WHERE route IS NOT NULL GROUP BY route
+"""
+
+CROSS_DATE_GROUPS_SQL = f"""
+SELECT {ms_date('oday')} AS oday, route, dir,
+       count(DISTINCT regexp_extract(source_file, '/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})-[0-9]{{2}}\\.csv$', 1)) AS n_dump_dates,
+       count(*) AS n_rows
+FROM hfp_events WHERE {EXTRACT_FILTER}
+GROUP BY ALL HAVING n_dump_dates > 1
+"""
+
+HOURLY_VOLUME_SQL = """
+SELECT b.blob_url, coalesce(c.n, 0) AS n_rows, b.size_bytes,
+       CASE WHEN coalesce(c.n, 0) > 0 THEN b.size_bytes / c.n END AS bytes_per_row
+FROM source_blobs b
+LEFT JOIN (SELECT source_file, count(*) AS n FROM hfp_events GROUP BY source_file) c
+  ON b.blob_url = c.source_file
+WHERE b.blob_name LIKE '%.csv'
+"""
+
+DEDUP_EVENTS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY source_file) AS rn
+  FROM hfp_events WHERE uuid IS NOT NULL) WHERE rn = 1
+UNION ALL
+SELECT DISTINCT * FROM hfp_events WHERE uuid IS NULL
+"""

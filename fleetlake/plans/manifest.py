@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions import dumps as D
 
-HOURS = F.sequence(F.lit(0), F.lit(23))
+def _hours() -> Column:
+    return F.sequence(F.lit(0), F.lit(23))
 
 
 def _date_hour(date: Column, hour: Column) -> Column:
@@ -54,7 +55,7 @@ def hourly_manifest(requests: DataFrame) -> DataFrame:
     rows = (requests.where(D.is_valid_date_text(F.col("requested_date")))
             .select("request_id", "requested_date", "storage_url", "target_dir",
                     blobs[0].alias("blob_prefix"), results[0].alias("result_prefix"),
-                    F.explode(HOURS).alias("hour")))
+                    F.explode(_hours()).alias("hour")))
     return (_with_manifest_columns(rows, F.col("target_dir"))
             .select("request_id", "date_hour_str", "csv_name", "local_path", "full_url"))
 
@@ -77,7 +78,7 @@ def multi_feed_manifest(requests: DataFrame, archive_dir: str | None = None) ->
     ``local_path`` is below the request's target directory, or below
     ``archive_dir`` when one is given.
     """
-    rows = _feed_pairs(requests).withColumn("hour", F.explode(HOURS))
+    rows = _feed_pairs(requests).withColumn("hour", F.explode(_hours()))
     dir_col = F.col("target_dir") if archive_dir is None else F.lit(archive_dir)
     return (_with_manifest_columns(rows, dir_col)
             .select("request_id", "blob_prefix", "result_prefix", "date_hour_str",
@@ -141,7 +142,7 @@ def feed_manifest(spark: SparkSession, feeds: DataFrame, dates: Sequence[str],
     archive_dir = D.strip_trailing_slash(archive_dir)
     rows = (feeds.select("blob_prefix", "result_prefix")
             .withColumn("requested_date", F.explode(F.array(*[F.lit(d) for d in dates])))
-            .withColumn("hour", F.explode(HOURS))
+            .withColumn("hour", F.explode(_hours()))
             .withColumn("storage_url", F.lit(storage_root)))
     return (_with_manifest_columns(rows, F.lit(archive_dir))
             .select("blob_prefix", "result_prefix", "date_hour_str", "csv_name",
@@ -183,7 +184,7 @@ def missing_dump_report(source_blobs: DataFrame, feeds: DataFrame, first: str,
     expected = (one.select(F.explode("_regions").alias("storage_url"), "_feeds")
                 .select("storage_url", F.explode("_feeds").alias("blob_prefix"))
                 .withColumn("_date", F.explode(F.array(*[F.lit(d) for d in dates])))
-                .withColumn("_hour", F.explode(HOURS))
+                .withColumn("_hour", F.explode(_hours()))
                 .withColumn("date_hour_str", _date_hour(F.col("_date"), F.col("_hour"))))
     expected = expected.withColumn(
         "full_url", D.dump_url_col(F.col("storage_url"), F.col("blob_prefix"), F.col("date_hour_str")))
@@ -245,3 +246,128 @@ def stale_archive_files(source_blobs: DataFrame, archive_files: DataFrame, stora
     return (src.join(arc, "csv_name")
             .where(F.col("last_modified") > F.col("modified_at"))
             .select("blob_url", "file_path", "last_modified", "modified_at"))
+
+
+# Reference SQL (DuckDB, views named as the tables) -------------------------
+
+_VALID_DATE = ("regexp_matches(requested_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') "
+               "AND try_strptime(requested_date, '%Y-%m-%d') IS NOT NULL")
+_DH = "requested_date || '-' || lpad(CAST(h.range AS VARCHAR), 2, '0')"
+_URL = ("regexp_replace(storage_url, '/$', '') || '/' || "
+        "regexp_replace(regexp_replace(bp, '^/', ''), '/$', '') || '/' || " + _DH + " || '.csv'")
+ARCHIVE_DIR_SQL = (
+    "(SELECT d FROM (SELECT regexp_extract(file_path, "
+    "'^(.*)/[a-z]+_[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}\\.csv(\\.gz)?$', 1) AS d, count(*) AS c "
+    "FROM archive_files GROUP BY 1) WHERE d <> '' ORDER BY c DESC, d LIMIT 1)")
+
+REQUEST_VALIDATION_SQL = """
+SELECT request_id, reason IS NULL AS valid, reason FROM (
+  SELECT request_id,
+    CASE WHEN NOT regexp_matches(requested_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN 'bad_date_format'
+         WHEN try_strptime(requested_date, '%Y-%m-%d') IS NULL THEN 'bad_date'
+         WHEN len(string_split(blob_prefixes, ',')) <> len(string_split(result_prefixes, ','))
+           THEN 'prefix_count_mismatch' END AS reason
+  FROM extract_requests)
+"""
+
+HOURLY_MANIFEST_SQL = f"""
+WITH r AS (
+  SELECT request_id, requested_date, storage_url, target_dir,
+         string_split(blob_prefixes, ',')[1] AS bp, string_split(result_prefixes, ',')[1] AS rp
+  FROM extract_requests WHERE {_VALID_DATE})
+SELECT request_id, {_DH} AS date_hour_str, rp || '_' || {_DH} || '.csv' AS csv_name,
+       regexp_replace(target_dir, '/$', '') || '/' || rp || '_' || {_DH} || '.csv' AS local_path,
+       {_URL} AS full_url
+FROM r, range(24) h
+"""
+
+_PAIRS = f"""
+WITH r AS (
+  SELECT request_id, requested_date, storage_url, target_dir,
+         string_split(blob_prefixes, ',') AS bl, string_split(result_prefixes, ',') AS rl
+  FROM extract_requests WHERE {_VALID_DATE}
+    AND len(string_split(blob_prefixes, ',')) = len(string_split(result_prefixes, ','))),
+p AS (
+  SELECT request_id, requested_date, storage_url, target_dir, bl[i.range] AS bp, rl[i.range] AS rp
+  FROM r, range(1, 25) i WHERE i.range <= len(bl)),
+m AS (
+  SELECT request_id, bp AS blob_prefix, rp AS result_prefix, {_DH} AS date_hour_str,
+         rp || '_' || {_DH} || '.csv' AS csv_name, target_dir, {_URL} AS full_url
+  FROM p, range(24) h)
+"""
+
+MULTI_FEED_MANIFEST_SQL = _PAIRS + """
+SELECT request_id, blob_prefix, result_prefix, date_hour_str, csv_name,
+       regexp_replace(target_dir, '/$', '') || '/' || csv_name AS local_path, full_url
+FROM m
+"""
+
+_AVAILABILITY = _PAIRS + f"""
+, a AS (
+  SELECT m.*, {ARCHIVE_DIR_SQL} || '/' || csv_name AS local_path FROM m),
+f AS (
+  SELECT a.*, full_url IN (SELECT blob_url FROM source_blobs) AS remote_file_exists,
+         (local_path IN (SELECT file_path FROM archive_files)
+          OR local_path || '.gz' IN (SELECT file_path FROM archive_files)) AS local_file_exists
+  FROM a)
+"""
+
+MANIFEST_AVAILABILITY_SQL = _AVAILABILITY + """
+SELECT request_id, blob_prefix, date_hour_str, full_url, local_path, remote_file_exists,
+       local_file_exists FROM f
+"""
+
+INGEST_PLAN_SQL = _AVAILABILITY + """
+SELECT request_id, blob_prefix, date_hour_str, csv_name,
+       CASE WHEN NOT remote_file_exists THEN 'missing' WHEN local_file_exists THEN 'present'
+            ELSE 'pending' END AS status FROM f
+"""
+
+MISSING_DUMP_REPORT_SQL = """
+WITH e AS (
+  SELECT r.storage_url, f.blob_prefix,
+         strftime(DATE '2024-03-04' + CAST(d.range AS INTEGER), '%Y-%m-%d') || '-'
+           || lpad(CAST(h.range AS VARCHAR), 2, '0') AS date_hour_str
+  FROM (SELECT DISTINCT storage_url FROM source_blobs) r, feeds f, range(7) d, range(24) h)
+SELECT storage_url, blob_prefix, date_hour_str FROM e
+WHERE regexp_replace(storage_url, '/$', '') || '/'
+      || regexp_replace(regexp_replace(blob_prefix, '^/', ''), '/$', '') || '/' || date_hour_str || '.csv'
+      NOT IN (SELECT blob_url FROM source_blobs)
+"""
+
+STRAY_BLOBS_SQL = """
+SELECT blob_url, blob_name, size_bytes FROM source_blobs
+WHERE NOT (regexp_matches(blob_name, '^csv/[A-Za-z]+/[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}\\.csv$')
+           AND try_strptime(regexp_extract(blob_name, '([0-9]{4}-[0-9]{2}-[0-9]{2})-[0-9]{2}\\.csv$', 1), '%Y-%m-%d') IS NOT NULL
+           AND TRY_CAST(regexp_extract(blob_name, '-([0-9]{2})\\.csv$', 1) AS INTEGER) <= 23)
+"""
+
+ARCHIVE_INTEGRITY_SQL = f"""
+WITH a AS (
+  SELECT file_path, size_bytes,
+         CASE WHEN regexp_matches(file_path, '^' || {ARCHIVE_DIR_SQL} || '/[a-z]+_[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}-[0-9]{{2}}\\.csv(\\.gz)?$')
+              THEN regexp_extract(file_path, '([a-z]+_[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}-[0-9]{{2}}\\.csv)(\\.gz)?$', 1) END AS csv_name
+  FROM archive_files)
+SELECT file_path,
+       CASE WHEN csv_name IS NULL THEN 'stray' WHEN size_bytes = 0 THEN 'empty'
+            WHEN count(*) OVER (PARTITION BY csv_name) > 1 THEN 'duplicate' ELSE 'good' END AS kind,
+       csv_name
+FROM a
+"""
+
+STALE_ARCHIVE_FILES_SQL = f"""
+WITH s AS (
+  SELECT blob_url, last_modified,
+         CASE regexp_extract(blob_url, '/csv/([A-Za-z]+)/[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}-[0-9]{{2}}\\.csv$', 1)
+              WHEN 'VehiclePosition' THEN 'vp' WHEN 'OtherEvent' THEN 'ev' END
+           || '_' || regexp_extract(blob_url, '/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}-[0-9]{{2}})\\.csv$', 1) || '.csv' AS csv_name
+  FROM source_blobs
+  WHERE regexp_matches(blob_url, '^' || regexp_replace(storage_url, '/$', '') || '/csv/[A-Za-z]+/[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}-[0-9]{{2}}\\.csv$')),
+a AS (
+  SELECT file_path, modified_at,
+         regexp_extract(file_path, '([a-z]+_[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}-[0-9]{{2}}\\.csv)(\\.gz)?$', 1) AS csv_name
+  FROM archive_files
+  WHERE regexp_matches(file_path, '^' || {ARCHIVE_DIR_SQL} || '/[a-z]+_[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}-[0-9]{{2}}\\.csv(\\.gz)?$'))
+SELECT s.blob_url, a.file_path, s.last_modified, a.modified_at
+FROM s JOIN a USING (csv_name) WHERE s.last_modified > a.modified_at
+"""
