@@ -22,6 +22,8 @@ from fleetlake.functions import datetimes as DT
 from fleetlake.functions.datetimes import millis_to_date_col, millis_to_timestamp_col
 from fleetlake.operators import filters, fleet, latest, quality
 from fleetlake.plans import extract as X
+from fleetlake.plans import ingest as I
+from fleetlake.plans import requests as R
 from fleetlake.plans import manifest as M
 from fleetlake.schema import DEFAULT_EVENT_TYPES, DEFAULT_ROUTES, EXTRACT_COLUMNS
 from fleetlake.sinks import csv as sinks
@@ -30,6 +32,8 @@ from fleetlake.sources.tables import read_table
 from fleetlake.storage import new_output_dir
 
 DEFAULT_DATE = "2024-03-05"
+# Dump text is kept for the most recent date only.
+DEFAULT_TEXT_DATE = "2024-03-10"
 DEFAULT_DATE_RANGE = ("2024-03-04", "2024-03-10")
 # A box around the city centre and a morning window, for the positions query.
 DEFAULT_BBOX = (60.15, 60.20, 24.90, 25.00)
@@ -399,6 +403,76 @@ def append_csv(spark, folder, first: str = "2024-03-05", second: str = "2024-03-
     return sinks.read_csv(spark, out, a.schema).select("event_type", "route", "dir", "oday", "tst")
 
 
+
+# Text extract, conversion, requests and ingest -------------------------------
+
+def daily_extract_from_text(spark, folder, date: str = DEFAULT_TEXT_DATE):
+    """The batch extract run from raw dump text: parsed, filtered, written grouped, read back."""
+    urls = _candidate_urls(spark, folder, date)
+    blobs = read_table(spark, folder, "source_blobs")
+    listed = (blobs.where(F.col("blob_url").isin(urls))
+              .select(F.col("blob_url").alias("source_file")).distinct())
+    lines = (read_table(spark, folder, "dump_lines").where(F.col("source_file").isin(urls))
+             .join(F.broadcast(listed), "source_file", "left_semi"))
+    parsed = dump_text.parse_lines(lines, keep=())
+    out = new_output_dir(spark, "daily_extract_from_text")
+    sinks.write_groups(X.extract_rows(parsed), out)
+    return sinks.read_groups(spark, out)
+
+
+def convert_dumps(spark, folder):
+    """All dump text parsed, datetimes converted and formatted, written as headed gzip CSV, read back."""
+    parsed = dump_text.parse_lines(read_table(spark, folder, "dump_lines"), keep=("source_file",))
+    text = DT.format_datetime_columns(DT.cast_datetime_columns(parsed))
+    out = new_output_dir(spark, "convert_dumps") + ".csv.gz"
+    sinks.write_csv(text, out)
+    return sinks.read_csv(spark, out, text.schema)
+
+
+def request_batch_extract(spark, folder):
+    """Run the extract for every valid request; per-request counts, extracts written grouped."""
+    out = new_output_dir(spark, "request_batch_extract")
+    return R.run_requests(read_table(spark, folder, "extract_requests"), _events(spark, folder),
+                          read_table(spark, folder, "source_blobs"), out)
+
+
+def incremental_ingest(spark, folder, date: str = DEFAULT_TEXT_DATE, feed: tuple[str, str] = ("csv/VehiclePosition", "vp")):
+    """Copy one date's pending dumps of one feed into the archive; report what was copied."""
+    date = D.validate_date(date)
+    adir = archive_dir(spark, folder)
+    copy_dir = new_output_dir(spark, "incremental_ingest")
+    feeds = spark.createDataFrame([feed], "blob_prefix string, result_prefix string")
+    frames = []
+    for root in storage_roots(spark, folder):
+        m = M.feed_manifest(spark, feeds, [date], root, adir)
+        frames.append(I.ingest(spark, m, read_table(spark, folder, "source_blobs"),
+                               read_table(spark, folder, "archive_files"),
+                               read_table(spark, folder, "dump_lines"), adir, copy_dir))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def archive_date_range(spark, folder, first: str = DEFAULT_DATE_RANGE[0],
+                       last: str = DEFAULT_DATE_RANGE[1]):
+    """Backfill the archive over a date range and every feed of the feeds table."""
+    adir = archive_dir(spark, folder)
+    copy_dir = new_output_dir(spark, "archive_date_range")
+    dates = D.date_range(first, last)
+    feeds = read_table(spark, folder, "feeds")
+    frames = []
+    for root in storage_roots(spark, folder):
+        m = M.feed_manifest(spark, feeds, dates, root, adir)
+        frames.append(I.ingest(spark, m, read_table(spark, folder, "source_blobs"),
+                               read_table(spark, folder, "archive_files"),
+                               read_table(spark, folder, "dump_lines"), adir, copy_dir))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 # Reference SQL of the jobs above (DuckDB, views named as the tables) --------
 
 _DAY_ROWS = Q.available_rows(DEFAULT_DATE)
@@ -439,3 +513,26 @@ FROM {Q.dump_urls(DEFAULT_DATE)} u
 LEFT JOIN hfp_events e ON e.source_file = u.url AND u.url IN (SELECT blob_url FROM source_blobs)
 GROUP BY u.url
 """
+
+_HELD = f"(SELECT file_path FROM archive_files)"
+
+
+def _pending_sql(dates: list[str], feeds_sql: str) -> str:
+    days = ", ".join(f"('{d}')" for d in dates)
+    return f"""
+WITH m AS (
+  SELECT f.result_prefix || '_' || d.d || '-' || lpad(CAST(h.range AS VARCHAR), 2, '0') || '.csv' AS csv_name,
+         regexp_replace(r.storage_url, '/$', '') || '/'
+           || regexp_replace(regexp_replace(f.blob_prefix, '^/', ''), '/$', '') || '/' || d.d || '-'
+           || lpad(CAST(h.range AS VARCHAR), 2, '0') || '.csv' AS full_url
+  FROM (SELECT DISTINCT storage_url FROM source_blobs) r, {feeds_sql} f, (VALUES {days}) d(d), range(24) h)
+SELECT m.csv_name, m.full_url, b.size_bytes
+FROM m JOIN source_blobs b ON b.blob_url = m.full_url
+WHERE {M.ARCHIVE_DIR_SQL} || '/' || m.csv_name NOT IN {_HELD}
+  AND {M.ARCHIVE_DIR_SQL} || '/' || m.csv_name || '.gz' NOT IN {_HELD}
+"""
+
+
+INCREMENTAL_INGEST_SQL = _pending_sql(
+    [DEFAULT_TEXT_DATE], "(SELECT 'csv/VehiclePosition' AS blob_prefix, 'vp' AS result_prefix)")
+ARCHIVE_DATE_RANGE_SQL = _pending_sql(D.date_range(*DEFAULT_DATE_RANGE), "feeds")
