@@ -30,6 +30,7 @@ from fleetlake.sinks import csv as sinks
 from fleetlake.sources import dump_text
 from fleetlake.sources.tables import read_table
 from fleetlake.storage import new_output_dir
+from fleetlake.streaming import jobs as S
 
 DEFAULT_DATE = "2024-03-05"
 # Dump text is kept for the most recent date only.
@@ -473,6 +474,36 @@ def archive_date_range(spark, folder, first: str = DEFAULT_DATE_RANGE[0],
     return out
 
 
+
+# Streaming -----------------------------------------------------------------------
+
+def _stream_dirs(spark, name):
+    base = new_output_dir(spark, name)
+    return base + "/out", base + "/checkpoint"
+
+
+def streaming_extract(spark, folder):
+    """The extract as a stream over the event table; the file sink's rows, read back."""
+    return S.streaming_extract(spark, folder, *_stream_dirs(spark, "streaming_extract"))
+
+
+def streaming_route_counts(spark, folder):
+    return S.streaming_route_counts(spark, folder, *_stream_dirs(spark, "streaming_route_counts"))
+
+
+def streaming_latest_position(spark, folder):
+    return S.streaming_latest_position(spark, folder, *_stream_dirs(spark, "streaming_latest_position"))
+
+
+def streaming_parse_problems(spark, folder):
+    return S.streaming_parse_problems(spark, folder, *_stream_dirs(spark, "streaming_parse_problems"))
+
+
+def streaming_archive_ingest(spark, folder):
+    return S.streaming_archive_ingest(spark, folder, archive_dir(spark, folder),
+                                      *_stream_dirs(spark, "streaming_archive_ingest"))
+
+
 # Reference SQL of the jobs above (DuckDB, views named as the tables) --------
 
 _DAY_ROWS = Q.available_rows(DEFAULT_DATE)
@@ -536,3 +567,21 @@ WHERE {M.ARCHIVE_DIR_SQL} || '/' || m.csv_name NOT IN {_HELD}
 INCREMENTAL_INGEST_SQL = _pending_sql(
     [DEFAULT_TEXT_DATE], "(SELECT 'csv/VehiclePosition' AS blob_prefix, 'vp' AS result_prefix)")
 ARCHIVE_DATE_RANGE_SQL = _pending_sql(D.date_range(*DEFAULT_DATE_RANGE), "feeds")
+
+STREAMING_EXTRACT_SQL = ALL_DATES_EXTRACT_SQL
+STREAMING_ROUTE_COUNTS_SQL = f"""
+SELECT {Q.ms_date('oday')} AS oday, route, event_type, count(*) AS n FROM hfp_events
+WHERE route IS NOT NULL AND event_type IS NOT NULL AND {Q.valid('oday')} GROUP BY ALL
+"""
+STREAMING_ARCHIVE_INGEST_SQL = f"""
+SELECT DISTINCT ON (csv_name) csv_name, blob_url FROM (
+  SELECT CASE regexp_extract(blob_name, '^csv/(VehiclePosition|OtherEvent)/', 1)
+              WHEN 'VehiclePosition' THEN 'vp' ELSE 'ev' END || '_'
+           || regexp_extract(blob_name, '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}-[0-9]{{2}})\\.csv$', 1) || '.csv' AS csv_name,
+         blob_url, last_modified
+  FROM source_blobs
+  WHERE regexp_matches(blob_name, '^csv/(VehiclePosition|OtherEvent)/[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}-[0-9]{{2}}\\.csv$'))
+WHERE {M.ARCHIVE_DIR_SQL} || '/' || csv_name NOT IN {_HELD}
+  AND {M.ARCHIVE_DIR_SQL} || '/' || csv_name || '.gz' NOT IN {_HELD}
+ORDER BY csv_name, last_modified
+"""
