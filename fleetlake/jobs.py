@@ -66,6 +66,16 @@ def archive_dir(spark: SparkSession, folder: str) -> str:
     return row[0]
 
 
+def first_requested_date(spark: SparkSession, folder: str) -> str:
+    """The earliest valid date asked for in the requests table (one aggregated value)."""
+    d = F.col("requested_date")
+    row = (read_table(spark, folder, "extract_requests").where(D.is_valid_date_text(d))
+           .agg(F.min(d)).first())
+    if row is None or row[0] is None:
+        raise ValueError("no valid extract request")
+    return row[0]
+
+
 def _candidate_urls(spark, folder, date, blob_prefixes=X.DEFAULT_BLOB_PREFIXES):
     return [u for root in storage_roots(spark, folder)
             for u in X.candidate_urls(date, root, blob_prefixes)]
