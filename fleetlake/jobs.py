@@ -20,7 +20,7 @@ from fleetlake import sql_fragments as Q
 from fleetlake.functions import dumps as D
 from fleetlake.functions import datetimes as DT
 from fleetlake.functions.datetimes import millis_to_date_col, millis_to_timestamp_col
-from fleetlake.operators import filters, fleet, latest, quality
+from fleetlake.operators import filters, fleet, journeys, latest, quality
 from fleetlake.plans import extract as X
 from fleetlake.plans import ingest as I
 from fleetlake.plans import requests as R
@@ -277,6 +277,11 @@ def reception_lag_quantiles(spark, folder):
     return fleet.reception_lag_quantiles(_events(spark, folder))
 
 
+def journey_reconstruction(spark, folder):
+    """Journeys rebuilt from fragmented, late and re-delivered events."""
+    return journeys.journey_reconstruction(_events(spark, folder))
+
+
 def latest_vehicle_position(spark, folder):
     return latest.latest_vehicle_position(_events(spark, folder))
 

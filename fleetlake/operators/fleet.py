@@ -464,3 +464,16 @@ SELECT regexp_extract(source_file, '/csv/([^/]+)/', 1) AS feed,
 FROM hfp_events WHERE {_V('received_at')} AND {_V('tst')}
 GROUP BY ALL
 """
+
+DWELL_TIMES_SQL = f"""
+WITH d AS (
+  SELECT {ms_date('oday')} AS oday, route, dir, start, unique_vehicle_id, stop, event_type, tst
+  FROM hfp_events WHERE {_JOURNEY_OK} AND event_type IN ('DOO', 'DOC') AND stop IS NOT NULL),
+p AS (
+  SELECT *, lead(event_type) OVER w AS nt, lead(tst) OVER w AS ntst FROM d
+  WINDOW w AS (PARTITION BY oday, route, dir, start, unique_vehicle_id, stop ORDER BY tst, event_type))
+SELECT route, dir, stop, date_trunc('hour', {ms_ts('tst')}) AS hour, count(*) AS n_dwells,
+       avg((ntst - tst) / 1000.0) AS avg_dwell_s, max((ntst - tst) / 1000.0) AS max_dwell_s,
+       sum((ntst - tst) / 1000.0) AS total_dwell_s
+FROM p WHERE event_type = 'DOO' AND nt = 'DOC' GROUP BY ALL
+"""
