@@ -233,31 +233,37 @@ def vehicle_sessions(events: DataFrame, gap_s: float = 900.0) -> DataFrame:
 
     A vehicle's history is unbounded in time, so it is never sorted as one
     window partition. Distinct report times are bucketed by UTC day; steps
-    inside a day come from a window over (vehicle, day), and the step into a
-    day's first report comes from a small per-(vehicle, day) summary table.
-    Session numbers are the running count of session starts, again computed
-    per day plus a per-day offset.
+    and running session starts inside a day come from windows over
+    (vehicle, day). A small per-(vehicle, day) summary carries the previous
+    day's last report (does the day open a new session?) and the number of
+    sessions started on earlier days. The windowed table feeds both the
+    summary and the final join; it is written once to the session's
+    checkpoint folder, so the events are scanned and shuffled once and a lost
+    executor does not send the job back to the scan.
     """
     gap_ms = gap_s * 1000.0
+    in_day = Window.partitionBy("unique_vehicle_id", "_day").orderBy("tst")
     pts = (events.where(F.col("unique_vehicle_id").isNotNull() & not_null_or_nan("tst"))
            .groupBy("unique_vehicle_id", "tst").agg(F.count(F.lit(1)).alias("n"))
-           .withColumn("_day", F.floor(F.col("tst") / 86_400_000)))
-    in_day = Window.partitionBy("unique_vehicle_id", "_day").orderBy("tst")
-    pts = pts.withColumn("_prev", F.lag("tst").over(in_day))
-    days = pts.groupBy("unique_vehicle_id", "_day").agg(F.max("tst").alias("_last"))
+           .withColumn("_day", F.floor(F.col("tst") / 86_400_000))
+           .withColumn("_prev", F.lag("tst").over(in_day))
+           .withColumn("_new", F.when(F.col("_prev").isNotNull()
+                                      & ((F.col("tst") - F.col("_prev")) > gap_ms), 1).otherwise(0))
+           .withColumn("_k", F.sum("_new").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+           .checkpoint())
     by_day = Window.partitionBy("unique_vehicle_id").orderBy("_day")
-    days = days.withColumn("_carry", F.lag("_last").over(by_day)).drop("_last")
-    pts = (pts.join(days, ["unique_vehicle_id", "_day"])
-           .withColumn("_prev", F.coalesce("_prev", "_carry"))
-           .withColumn("_new", F.when(F.col("_prev").isNull()
-                                      | ((F.col("tst") - F.col("_prev")) > gap_ms), 1).otherwise(0))
-           .withColumn("_k", F.sum("_new").over(in_day.rowsBetween(Window.unboundedPreceding, 0))))
-    starts = pts.groupBy("unique_vehicle_id", "_day").agg(F.sum("_new").alias("_starts"))
-    starts = starts.withColumn(
-        "_offset", F.coalesce(F.sum("_starts").over(by_day.rowsBetween(Window.unboundedPreceding, -1)),
-                              F.lit(0))).drop("_starts")
-    return (pts.join(starts, ["unique_vehicle_id", "_day"])
-            .withColumn("_session", F.col("_offset") + F.col("_k"))
+    days = (pts.groupBy("unique_vehicle_id", "_day")
+            .agg(F.min("tst").alias("_first"), F.max("tst").alias("_last"),
+                 F.sum("_new").alias("_inner"))
+            .withColumn("_carry", F.lag("_last").over(by_day))
+            .withColumn("_opens", F.when(F.col("_carry").isNull()
+                                         | ((F.col("_first") - F.col("_carry")) > gap_ms), 1).otherwise(0))
+            .withColumn("_offset", F.coalesce(
+                F.sum(F.col("_opens") + F.col("_inner")).over(
+                    by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+            .select("unique_vehicle_id", "_day", "_opens", "_offset"))
+    return (pts.join(days, ["unique_vehicle_id", "_day"])
+            .withColumn("_session", F.col("_offset") + F.col("_opens") + F.col("_k"))
             .groupBy("unique_vehicle_id", "_session")
             .agg(F.min("tst").alias("_s"), F.max("tst").alias("_e"), F.sum("n").alias("n_events"))
             .select("unique_vehicle_id",

@@ -33,42 +33,43 @@ def request_rows(requests: DataFrame, events: DataFrame, source_blobs: DataFrame
     return events.join(asked.withColumnRenamed("full_url", "source_file"), "source_file")
 
 
-def kept(rows: DataFrame) -> DataFrame:
-    return rows.where(F.array_contains("routes", F.col("route"))
-                      & F.array_contains("event_types", F.col("event_type")) & has_keys())
-
-
 def run_requests(requests: DataFrame, events: DataFrame, source_blobs: DataFrame,
                  output_dir: str) -> DataFrame:
     """Write every valid request's extract and return per-request counts.
 
+    The events of the requested dumps are joined to their requests once,
+    projected to the extract columns with a kept flag, and checkpointed; the
+    grouped write and a single counting aggregation both read that table.
     Extracts are written grouped by (request target, oday, route, dir) below
-    ``output_dir``; the target directory is a partition value, so requests
-    sharing a target append to the same groups.
+    ``output_dir``; requests sharing a target append to the same groups.
     """
-    rows = request_rows(requests, events, source_blobs)
-    extract = kept(rows)
+    keep = (F.array_contains("routes", F.col("route"))
+            & F.array_contains("event_types", F.col("event_type")) & has_keys())
+    tagged = (request_rows(requests, events, source_blobs)
+              .select("request_id", "target_dir", *EXTRACT_COLUMNS,
+                      F.coalesce(keep, F.lit(False)).alias("_kept"))
+              .checkpoint())
     converted = format_datetime_columns(cast_datetime_columns(
-        extract.select("target_dir", *EXTRACT_COLUMNS)))
-    write_groups(converted.select(*EXTRACT_COLUMNS, F.col("target_dir")), output_dir,
-                 keys=["target_dir", "oday", "route", "dir"])
-
+        tagged.where("_kept").select(*EXTRACT_COLUMNS, "target_dir")))
+    write_groups(converted, output_dir, keys=["target_dir", "oday", "route", "dir"])
+
+    counts = (tagged.groupBy("request_id")
+              .agg(F.count(F.lit(1)).alias("rows_read"),
+                   F.sum(F.col("_kept").cast("int")).cast("bigint").alias("rows_kept"),
+                   F.count_distinct(F.when(F.col("_kept"), F.struct("oday", "route", "dir")))
+                   .alias("groups")))
     valid = M.request_validation(requests).select("request_id", "valid")
     n_feeds = F.size(F.split(F.col("blob_prefixes"), ","))
     tried = requests.select("request_id", n_feeds.alias("_n_feeds"))
     listed = source_blobs.select(F.col("blob_url").alias("full_url")).distinct()
     available = (request_urls(requests).join(listed, "full_url", "left_semi")
                  .groupBy("request_id").agg(F.count(F.lit(1)).alias("files_available")))
-    read = rows.groupBy("request_id").agg(F.count(F.lit(1)).alias("rows_read"))
-    kept_counts = (extract.groupBy("request_id")
-                   .agg(F.count(F.lit(1)).alias("rows_kept"),
-                        F.count_distinct(F.struct("oday", "route", "dir")).alias("groups")))
     zero = F.lit(0).cast("bigint")
     return (valid.join(tried, "request_id")
-            .join(available, "request_id", "left").join(read, "request_id", "left")
-            .join(kept_counts, "request_id", "left")
+            .join(available, "request_id", "left").join(counts, "request_id", "left")
             .select("request_id", "valid",
-                    F.when(F.col("valid"), 24 * F.col("_n_feeds")).otherwise(0).cast("bigint").alias("files_tried"),
+                    F.when(F.col("valid"), 24 * F.col("_n_feeds")).otherwise(0).cast("bigint")
+                    .alias("files_tried"),
                     F.coalesce("files_available", zero).alias("files_available"),
                     F.coalesce("rows_read", zero).alias("rows_read"),
                     F.coalesce("rows_kept", zero).alias("rows_kept"),
