@@ -19,6 +19,14 @@ from fleetlake.sql_fragments import ms_date, ms_ts, valid
 JOURNEY_KEYS = ["oday", "route", "dir", "start", "unique_vehicle_id"]
 
 
+def utc_hour(ms: str) -> Column:
+    """Start of the UTC hour of epoch milliseconds, as a timestamp.
+
+    Truncation by arithmetic, so zones with non-hour offsets do not shift it.
+    """
+    return millis_to_timestamp_col(F.floor(F.col(ms) / 3_600_000) * 3_600_000)
+
+
 def _is(col: str, value: str) -> Column:
     return F.col(col) == value
 
@@ -112,7 +120,7 @@ def dwell_times(events: DataFrame) -> DataFrame:
               .withColumn("_next_tst", F.lead("tst").over(w))
               .where(_is("event_type", "DOO") & (F.col("_next_type") == "DOC"))
               .withColumn("dwell_s", (F.col("_next_tst") - F.col("tst")) / 1000.0)
-              .withColumn("hour", F.date_trunc("hour", millis_to_timestamp_col("tst"))))
+              .withColumn("hour", utc_hour("tst")))
     return (paired.groupBy("route", "dir", "stop", "hour")
             .agg(F.count(F.lit(1)).alias("n_dwells"),
                  F.avg("dwell_s").alias("avg_dwell_s"),
@@ -127,7 +135,7 @@ def _vp_speeds(events: DataFrame) -> DataFrame:
 
 def speed_stats_route_hour(events: DataFrame) -> DataFrame:
     """Speed statistics per route, direction and UTC hour of event time."""
-    hour = F.date_trunc("hour", millis_to_timestamp_col("tst"))
+    hour = utc_hour("tst")
     return (_vp_speeds(events).where(not_null_or_nan("tst"))
             .groupBy("route", "dir", hour.alias("hour"))
             .agg(F.count(F.lit(1)).alias("n"),

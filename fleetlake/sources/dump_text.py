@@ -28,8 +28,9 @@ FALSE_TOKENS = ["F", "FALSE", "false", "False", "0"]
 # Missing-value spellings besides the empty field.
 NA_TOKENS = ["NA"]
 
-_INT_RE = r"^[+-]?[0-9]+$"
-_DOUBLE_RE = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Inf(inity)?)$"
+# Spellings of special doubles accepted besides plain numbers.
+DOUBLE_SPECIALS = ["NaN", "Inf", "-Inf", "+Inf", "Infinity", "-Infinity", "+Infinity"]
+_DIGITS_AND_POINT = [str(d) for d in range(10)] + ["."]
 # A quoted section, including doubled quotes inside it.
 _QUOTED_RE = r'"(?:[^"]|"")*"'
 
@@ -51,9 +52,14 @@ def is_blank(line: Column) -> Column:
 
 
 def field_count(line: Column) -> Column:
-    """Number of comma-separated fields, commas inside quotes not counted."""
-    unquoted = F.regexp_replace(line, _QUOTED_RE, "")
-    return (F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1).cast("int")
+    """Number of comma-separated fields, commas inside quotes not counted.
+
+    Only lines holding a quote need the quoted sections removed first.
+    """
+    def commas(text: Column) -> Column:
+        return F.length(text) - F.length(F.replace(text, F.lit(","), F.lit("")))
+    quoted = commas(F.regexp_replace(line, _QUOTED_RE, ""))
+    return (F.when(F.instr(line, '"') > 0, quoted).otherwise(commas(line)) + 1).cast("int")
 
 
 def _clean(token: Column) -> Column:
@@ -67,9 +73,14 @@ def typed_value(token: Column, kind: str) -> Column:
     if kind == "string":
         return token
     if kind == "int":
-        return F.when(token.rlike(_INT_RE), token.try_cast("int"))
+        # try_cast already rejects fractions, exponents, other digit sets and overflow.
+        return token.try_cast("int")
     if kind == "double":
-        return F.when(token.rlike(_DOUBLE_RE), token.try_cast("double"))
+        # try_cast also takes Java's type suffixes (1.5d) and lower-case inf/nan;
+        # a number must end in a digit or a point, or be one of the special spellings.
+        last = F.substring(token, -1, 1)
+        plain = last.isin(*_DIGITS_AND_POINT) | token.isin(*DOUBLE_SPECIALS)
+        return F.when(plain, token.try_cast("double"))
     if kind == "boolean":
         return (F.when(token.isin(TRUE_TOKENS), F.lit(True))
                 .when(token.isin(FALSE_TOKENS), F.lit(False)))
@@ -87,8 +98,14 @@ def tokenize(lines: DataFrame, line_col: str = "line") -> DataFrame:
             .withColumn("_tok", F.from_csv(line, _TOKEN_SCHEMA, _CSV_OPTIONS)))
 
 
-def _typed_columns(columns: Sequence[str]) -> list[Column]:
-    return [typed_value(_clean(F.col(f"_tok.`{c}`")), RAW_TYPES[c]).alias(c) for c in columns]
+def _cleaned(tok: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Cleaned text of all 44 fields as plain columns ``_c_<name>``.
+
+    Kept as its own projection so that each field is trimmed once; the type
+    checks that follow refer to the cleaned column several times.
+    """
+    return tok.select(*keep, "_n_fields",
+                      *[_clean(F.col(f"_tok.`{c}`")).alias(f"_c_{c}") for c in RAW_COLUMNS])
 
 
 def parse_lines(lines: DataFrame, columns: Sequence[str] = RAW_COLUMNS,
@@ -106,7 +123,9 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = RAW_COLUMNS,
         raise ValueError(f"unknown columns: {unknown}")
     keep = [k for k in keep if k in lines.columns]
     tok = tokenize(lines, line_col).where(F.col("_n_fields") == N_FIELDS)
-    return tok.select(*[F.col(k) for k in keep], *_typed_columns(columns))
+    clean = _cleaned(tok, keep)
+    return clean.select(*keep, *[typed_value(F.col(f"_c_{c}"), RAW_TYPES[c]).alias(c)
+                                 for c in columns])
 
 
 def parse_problems(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -115,12 +134,13 @@ def parse_problems(lines: DataFrame, line_col: str = "line") -> DataFrame:
     Columns: source_file, line_no, column, expected, actual. Only fields that
     are present (not empty or NA) but fail their type are reported.
     """
-    tok = tokenize(lines, line_col)
+    keep = [c for c in ("source_file", "line_no") if c in lines.columns]
+    clean = _cleaned(tokenize(lines, line_col), keep)
     checks = []
     for name, kind in RAW_FIELDS:
         if kind == "string":
             continue
-        token = _clean(F.col(f"_tok.`{name}`"))
+        token = F.col(f"_c_{name}")
         bad = token.isNotNull() & typed_value(token, kind).isNull()
         checks.append(F.when(bad, F.struct(F.lit(name).alias("column"),
                                            F.lit(TYPE_NAMES[kind]).alias("expected"),
@@ -130,8 +150,7 @@ def parse_problems(lines: DataFrame, line_col: str = "line") -> DataFrame:
                              F.col("_n_fields").cast("string").alias("actual"))
     found = F.when(F.col("_n_fields") != N_FIELDS, F.array(count_problem)).otherwise(
         F.filter(F.array(*checks), lambda x: x.isNotNull()))
-    keep = [c for c in ("source_file", "line_no") if c in lines.columns]
-    return (tok.select(*keep, F.explode(found).alias("p"))
+    return (clean.select(*keep, F.explode(found).alias("p"))
             .select(*keep, "p.column", "p.expected", "p.actual"))
 
 
