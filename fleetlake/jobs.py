@@ -20,7 +20,7 @@ from fleetlake import sql_fragments as Q
 from fleetlake.functions import dumps as D
 from fleetlake.functions import datetimes as DT
 from fleetlake.functions.datetimes import millis_to_date_col, millis_to_timestamp_col
-from fleetlake.operators import filters, fleet, journeys, latest, quality
+from fleetlake.operators import filters, fleet, journeys, latest, mapmatch, quality
 from fleetlake.plans import extract as X
 from fleetlake.plans import ingest as I
 from fleetlake.plans import requests as R
@@ -282,6 +282,11 @@ def journey_reconstruction(spark, folder):
     return journeys.journey_reconstruction(_events(spark, folder))
 
 
+def map_matching(spark, folder):
+    """Journeys' positions snapped onto the stop network derived from arrivals."""
+    return mapmatch.map_matching(_events(spark, folder))
+
+
 def latest_vehicle_position(spark, folder):
     return latest.latest_vehicle_position(_events(spark, folder))
 
