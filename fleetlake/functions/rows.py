@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.datetimes import millis_to_date_col, valid_millis
+from fleetlake.functions.datetimes import millis_to_date_col
 
 
 def oday_date() -> Column:
@@ -31,7 +31,3 @@ def row_fingerprint(df: DataFrame, columns: Sequence[str] | None = None) -> Colu
     return F.struct(F.xxhash64(*cols, mask).alias("h1"),
                     F.xxhash64(mask, *reversed(cols)).alias("h2"))
 
-
-def valid(c: str) -> Column:
-    """A double column with NaN made null."""
-    return valid_millis(c)

@@ -81,11 +81,6 @@ def _candidate_urls(spark, folder, date, blob_prefixes=X.DEFAULT_BLOB_PREFIXES):
             for u in X.candidate_urls(date, root, blob_prefixes)]
 
 
-def _all_dates_extract_source(spark: SparkSession, folder: str) -> DataFrame:
-    """Events of every dump of every date and feed, for extract-wide reports."""
-    return _events(spark, folder)
-
-
 # Scans -------------------------------------------------------------------
 
 def raw_scan(spark: SparkSession, folder: str) -> DataFrame:

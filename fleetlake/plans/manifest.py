@@ -7,6 +7,7 @@ not with rows, so every join here is between small tables.
 """
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -203,13 +204,12 @@ def stray_blobs(source_blobs: DataFrame) -> DataFrame:
 
 
 def _archive_name_pattern(archive_dir: str) -> str:
-    import re
     return "^" + re.escape(D.strip_trailing_slash(archive_dir)) + \
         r"/([a-z]+_[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}\.csv)(\.gz)?$"
 
 
 def archive_integrity(archive_files: DataFrame, archive_dir: str) -> DataFrame:
-    """Each archive file as good, empty, partial-duplicate or stray."""
+    """Each archive file as good, empty, duplicate (held both plain and gzip) or stray."""
     pat = _archive_name_pattern(archive_dir)
     path = F.col("file_path")
     csv_name = F.when(path.rlike(pat), F.regexp_extract(path, pat, 1))
@@ -228,7 +228,6 @@ def stale_archive_files(source_blobs: DataFrame, archive_files: DataFrame, stora
                         feed_pairs: Sequence[tuple[str, str]] = (("VehiclePosition", "vp"),
                                                                  ("OtherEvent", "ev"))) -> DataFrame:
     """Archived dumps whose source object changed after the archive copy was made."""
-    import re
     root = re.escape(D.strip_trailing_slash(storage_root))
     url_pat = "^" + root + r"/csv/([A-Za-z]+)/([0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2})\.csv$"
     mapping = F.create_map(*[x for f, q in feed_pairs for x in (F.lit(f), F.lit(q))])
