@@ -17,6 +17,7 @@ from fleetlake.functions.dumps import dump_date_of, feed_of
 from fleetlake.functions.rows import count_if, oday_date
 from fleetlake.operators.filters import not_null_or_nan
 from fleetlake.sql_fragments import ms_date, ms_ts, valid
+from fleetlake.storage import checkpointed
 
 JOURNEY_KEYS = ["oday", "route", "dir", "start", "unique_vehicle_id"]
 
@@ -252,14 +253,13 @@ def vehicle_sessions(events: DataFrame, gap_s: float = 900.0) -> DataFrame:
     """
     gap_ms = gap_s * 1000.0
     in_day = Window.partitionBy("unique_vehicle_id", "_day").orderBy("tst")
-    pts = (events.where(F.col("unique_vehicle_id").isNotNull() & not_null_or_nan("tst"))
+    pts = checkpointed(events.where(F.col("unique_vehicle_id").isNotNull() & not_null_or_nan("tst"))
            .groupBy("unique_vehicle_id", "tst").agg(F.count(F.lit(1)).alias("n"))
            .withColumn("_day", F.floor(F.col("tst") / 86_400_000))
            .withColumn("_prev", F.lag("tst").over(in_day))
            .withColumn("_new", F.when(F.col("_prev").isNotNull()
                                       & ((F.col("tst") - F.col("_prev")) > gap_ms), 1).otherwise(0))
-           .withColumn("_k", F.sum("_new").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
-           .checkpoint())
+           .withColumn("_k", F.sum("_new").over(in_day.rowsBetween(Window.unboundedPreceding, 0))))
     by_day = Window.partitionBy("unique_vehicle_id").orderBy("_day")
     days = (pts.groupBy("unique_vehicle_id", "_day")
             .agg(F.min("tst").alias("_first"), F.max("tst").alias("_last"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions import dumps as D
@@ -214,8 +214,10 @@ def archive_integrity(archive_files: DataFrame, archive_dir: str) -> DataFrame:
     path = F.col("file_path")
     csv_name = F.when(path.rlike(pat), F.regexp_extract(path, pat, 1))
     files = archive_files.select("file_path", "size_bytes", csv_name.alias("csv_name"))
-    w = Window.partitionBy("csv_name")
-    n_forms = F.when(F.col("csv_name").isNotNull(), F.count(F.lit(1)).over(w))
+    forms = (files.where(F.col("csv_name").isNotNull()).groupBy("csv_name")
+             .agg(F.count(F.lit(1)).alias("_forms")))
+    files = files.join(forms, "csv_name", "left")
+    n_forms = F.col("_forms")
     kind = (F.when(F.col("csv_name").isNull(), F.lit("stray"))
             .when(F.col("size_bytes") == 0, F.lit("empty"))
             .when(n_forms > 1, F.lit("duplicate"))

@@ -17,6 +17,7 @@ from fleetlake.operators.filters import has_keys
 from fleetlake.plans import manifest as M
 from fleetlake.schema import EXTRACT_COLUMNS
 from fleetlake.sinks.csv import write_groups
+from fleetlake.storage import checkpointed
 
 
 def request_urls(requests: DataFrame) -> DataFrame:
@@ -45,10 +46,9 @@ def run_requests(requests: DataFrame, events: DataFrame, source_blobs: DataFrame
     """
     keep = (F.array_contains("routes", F.col("route"))
             & F.array_contains("event_types", F.col("event_type")) & has_keys())
-    tagged = (request_rows(requests, events, source_blobs)
-              .select("request_id", "target_dir", *EXTRACT_COLUMNS,
-                      F.coalesce(keep, F.lit(False)).alias("_kept"))
-              .checkpoint())
+    tagged = checkpointed(request_rows(requests, events, source_blobs)
+                          .select("request_id", "target_dir", *EXTRACT_COLUMNS,
+                                  F.coalesce(keep, F.lit(False)).alias("_kept")))
     converted = format_datetime_columns(cast_datetime_columns(
         tagged.where("_kept").select(*EXTRACT_COLUMNS, "target_dir")))
     write_groups(converted, output_dir, keys=["target_dir", "oday", "route", "dir"])

@@ -1,25 +1,47 @@
 """Where jobs put what they write when the caller names no folder.
 
 Jobs that must materialise output (extracts, archive copies, stream
-checkpoints) write below the shared folder the cluster names in
-``spark.checkpoint.dir``, never to a machine-local temporary folder.
+checkpoints, lineage cuts) write below the shared folder the cluster names
+in ``spark.checkpoint.dir``, never to a machine-local temporary folder. Only
+a local-mode session without that setting gets a scratch folder of its own,
+since there the local disk is the only storage there is.
 """
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; an error if the cluster names none."""
+    """The session's checkpoint folder.
+
+    A cluster session must name one; a local-mode session without one gets
+    a fresh scratch folder, set as its checkpoint folder.
+    """
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job output")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job output")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="fleetlake-local-"))
+        path = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/fleetlake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, with its lineage cut.
+
+    Used where one intermediate feeds several branches of a plan, so it is
+    computed once, and a lost executor does not send the job back to the scan.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
