@@ -74,3 +74,20 @@ def test_incremental_ingest_rerun_copies_nothing(spark, scratch):
     assert first.count() > 0
     second = I.ingest(spark, m, *tables, adir, f"{scratch}/copies")
     assert second.count() == 0
+
+
+def test_copies_keep_line_order(spark, scratch):
+    from fleetlake.plans import ingest as I
+    import glob
+    import gzip
+    # Made-up dump of many lines, copied through several range partitions.
+    lines = spark.range(1, 5001).selectExpr("'u/csv/F/2024-03-10-01.csv' AS source_file",
+                                           "CAST(id AS INT) AS line_no", "concat('line ', id) AS line")
+    pending = spark.createDataFrame([("f_2024-03-10-01.csv", "u/csv/F/2024-03-10-01.csv")],
+                                    "csv_name string, full_url string")
+    I.copy_dumps(pending, lines.repartition(7), f"{scratch}/copies")
+    text = []
+    for f in sorted(glob.glob(f"{scratch}/copies/csv_name=f_2024-03-10-01.csv/part-*")):
+        with gzip.open(f, "rt") as fh:
+            text.extend(fh.read().splitlines())
+    assert text == [f"line {i}" for i in range(1, 5001)]
