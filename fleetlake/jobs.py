@@ -358,13 +358,18 @@ def all_dates_extract(spark, folder) -> DataFrame:
 
 
 def daily_extract(spark, folder, date: str = DEFAULT_DATE):
-    """Run the batch extract for a date: grouped gzip CSV written, rows read back."""
+    """Run the batch extract for a date: grouped gzip CSV written, rows read back.
+
+    The per-file counts (available, rows read, rows kept, groups) are written
+    beside the groups in ``_counts``, which readers of the output ignore.
+    """
     out = new_output_dir(spark, "daily_extract")
     roots = storage_roots(spark, folder)
     events = _events(spark, folder)
     blobs = read_table(spark, folder, "source_blobs")
     for root in roots:
-        X.run_daily_extract(spark, events, blobs, date, root, out)
+        X.run_daily_extract(spark, events, blobs, date, root, out).write.mode("append").parquet(
+            f"{out}/_counts")
     return sinks.read_groups(spark, out)
 
 
@@ -423,16 +428,20 @@ def append_csv(spark, folder, first: str = "2024-03-05", second: str = "2024-03-
 # Text extract, conversion, requests and ingest -------------------------------
 
 def daily_extract_from_text(spark, folder, date: str = DEFAULT_TEXT_DATE):
-    """The batch extract run from raw dump text: parsed, filtered, written grouped, read back."""
+    """The batch extract run from raw dump text: parsed, filtered, written grouped, read back.
+
+    Malformed fields and lines of the date's dumps are written beside the
+    groups in ``_problems``.
+    """
     urls = _candidate_urls(spark, folder, date)
     blobs = read_table(spark, folder, "source_blobs")
     listed = (blobs.where(F.col("blob_url").isin(urls))
               .select(F.col("blob_url").alias("source_file")).distinct())
     lines = (read_table(spark, folder, "dump_lines").where(F.col("source_file").isin(urls))
              .join(F.broadcast(listed), "source_file", "left_semi"))
-    parsed = dump_text.parse_lines(lines, keep=())
     out = new_output_dir(spark, "daily_extract_from_text")
-    sinks.write_groups(X.extract_rows(parsed), out)
+    dump_text.parse_problems(lines).write.parquet(f"{out}/_problems")
+    sinks.write_groups(X.extract_rows(dump_text.parse_lines(lines, keep=())), out)
     return sinks.read_groups(spark, out)
 
 

@@ -91,3 +91,15 @@ def test_copies_keep_line_order(spark, scratch):
         with gzip.open(f, "rt") as fh:
             text.extend(fh.read().splitlines())
     assert text == [f"line {i}" for i in range(1, 5001)]
+
+
+def test_daily_extract_writes_counts_beside_groups(spark):
+    import glob
+    from fleetlake import storage
+    folder = data_folder("sf0.01")
+    rows = jobs.daily_extract(spark, folder)
+    out = max(glob.glob(f"{storage.shared_dir(spark).replace('file:', '')}/fleetlake/daily_extract-*"),
+              key=lambda p: __import__("os").path.getmtime(p))
+    counts = spark.read.parquet(f"{out}/_counts")
+    assert counts.count() == 48
+    assert counts.agg(F.sum("rows_kept")).first()[0] == rows.count()
