@@ -177,7 +177,9 @@ def streaming_archive_ingest(spark: SparkSession, folder: str, archive_dir: str,
         held = held_before_batch(spark, archive_files, log, archive_dir, batch_id)
         todo = (objects.withColumn("local_path", F.concat(F.lit(archive_dir + "/"), "csv_name"))
                 .join(held, F.col("local_path") == F.col("_held"), "left_anti")
-                .dropDuplicates(["csv_name"]))
+                .groupBy("csv_name")
+                .agg(F.min(F.struct("last_modified", "blob_url")).alias("_first"))
+                .select("csv_name", "_first.blob_url"))
         todo.select("csv_name", "blob_url").write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
         todo = spark.read.parquet(f"{log}/batch={batch_id}")
         I.copy_dumps(todo.withColumnRenamed("blob_url", "full_url"), dump_lines,
