@@ -12,7 +12,7 @@ position looks only at segments registered in its own cell and the eight
 around it. With the cell edge equal to the snap radius, every segment
 within that radius is among the candidates, so the nearest one is found
 exactly; positions farther than the radius from every segment stay
-unmatched. Per journey, the matched positions in time order give the path
+unmatched. The network is small (routes x stops) and is checkpointed once. Per journey, the matched positions in time order give the path
 (the sequence of segments) and the distance travelled along it.
 """
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.operators.fleet import JOURNEY_KEYS, journeys
+from fleetlake.storage import checkpointed
 
 METRES_PER_DEGREE = 111_320.0
 
@@ -61,7 +62,7 @@ def route_network(events: DataFrame) -> DataFrame:
 
     Columns: route, dir, segment (text ``from-to``), ax, ay, bx, by, length_m.
     """
-    pos = stop_positions(events)
+    pos = checkpointed(stop_positions(events))
     a = pos.select("route", "dir", F.col("stop").alias("from_stop"),
                    _x(F.col("lat"), F.col("long")).alias("ax"), _y(F.col("lat")).alias("ay"))
     b = pos.select("route", "dir", F.col("stop").alias("to_stop"),
@@ -126,7 +127,7 @@ def map_matching(events: DataFrame, max_offset_m: float = 100.0) -> DataFrame:
     positions, in metres; the path lists segments in the order the journey
     entered them.
     """
-    network = route_network(events)
+    network = checkpointed(route_network(events))
     points = (journeys(events)
               .where((F.col("event_type") == "VP") & F.col("lat").isNotNull() & F.col("long").isNotNull()
                      & ~((F.col("lat") == 0.0) & (F.col("long") == 0.0)))
