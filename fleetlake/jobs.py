@@ -29,7 +29,7 @@ from fleetlake.schema import DEFAULT_EVENT_TYPES, DEFAULT_ROUTES, EXTRACT_COLUMN
 from fleetlake.sinks import csv as sinks
 from fleetlake.sources import dump_text
 from fleetlake.sources.tables import read_table
-from fleetlake.storage import new_output_dir
+from fleetlake.storage import checkpointed, new_output_dir
 from fleetlake.streaming import jobs as S
 
 DEFAULT_DATE = "2024-03-05"
@@ -440,8 +440,9 @@ def daily_extract_from_text(spark, folder, date: str = DEFAULT_TEXT_DATE):
     lines = (read_table(spark, folder, "dump_lines").where(F.col("source_file").isin(urls))
              .join(F.broadcast(listed), "source_file", "left_semi"))
     out = new_output_dir(spark, "daily_extract_from_text")
-    dump_text.parse_problems(lines).write.parquet(f"{out}/_problems")
-    sinks.write_groups(X.extract_rows(dump_text.parse_lines(lines, keep=())), out)
+    clean = checkpointed(dump_text.cleaned_tokens(lines))
+    dump_text.problems_from(clean).write.parquet(f"{out}/_problems")
+    sinks.write_groups(X.extract_rows(dump_text.typed_rows(clean)), out)
     return sinks.read_groups(spark, out)
 
 

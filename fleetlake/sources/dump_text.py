@@ -118,14 +118,29 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = RAW_COLUMNS,
     positions are still bound, so a bad field outside the subset changes
     nothing.
     """
+    keep = [k for k in keep if k in lines.columns]
+    return typed_rows(_cleaned(tokenize(lines, line_col), keep), columns, keep)
+
+
+def typed_rows(clean: DataFrame, columns: Sequence[str] = RAW_COLUMNS,
+               keep: Sequence[str] = ()) -> DataFrame:
+    """Typed rows from a cleaned-token table (see ``cleaned_tokens``)."""
     unknown = [c for c in columns if c not in RAW_TYPES]
     if unknown:
         raise ValueError(f"unknown columns: {unknown}")
+    return (clean.where(F.col("_n_fields") == N_FIELDS)
+            .select(*keep, *[typed_value(F.col(f"_c_{c}"), RAW_TYPES[c]).alias(c) for c in columns]))
+
+
+def cleaned_tokens(lines: DataFrame, keep: Sequence[str] = ("source_file", "line_no"),
+                   line_col: str = "line") -> DataFrame:
+    """Non-blank lines split and cleaned: ``keep`` columns, ``_n_fields`` and ``_c_<name>`` text.
+
+    Both the typed rows and the problem report can be derived from it, so a
+    job that needs both splits each line once.
+    """
     keep = [k for k in keep if k in lines.columns]
-    tok = tokenize(lines, line_col).where(F.col("_n_fields") == N_FIELDS)
-    clean = _cleaned(tok, keep)
-    return clean.select(*keep, *[typed_value(F.col(f"_c_{c}"), RAW_TYPES[c]).alias(c)
-                                 for c in columns])
+    return _cleaned(tokenize(lines, line_col), keep)
 
 
 def parse_problems(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -135,7 +150,12 @@ def parse_problems(lines: DataFrame, line_col: str = "line") -> DataFrame:
     are present (not empty or NA) but fail their type are reported.
     """
     keep = [c for c in ("source_file", "line_no") if c in lines.columns]
-    clean = _cleaned(tokenize(lines, line_col), keep)
+    return problems_from(_cleaned(tokenize(lines, line_col), keep), keep)
+
+
+def problems_from(clean: DataFrame, keep: Sequence[str] = ("source_file", "line_no")) -> DataFrame:
+    """The problem report from a cleaned-token table (see ``cleaned_tokens``)."""
+    keep = [k for k in keep if k in clean.columns]
     checks = []
     for name, kind in RAW_FIELDS:
         if kind == "string":

@@ -24,6 +24,7 @@ from fleetlake.plans.manifest import held_names
 from fleetlake.schema import DEFAULT_EVENT_TYPES, DEFAULT_ROUTES
 from fleetlake.sinks import csv as sinks
 from fleetlake.sources import dump_text
+from fleetlake.storage import checkpointed
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
@@ -136,9 +137,10 @@ def streaming_parse_problems(spark: SparkSession, folder: str, output_dir: str,
                              checkpoint: str) -> DataFrame:
     """Parse arriving dump text; typed rows and problems go to separate sinks."""
     def parse(batch: DataFrame, batch_id: int) -> None:
-        dump_text.parse_lines(batch).write.mode("overwrite").parquet(
+        clean = checkpointed(dump_text.cleaned_tokens(batch))
+        dump_text.typed_rows(clean, keep=("source_file", "line_no")).write.mode("overwrite").parquet(
             f"{output_dir}/typed/batch={batch_id}")
-        dump_text.parse_problems(batch).write.mode("overwrite").parquet(
+        dump_text.problems_from(clean).write.mode("overwrite").parquet(
             f"{output_dir}/problems/batch={batch_id}")
 
     q = (stream_table(spark, folder, "dump_lines").writeStream.foreachBatch(parse)
