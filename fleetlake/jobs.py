@@ -529,7 +529,7 @@ def streaming_archive_ingest(spark, folder):
                                       *_stream_dirs(spark, "streaming_archive_ingest"))
 
 
-# Reference SQL of the jobs above (DuckDB, views named as the tables) --------
+# Expected results of the jobs above as DuckDB SQL (views named as the tables)
 
 _DAY_ROWS = Q.available_rows(DEFAULT_DATE)
 

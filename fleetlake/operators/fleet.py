@@ -331,7 +331,7 @@ def reception_lag_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFr
                     F.col("_q")[1].alias("p95"), F.col("_q")[2].alias("p99")))
 
 
-# Reference SQL (DuckDB, views named as the tables) -------------------------
+# Expected results as DuckDB SQL (views named as the tables) ---------------
 
 _V = valid
 _JOURNEY_OK = (f"{_V('tst')} AND {_V('oday')} AND route IS NOT NULL AND dir IS NOT NULL "

@@ -60,7 +60,7 @@ def latest_vehicle_position(events: DataFrame) -> DataFrame:
     return present_latest(reduce_latest(position_candidates(events)))
 
 
-# Reference SQL (DuckDB, views named as the tables) -------------------------
+# Expected results as DuckDB SQL (views named as the tables) ---------------
 
 LATEST_VEHICLE_POSITION_SQL = """
 SELECT unique_vehicle_id, make_timestamp(CAST(round(tst * 1000) AS BIGINT)) AS tst,

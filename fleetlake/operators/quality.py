@@ -123,7 +123,9 @@ def dedup_events(events: DataFrame) -> DataFrame:
     """
     cols = events.columns
     keyed = events.where(F.col("uuid").isNotNull())
-    w = Window.partitionBy("uuid").orderBy(F.col("source_file").asc())
+    # Rows of one uuid in one dump are ordered by their fingerprint, so a
+    # recomputed partition picks the same row (identical rows are interchangeable).
+    w = Window.partitionBy("uuid").orderBy(F.col("source_file").asc(), row_fingerprint(events).asc())
     first = (keyed.withColumn("_rn", F.row_number().over(w))
              .where(F.col("_rn") == 1).drop("_rn"))
     unkeyed = events.where(F.col("uuid").isNull()).dropDuplicates()
@@ -166,7 +168,7 @@ def cross_date_groups(extract_rows: DataFrame) -> DataFrame:
             .where(F.col("n_dump_dates") > 1))
 
 
-# Reference SQL (DuckDB, views named as the tables) -------------------------
+# Expected results as DuckDB SQL (views named as the tables) ---------------
 
 
 NULL_KEY_REPORT_SQL = """

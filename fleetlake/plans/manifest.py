@@ -249,7 +249,7 @@ def stale_archive_files(source_blobs: DataFrame, archive_files: DataFrame, stora
             .select("blob_url", "file_path", "last_modified", "modified_at"))
 
 
-# Reference SQL (DuckDB, views named as the tables) -------------------------
+# Expected results as DuckDB SQL (views named as the tables) ---------------
 
 _VALID_DATE = ("regexp_matches(requested_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') "
                "AND try_strptime(requested_date, '%Y-%m-%d') IS NOT NULL")

@@ -76,7 +76,7 @@ def run_requests(requests: DataFrame, events: DataFrame, source_blobs: DataFrame
                     F.coalesce("groups", zero).alias("groups")))
 
 
-# Reference SQL (DuckDB, views named as the tables) -------------------------
+# Expected results as DuckDB SQL (views named as the tables) ---------------
 
 REQUEST_BATCH_EXTRACT_SQL = """
 WITH r AS (

@@ -1,4 +1,4 @@
-"""DuckDB expressions shared by the reference SQL statements of the queries.
+"""DuckDB expressions shared by the SQL statements of what the queries return.
 
 The statements state what a query returns, over views named like the
 parquet tables; tests run them in DuckDB and compare with the Spark result.

@@ -15,7 +15,7 @@ def _utc(spark, col):
 
 
 @pytest.mark.parametrize("zone", ["UTC", "Europe/Helsinki", "America/Los_Angeles"])
-def test_reference_literals(spark, zone):
+def test_known_conversions(spark, zone):
     spark.conf.set("spark.sql.session.timeZone", zone)
     try:
         df = spark.createDataFrame([(1600657201019.0, 1600646400000.0)], "tst double, oday double")
