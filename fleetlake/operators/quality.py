@@ -123,9 +123,12 @@ def dedup_events(events: DataFrame) -> DataFrame:
     """
     cols = events.columns
     keyed = events.where(F.col("uuid").isNotNull())
-    # Rows of one uuid in one dump are ordered by their fingerprint, so a
-    # recomputed partition picks the same row (identical rows are interchangeable).
-    w = Window.partitionBy("uuid").orderBy(F.col("source_file").asc(), row_fingerprint(events).asc())
+    # A total order (dump name, then every column, nulls first), so a
+    # recomputed partition picks the same row; later keys are only compared
+    # between rows of one uuid in one dump, which are rare.
+    order = [F.col("source_file").asc()] + [F.col(f"`{c}`").asc_nulls_first()
+                                            for c in cols if c != "source_file"]
+    w = Window.partitionBy("uuid").orderBy(*order)
     first = (keyed.withColumn("_rn", F.row_number().over(w))
              .where(F.col("_rn") == 1).drop("_rn"))
     unkeyed = events.where(F.col("uuid").isNull()).dropDuplicates()
@@ -264,9 +267,11 @@ LEFT JOIN (SELECT source_file, count(*) AS n FROM hfp_events GROUP BY source_fil
 WHERE b.blob_name LIKE '%.csv'
 """
 
-DEDUP_EVENTS_SQL = """
+DEDUP_EVENTS_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY source_file) AS rn
+  SELECT *, row_number() OVER (
+    PARTITION BY uuid
+    ORDER BY source_file, {", ".join(c + " ASC NULLS FIRST" for c in RAW_COLUMNS)}) AS rn
   FROM hfp_events WHERE uuid IS NOT NULL) WHERE rn = 1
 UNION ALL
 SELECT DISTINCT * FROM hfp_events WHERE uuid IS NULL
