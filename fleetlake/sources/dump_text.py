@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.schema import RAW_COLUMNS, RAW_FIELDS, RAW_TYPES
@@ -175,10 +175,16 @@ def problems_from(clean: DataFrame, keep: Sequence[str] = ("source_file", "line_
 
 
 def read_dump_files(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
-    """Lines of dump files (plain or gzip) as ``source_file, line``.
+    """Lines of dump files (plain or gzip) as ``source_file, line_no, line``.
 
     The file name comes from the scan's hidden metadata column, so files of
-    different feeds that share a name stay apart.
+    different feeds that share a name stay apart. Lines are numbered from 1
+    within each file in scan order (splits of a file are read in order, and
+    the row id grows with split and position); the numbering window holds
+    one file, an hour of one feed.
     """
-    return (spark.read.text(paths)
-            .select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line")))
+    raw = (spark.read.text(paths)
+           .select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line"),
+                   F.monotonically_increasing_id().alias("_pos")))
+    w = Window.partitionBy("source_file").orderBy("_pos")
+    return raw.select("source_file", F.row_number().over(w).cast("int").alias("line_no"), "line")

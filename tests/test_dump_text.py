@@ -146,3 +146,14 @@ def test_reads_plain_and_gzip_files(spark, scratch):
               for r in parsed.groupBy("source_file").count().collect()}
     assert counts == {"a.csv": 1, "b.csv.gz": 2}
     assert parsed.where(F.col("route") == "1112").count() == 3
+
+
+def test_files_carry_line_numbers(spark, scratch):
+    import gzip
+    rows = [("x", i + 1, line) for i, line in enumerate(EDGE_LINES)]
+    with gzip.open(f"{scratch}/d.csv.gz", "wt", encoding="utf-8") as f:
+        f.write("\n".join(EDGE_LINES) + "\n")
+    lines = dump_text.read_dump_files(spark, f"{scratch}/d.csv.gz")
+    _, want = py_parse(rows)
+    got = sorted((r.line_no, r.column, r.expected, r.actual) for r in dump_text.parse_problems(lines).collect())
+    assert got == sorted((p[1], p[2], p[3], p[4]) for p in want)
