@@ -6,7 +6,7 @@ keys with many rows never gather their rows in one place.
 """
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.dumps import dump_date_of, dump_hour_start_millis, feed_of
@@ -118,21 +118,21 @@ def dedup_events(events: DataFrame) -> DataFrame:
     """One row per event: identical repeats and re-deliveries removed.
 
     Rows with a uuid keep the copy from the smallest dump name (the earliest
-    hour of a feed); rows without one collapse only when wholly identical.
-    Null uuids are handled apart so that they never form one huge group.
+    hour of a feed); among copies in that dump the smallest row in column
+    order (nulls first) is kept, so the choice is deterministic. It is the
+    minimum of a struct per uuid, an aggregation that reduces a uuid's copies
+    inside each partition before the shuffle, so even a uuid with very many
+    rows costs one row per partition. Rows without a uuid collapse only when
+    wholly identical, handled apart so that they never form one huge group.
     """
     cols = events.columns
-    keyed = events.where(F.col("uuid").isNotNull())
-    # A total order (dump name, then every column, nulls first), so a
-    # recomputed partition picks the same row; later keys are only compared
-    # between rows of one uuid in one dump, which are rare.
-    order = [F.col("source_file").asc()] + [F.col(f"`{c}`").asc_nulls_first()
-                                            for c in cols if c != "source_file"]
-    w = Window.partitionBy("uuid").orderBy(*order)
-    first = (keyed.withColumn("_rn", F.row_number().over(w))
-             .where(F.col("_rn") == 1).drop("_rn"))
+    rest = [c for c in cols if c != "source_file"]
+    keyed = (events.where(F.col("uuid").isNotNull())
+             .groupBy("uuid")
+             .agg(F.min(F.struct(*[F.col(f"`{c}`") for c in ["source_file"] + rest])).alias("_r"))
+             .select(*[F.col(f"_r.`{c}`").alias(c) for c in cols]))
     unkeyed = events.where(F.col("uuid").isNull()).dropDuplicates()
-    return first.select(*cols).unionByName(unkeyed.select(*cols))
+    return keyed.unionByName(unkeyed.select(*cols))
 
 
 def late_rows(events: DataFrame) -> DataFrame:
