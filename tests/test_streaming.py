@@ -103,3 +103,29 @@ def test_daily_extract_writes_counts_beside_groups(spark):
     counts = spark.read.parquet(f"{out}/_counts")
     assert counts.count() == 48
     assert counts.agg(F.sum("rows_kept")).first()[0] == rows.count()
+
+
+def test_new_dumps_are_picked_up_once(spark, scratch):
+    events = spark.read.parquet(f"{data_folder('odd')}/hfp_events.parquet")
+    date = F.regexp_extract("source_file", r"/([0-9]{4}-[0-9]{2}-[0-9]{2})-[0-9]{2}\.csv$", 1)
+    table = f"{scratch}/tables/hfp_events.parquet"
+    events.where(date <= "2024-03-06").write.parquet(table)
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    first = S.streaming_extract(spark, f"{scratch}/tables", out, ck).count()
+    events.where(date > "2024-03-06").write.mode("append").parquet(table)
+    final = _rows(S.streaming_extract(spark, f"{scratch}/tables", out, ck))
+    assert 0 < first < len(final)
+    assert final == _rows(X.extract_rows(events))
+
+
+def test_running_counts_update_with_late_dumps(spark, scratch):
+    from compare import duck, diff
+    events = spark.read.parquet(f"{data_folder('odd')}/hfp_events.parquet")
+    date = F.regexp_extract("source_file", r"/([0-9]{4}-[0-9]{2}-[0-9]{2})-[0-9]{2}\.csv$", 1)
+    table = f"{scratch}/tables/hfp_events.parquet"
+    events.where(date <= "2024-03-05").write.parquet(table)
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    S.streaming_route_counts(spark, f"{scratch}/tables", out, ck).count()
+    events.where(date > "2024-03-05").write.mode("append").parquet(table)
+    final = S.streaming_route_counts(spark, f"{scratch}/tables", out, ck)
+    assert diff(final, duck(data_folder("odd")), jobs.STREAMING_ROUTE_COUNTS_SQL) is None
