@@ -63,6 +63,42 @@ def read_batches(spark: SparkSession, out: str, schema: str | None = None) -> Da
         return spark.createDataFrame([], schema + ", batch int")
 
 
+# Keyed tables upserted per batch ---------------------------------------------
+
+def table_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Snapshot numbers (``v=<batch id>`` folders) of a versioned table, ascending."""
+    try:
+        rows = spark.read.parquet(table_dir).select("v").distinct().collect()
+    except AnalysisException:
+        return []
+    return sorted(r[0] for r in rows)
+
+
+def read_version(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
+    """The latest snapshot (older than ``before`` when given), or None for an empty table."""
+    versions = [v for v in table_versions(spark, table_dir) if before is None or v < before]
+    if not versions:
+        return None
+    return spark.read.parquet(f"{table_dir}/v={versions[-1]}")
+
+
+def upsert_per_batch(table_dir: str,
+                     merge: Callable[[DataFrame | None, DataFrame], DataFrame]
+                     ) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function keeping a keyed table as one snapshot per batch.
+
+    Snapshot ``v=<batch id>`` is ``merge(previous snapshot, batch)``. A batch
+    replayed after a failure recomputes its snapshot from the one before it
+    and overwrites it, so replays change nothing. Each snapshot is read back
+    from files, so lineage never grows across batches.
+    """
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        prev = read_version(spark, table_dir, before=batch_id)
+        merge(prev, batch).write.mode("overwrite").parquet(f"{table_dir}/v={batch_id}")
+    return apply
+
+
 # Extract -------------------------------------------------------------------
 
 def start_extract_stream(events: DataFrame, output_dir: str, checkpoint: str,
@@ -90,25 +126,34 @@ def streaming_route_counts(spark: SparkSession, folder: str, output_dir: str,
     """Stateful running counts per (oday, route, event_type), upserted per batch.
 
     The aggregation state (one count per key) lives in the checkpoint; each
-    batch emits the keys it changed ("update" mode) into its own folder.
-    The table is the latest emitted count of every key.
+    batch emits the keys it changed ("update" mode), which replace those
+    keys in the count table's next snapshot.
     """
     events = stream_table(spark, folder, "hfp_events")
     counts = (events.where(F.col("route").isNotNull() & F.col("event_type").isNotNull()
                            & not_null_or_nan("oday"))
               .groupBy(oday_date().alias("oday"), "route", "event_type")
               .agg(F.count(F.lit(1)).alias("n")))
-    q = (counts.writeStream.outputMode("update").foreachBatch(_batch_sink(output_dir))
+    keys = ["oday", "route", "event_type"]
+
+    def merge(prev: DataFrame | None, changed: DataFrame) -> DataFrame:
+        if prev is None:
+            return changed
+        kept = prev.drop("v").join(changed.select(*keys), keys, "left_anti")
+        return kept.unionByName(changed)
+
+    q = (counts.writeStream.outputMode("update").foreachBatch(upsert_per_batch(output_dir, merge))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_until_caught_up(q)
     return current_counts(spark, output_dir)
 
 
 def current_counts(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The count table: for each key the count of the latest batch that changed it."""
-    log = read_batches(spark, output_dir, "oday date, route string, event_type string, n bigint")
-    return (log.groupBy("oday", "route", "event_type")
-            .agg(F.max_by("n", "batch").alias("n")))
+    """The count table's latest snapshot."""
+    table = read_version(spark, output_dir)
+    if table is None:
+        return spark.createDataFrame([], "oday date, route string, event_type string, n bigint")
+    return table.select("oday", "route", "event_type", "n")
 
 
 # Latest positions ------------------------------------------------------------
@@ -117,18 +162,25 @@ def streaming_latest_position(spark: SparkSession, folder: str, output_dir: str,
                               checkpoint: str) -> DataFrame:
     """Each batch reduces its reports to one per vehicle and upserts them.
 
-    The reduction is a maximum over a total order, so the table (the
-    reduction of all batch outputs) does not depend on arrival order, and a
-    late report older than the stored one changes nothing.
+    The reduction is a maximum over a total order, so the table does not
+    depend on arrival order, and a late report older than the stored one
+    changes nothing.
     """
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        (L.reduce_latest(L.position_candidates(batch))
-         .write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}"))
-
-    q = (stream_table(spark, folder, "hfp_events").writeStream.foreachBatch(upsert)
+    def merge(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
+        fresh = L.reduce_latest(L.position_candidates(batch))
+        if prev is None:
+            return fresh
+        return L.reduce_latest(prev.select(*fresh.columns).unionByName(fresh))
+
+    q = (stream_table(spark, folder, "hfp_events").writeStream
+         .foreachBatch(upsert_per_batch(output_dir, merge))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_until_caught_up(q)
-    return L.present_latest(L.reduce_latest(spark.read.parquet(output_dir).drop("batch")))
+    table = read_version(spark, output_dir)
+    if table is None:
+        return L.present_latest(L.reduce_latest(L.position_candidates(
+            spark.read.parquet(f"{folder.rstrip('/')}/hfp_events.parquet").limit(0))))
+    return L.present_latest(table.drop("v"))
 
 
 # Parse problems ---------------------------------------------------------------
