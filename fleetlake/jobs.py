@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from fleetlake import sql_fragments as Q
 from fleetlake.functions import dumps as D
 from fleetlake.functions import datetimes as DT
-from fleetlake.functions.datetimes import millis_to_date_col, millis_to_timestamp_col
 from fleetlake.operators import filters, fleet, journeys, latest, mapmatch, quality
 from fleetlake.plans import extract as X
 from fleetlake.plans import ingest as I
@@ -102,75 +101,92 @@ def parse_problems(spark: SparkSession, folder: str) -> DataFrame:
 # Filters, projections and conversions ------------------------------------
 
 def filter_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep rows whose route equals a listed value exactly."""
     return filters.filter_routes(_events(spark, folder))
 
 
 def filter_event_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep rows whose event_type equals a listed value exactly (case-sensitive)."""
     return filters.filter_event_types(_events(spark, folder))
 
 
 def drop_missing_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop rows lacking an operating day (null or NaN) or a direction."""
     return filters.drop_missing_keys(_events(spark, folder))
 
 
 def project_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Exactly the named columns in the given order; names match case-sensitively."""
     return filters.project_columns(_events(spark, folder), EXTRACT_COLUMNS)
 
 
 def millis_to_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    """Event and reception times as UTC timestamps next to the raw milliseconds."""
     e = _events(spark, folder).select("source_file", "uuid", "tst", "received_at")
-    return e.select("source_file", "uuid", "tst", millis_to_timestamp_col("tst").alias("tst_ts"),
-                    millis_to_timestamp_col("received_at").alias("received_ts"))
+    e = DT.millis_to_timestamp(DT.millis_to_timestamp(e, "tst", "tst_ts"), "received_at", "received_ts")
+    return e.select("source_file", "uuid", "tst", "tst_ts", "received_ts")
 
 
 def millis_to_date(spark: SparkSession, folder: str) -> DataFrame:
-    e = _events(spark, folder)
-    return e.select("source_file", "uuid", "oday", millis_to_date_col("oday").alias("oday_date"))
+    """Operating day as a UTC date next to the raw milliseconds."""
+    e = _events(spark, folder).select("source_file", "uuid", "oday")
+    return DT.millis_to_date(e, "oday", "oday_date")
 
 
 def cast_datetime_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Convert the listed millisecond columns that exist into timestamps and dates."""
     return DT.cast_datetime_columns(_events(spark, folder))
 
 
 def format_datetime_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Render every timestamp and every date column as text, chosen by type."""
     return DT.format_datetime_columns(DT.cast_datetime_columns(_events(spark, folder)))
 
 
 # Quality reports -----------------------------------------------------------
 
 def null_key_report(spark, folder):
+    """Per dump: rows, and rows lacking operating day or direction, by reason."""
     return quality.null_key_report(_events(spark, folder))
 
 
 def event_type_anomalies(spark, folder):
+    """Event type values that an exact, case-sensitive filter would miss."""
     return quality.event_type_anomalies(_events(spark, folder))
 
 
 def feed_mismatch(spark, folder):
+    """Position rows in the other-event feed and other rows in the position feed."""
     return quality.feed_mismatch(_events(spark, folder))
 
 
 def timestamp_consistency(spark, folder):
+    """Per dump: seconds that disagree with milliseconds, and reception before the event."""
     return quality.timestamp_consistency(_events(spark, folder))
 
 
 def coordinate_validation(spark, folder):
+    """Per vehicle and operating day: positions missing, zero, outside a box, or not GPS."""
     return quality.coordinate_validation(_events(spark, folder))
 
 
 def repeated_rows(spark, folder):
+    """Rows that occur more than once identically within one dump."""
     return quality.repeated_rows(_events(spark, folder))
 
 
 def redelivered_events(spark, folder):
+    """Events (by uuid) delivered in two or more distinct dumps."""
     return quality.redelivered_events(_events(spark, folder))
 
 
 def late_rows(spark, folder):
+    """Per dump: events whose time lies before the start of the dump's hour."""
     return quality.late_rows(_events(spark, folder))
 
 
 def route_catalog(spark, folder):
+    """Every route value seen, with volume, vehicles, operating-day span and text anomalies."""
     return quality.route_catalog(_events(spark, folder))
 
 
@@ -186,6 +202,7 @@ def hourly_volume(spark, folder):
 
 
 def cross_date_groups(spark, folder):
+    """Extract groups (oday, route, dir) fed by dumps of more than one date."""
     kept = _events(spark, folder).where(filters.extract_filter())
     return quality.cross_date_groups(kept)
 
@@ -200,75 +217,93 @@ def dedup_events(spark, folder):
 # Fleet reports -------------------------------------------------------------
 
 def vehicle_day_summary(spark, folder):
+    """Per vehicle and operating day: events, first and last time, odometer, routes, journeys."""
     return fleet.vehicle_day_summary(_events(spark, folder))
 
 
 def journey_summary(spark, folder):
+    """One row per journey with counts, time span, distance and mean speed."""
     return fleet.journey_summary(_events(spark, folder))
 
 
 def stop_event_counts(spark, folder):
+    """Arrivals, departures and door events per stop, route and operating day."""
     return fleet.stop_event_counts(_events(spark, folder))
 
 
 def headways(spark, folder):
+    """Time between consecutive arrivals at each stop of a route and direction."""
     return fleet.headways(_events(spark, folder))
 
 
 def dwell_times(spark, folder):
+    """Door-open time at stops, per route, direction, stop and UTC hour."""
     return fleet.dwell_times(_events(spark, folder))
 
 
 def speed_stats_route_hour(spark, folder):
+    """Speed statistics per route, direction and UTC hour of event time."""
     return fleet.speed_stats_route_hour(_events(spark, folder))
 
 
 def speed_quantiles_approx(spark, folder):
+    """Approximate median and 90th percentile of speed per route and direction."""
     return fleet.speed_quantiles_approx(_events(spark, folder))
 
 
 def occupancy_by_route_day(spark, folder):
+    """Share of reports marked full and mean occupancy per route and operating day."""
     return fleet.occupancy_by_route_day(_events(spark, folder))
 
 
 def positions_in_bbox(spark, folder):
+    """Positions inside a box (inclusive) with event time in the UTC window [t0, t1)."""
     lat0, lat1, lon0, lon1 = DEFAULT_BBOX
     return fleet.positions_in_bbox(_events(spark, folder), lat0, lat1, lon0, lon1, *DEFAULT_WINDOW)
 
 
 def distinct_vehicles_per_route_day(spark, folder):
+    """Exact number of distinct vehicles per route and operating day."""
     return fleet.distinct_vehicles_per_route_day(_events(spark, folder))
 
 
 def approx_distinct_vehicles(spark, folder):
+    """HyperLogLog++ estimate of distinct vehicles per route and operating day."""
     return fleet.approx_distinct_vehicles(_events(spark, folder))
 
 
 def operator_daily_report(spark, folder):
+    """Per operator and operating day: events, vehicles, journeys, rows without direction, VP rows."""
     return fleet.operator_daily_report(_events(spark, folder))
 
 
 def position_gaps(spark, folder):
+    """Silences longer than a threshold between a journey's consecutive position reports."""
     return fleet.position_gaps(_events(spark, folder))
 
 
 def vehicle_sessions(spark, folder):
+    """Activity sessions of each vehicle, split where reports fall silent for over ``gap_s``."""
     return fleet.vehicle_sessions(_events(spark, folder))
 
 
 def route_day_event_mix(spark, folder):
+    """Share of each canonical event type per route and operating day."""
     return fleet.route_day_event_mix(_events(spark, folder))
 
 
 def delay_stats_by_route(spark, folder):
+    """Schedule deviation statistics per route, direction and operating day."""
     return fleet.delay_stats_by_route(_events(spark, folder))
 
 
 def reception_lag_stats(spark, folder):
+    """Delivery delay (reception minus event time) per feed and dump date."""
     return fleet.reception_lag_stats(_events(spark, folder))
 
 
 def reception_lag_quantiles(spark, folder):
+    """Approximate 50th, 95th and 99th percentiles of delivery delay per feed and dump date."""
     return fleet.reception_lag_quantiles(_events(spark, folder))
 
 
@@ -283,24 +318,29 @@ def map_matching(spark, folder):
 
 
 def latest_vehicle_position(spark, folder):
+    """Latest position of every vehicle over a whole event table."""
     return latest.latest_vehicle_position(_events(spark, folder))
 
 
 # Manifests and the archive --------------------------------------------------
 
 def request_validation(spark, folder):
+    """Each request with the first failing check as ``reason`` (null when valid)."""
     return M.request_validation(read_table(spark, folder, "extract_requests"))
 
 
 def hourly_manifest(spark, folder):
+    """24 hourly rows per request with a valid date, for its first feed pair."""
     return M.hourly_manifest(read_table(spark, folder, "extract_requests"))
 
 
 def multi_feed_manifest(spark, folder):
+    """Hourly manifests of every feed pair of every valid request, stacked."""
     return M.multi_feed_manifest(read_table(spark, folder, "extract_requests"))
 
 
 def manifest_availability(spark, folder):
+    """Manifest rows flagged for presence at the source and in the archive."""
     return M.manifest_availability(read_table(spark, folder, "extract_requests"),
                                    read_table(spark, folder, "source_blobs"),
                                    read_table(spark, folder, "archive_files"),
@@ -308,6 +348,7 @@ def manifest_availability(spark, folder):
 
 
 def ingest_plan(spark, folder):
+    """Each manifest row as missing at the source, already held, or pending download."""
     return M.ingest_plan(read_table(spark, folder, "extract_requests"),
                          read_table(spark, folder, "source_blobs"),
                          read_table(spark, folder, "archive_files"),
@@ -315,19 +356,23 @@ def ingest_plan(spark, folder):
 
 
 def missing_dump_report(spark, folder):
+    """Hourly dumps missing at the source, per storage region, feed and date."""
     return M.missing_dump_report(read_table(spark, folder, "source_blobs"),
                                  read_table(spark, folder, "feeds"), *DEFAULT_DATE_RANGE)
 
 
 def stray_blobs(spark, folder):
+    """Objects in the dump store that are not well-formed hourly dumps."""
     return M.stray_blobs(read_table(spark, folder, "source_blobs"))
 
 
 def archive_integrity(spark, folder):
+    """Each archive file as good, empty, duplicate (held both plain and gzip) or stray."""
     return M.archive_integrity(read_table(spark, folder, "archive_files"), archive_dir(spark, folder))
 
 
 def stale_archive_files(spark, folder):
+    """Archived dumps whose source object changed after the archive copy was made."""
     blobs = read_table(spark, folder, "source_blobs")
     files = read_table(spark, folder, "archive_files")
     adir = archive_dir(spark, folder)
@@ -341,6 +386,7 @@ def stale_archive_files(spark, folder):
 # The extract ----------------------------------------------------------------
 
 def union_dumps(spark, folder, date: str = DEFAULT_DATE):
+    """Every row of every listed hourly dump of a date, across feeds, repeats kept."""
     urls = _candidate_urls(spark, folder, date)
     return X.available_dumps(_events(spark, folder), read_table(spark, folder, "source_blobs"), urls)
 
@@ -374,6 +420,7 @@ def daily_extract(spark, folder, date: str = DEFAULT_DATE):
 
 
 def run_counts(spark, folder, date: str = DEFAULT_DATE):
+    """Per manifest URL: available, rows read, rows kept and groups written."""
     events = _events(spark, folder)
     blobs = read_table(spark, folder, "source_blobs")
     frames = [X.run_counts(spark, events, blobs, date, root) for root in storage_roots(spark, folder)]
@@ -384,10 +431,12 @@ def run_counts(spark, folder, date: str = DEFAULT_DATE):
 
 
 def group_keys(spark, folder):
+    """Distinct output groups with their row counts, sorted by key."""
     return X.group_keys(all_dates_extract(spark, folder))
 
 
 def group_output_names(spark, folder):
+    """Each output group's file name from a template naming key columns."""
     return X.group_output_names(all_dates_extract(spark, folder))
 
 
@@ -513,18 +562,22 @@ def streaming_extract(spark, folder):
 
 
 def streaming_route_counts(spark, folder):
+    """Stateful running counts per (oday, route, event_type), upserted per batch."""
     return S.streaming_route_counts(spark, folder, *_stream_dirs(spark, "streaming_route_counts"))
 
 
 def streaming_latest_position(spark, folder):
+    """Each batch reduces its reports to one per vehicle and upserts them."""
     return S.streaming_latest_position(spark, folder, *_stream_dirs(spark, "streaming_latest_position"))
 
 
 def streaming_parse_problems(spark, folder):
+    """Parse arriving dump text; typed rows and problems go to separate sinks."""
     return S.streaming_parse_problems(spark, folder, *_stream_dirs(spark, "streaming_parse_problems"))
 
 
 def streaming_archive_ingest(spark, folder):
+    """Watch the object listing and copy each new well-formed hourly dump once."""
     return S.streaming_archive_ingest(spark, folder, archive_dir(spark, folder),
                                       *_stream_dirs(spark, "streaming_archive_ingest"))
 
