@@ -29,7 +29,8 @@ def request_rows(requests: DataFrame, events: DataFrame, source_blobs: DataFrame
     """Events of each request's listed dumps, tagged with the request and its filters."""
     listed = source_blobs.select(F.col("blob_url").alias("full_url")).distinct()
     urls = request_urls(requests).join(listed, "full_url", "left_semi")
-    asked = urls.join(requests.select("request_id", "routes", "event_types", "target_dir"),
+    asked = urls.join(requests.select("request_id", "routes", "event_types",
+                                      F.regexp_replace("target_dir", "/$", "").alias("target_dir")),
                       "request_id")
     return events.join(asked.withColumnRenamed("full_url", "source_file"), "source_file")
 

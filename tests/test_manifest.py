@@ -47,3 +47,16 @@ def test_manifest_pairs_feeds_by_position(spark):
     assert r.local_path == "/t/a_2024-03-05-07.csv"
     assert m.count() == 48
     assert M.hourly_manifest(df).count() == 48
+
+
+def test_requests_sharing_a_target_write_one_group_folder(spark, scratch):
+    import glob
+    from conftest import data_folder
+    from fleetlake.plans import requests as R
+    folder = data_folder("sf0.01")
+    reqs = spark.read.parquet(f"{folder}/extract_requests.parquet")
+    R.run_requests(reqs, spark.read.parquet(f"{folder}/hfp_events.parquet"),
+                   spark.read.parquet(f"{folder}/source_blobs.parquet"), f"{scratch}/out").collect()
+    targets = {p.rsplit("/", 1)[1] for p in glob.glob(f"{scratch}/out/p_target_dir=*")}
+    assert len(targets) == len({t.rstrip("/") for t in
+                                (r[0] for r in reqs.select("target_dir").distinct().collect())})
