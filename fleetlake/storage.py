@@ -12,6 +12,8 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -45,3 +47,51 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Append-only commits -----------------------------------------------------------
+#
+# A unit of output (a micro-batch, a table snapshot) is written to a fresh
+# folder ``<key>=<value>/attempt=<id>`` and then committed by adding a marker
+# under ``_commits``. Readers see only committed attempts, one per key value
+# (all committed attempts of a key value hold the same rows, because the
+# work that produced them is deterministic). A retried or replayed unit adds
+# a new attempt; nothing written earlier is ever overwritten or removed.
+
+def _attempt_id() -> str:
+    # A letter first, so folder names are never read back as numbers.
+    return "a" + uuid.uuid4().hex[:16]
+
+
+def write_attempt(df: DataFrame, table_dir: str, key: str, value: int) -> str:
+    """Write ``df`` as a new attempt of ``key=value`` below ``table_dir``; returns its folder."""
+    attempt = _attempt_id()
+    path = f"{table_dir}/{key}={value}/attempt={attempt}"
+    df.write.parquet(path)
+    return path
+
+
+def commit_attempt(spark: SparkSession, table_dir: str, path: str) -> None:
+    """Mark an attempt folder written by ``write_attempt`` as committed."""
+    rel = path[len(table_dir):].strip("/")
+    spark.createDataFrame([(True,)], "committed boolean").write.parquet(
+        f"{table_dir}/_commits/{rel}")
+
+
+def committed_attempts(spark: SparkSession, table_dir: str, key: str) -> DataFrame:
+    """One committed attempt per key value: columns ``<key>``, ``attempt``."""
+    try:
+        marks = spark.read.parquet(f"{table_dir}/_commits")
+    except AnalysisException:
+        return spark.createDataFrame([], f"{key} int, attempt string")
+    return marks.groupBy(key).agg(F.max("attempt").alias("attempt"))
+
+
+def read_committed(spark: SparkSession, table_dir: str, key: str, schema: str) -> DataFrame:
+    """All committed rows of a table written by attempts, with the ``<key>`` column."""
+    chosen = committed_attempts(spark, table_dir, key)
+    try:
+        data = spark.read.parquet(table_dir)
+    except AnalysisException:
+        return spark.createDataFrame([], f"{schema}, {key} int")
+    return data.join(chosen, [key, "attempt"], "left_semi").drop("attempt")

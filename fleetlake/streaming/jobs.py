@@ -3,9 +3,10 @@
 Each query reads its table with a file stream source (new files are new
 input), keeps its progress in a checkpoint below the shared folder, and runs
 with ``availableNow`` so it processes everything present and stops. Outputs
-written from ``foreachBatch`` go to a folder per batch id, overwritten on
-replay, so a batch re-run after a failure replaces its own output instead of
-adding to it: stops and restarts neither lose nor repeat rows.
+written from ``foreachBatch`` are attempts committed per batch id (see
+``fleetlake.storage``): a batch replayed after a failure adds a new attempt
+of the same rows and readers take one committed attempt per batch, so stops
+and restarts neither lose nor repeat rows, and nothing is overwritten.
 """
 from __future__ import annotations
 
@@ -13,7 +14,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from fleetlake.functions.rows import oday_date
 from fleetlake.operators import latest as L
@@ -24,7 +24,8 @@ from fleetlake.plans.manifest import held_names
 from fleetlake.schema import DEFAULT_EVENT_TYPES, DEFAULT_ROUTES
 from fleetlake.sinks import csv as sinks
 from fleetlake.sources import dump_text
-from fleetlake.storage import checkpointed
+from fleetlake.storage import (checkpointed, commit_attempt, committed_attempts, read_committed,
+                               write_attempt)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
@@ -47,39 +48,31 @@ def run_until_caught_up(query) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def _batch_sink(out: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-    return write
+def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
+    """Write one micro-batch's rows below ``out`` and commit them."""
+    commit_attempt(df.sparkSession, out, write_attempt(df, out, "batch", batch_id))
 
 
-def read_batches(spark: SparkSession, out: str, schema: str | None = None) -> DataFrame:
-    """All per-batch outputs of a folder (the ``batch`` column is kept)."""
-    try:
-        return spark.read.parquet(out)
-    except AnalysisException:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema + ", batch int")
+def read_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """The committed rows of every batch written below ``out`` (``batch`` column kept)."""
+    return read_committed(spark, out, "batch", schema)
 
 
 # Keyed tables upserted per batch ---------------------------------------------
 
-def table_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Snapshot numbers (``v=<batch id>`` folders) of a versioned table, ascending."""
-    try:
-        rows = spark.read.parquet(table_dir).select("v").distinct().collect()
-    except AnalysisException:
-        return []
-    return sorted(r[0] for r in rows)
-
-
 def read_version(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
-    """The latest snapshot (older than ``before`` when given), or None for an empty table."""
-    versions = [v for v in table_versions(spark, table_dir) if before is None or v < before]
-    if not versions:
+    """The latest committed snapshot (older than ``before`` when given), or None.
+
+    The commit list has one row per snapshot, so finding the latest reads
+    only markers, never table data.
+    """
+    marks = committed_attempts(spark, table_dir, "v")
+    if before is not None:
+        marks = marks.where(F.col("v") < before)
+    last = marks.orderBy(F.desc("v")).first()
+    if last is None:
         return None
-    return spark.read.parquet(f"{table_dir}/v={versions[-1]}")
+    return spark.read.parquet(f"{table_dir}/v={last['v']}/attempt={last['attempt']}")
 
 
 def upsert_per_batch(table_dir: str,
@@ -89,13 +82,14 @@ def upsert_per_batch(table_dir: str,
 
     Snapshot ``v=<batch id>`` is ``merge(previous snapshot, batch)``. A batch
     replayed after a failure recomputes its snapshot from the one before it
-    and overwrites it, so replays change nothing. Each snapshot is read back
-    from files, so lineage never grows across batches.
+    as a new committed attempt with the same rows, so replays change
+    nothing. Each snapshot is read back from files, so lineage never grows
+    across batches.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prev = read_version(spark, table_dir, before=batch_id)
-        merge(prev, batch).write.mode("overwrite").parquet(f"{table_dir}/v={batch_id}")
+        commit_attempt(spark, table_dir, write_attempt(merge(prev, batch), table_dir, "v", batch_id))
     return apply
 
 
@@ -190,10 +184,9 @@ def streaming_parse_problems(spark: SparkSession, folder: str, output_dir: str,
     """Parse arriving dump text; typed rows and problems go to separate sinks."""
     def parse(batch: DataFrame, batch_id: int) -> None:
         clean = checkpointed(dump_text.cleaned_tokens(batch))
-        dump_text.typed_rows(clean, keep=("source_file", "line_no")).write.mode("overwrite").parquet(
-            f"{output_dir}/typed/batch={batch_id}")
-        dump_text.problems_from(clean).write.mode("overwrite").parquet(
-            f"{output_dir}/problems/batch={batch_id}")
+        write_batch(dump_text.typed_rows(clean, keep=("source_file", "line_no")),
+                    f"{output_dir}/typed", batch_id)
+        write_batch(dump_text.problems_from(clean), f"{output_dir}/problems", batch_id)
 
     q = (stream_table(spark, folder, "dump_lines").writeStream.foreachBatch(parse)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -212,7 +205,9 @@ def streaming_archive_ingest(spark: SparkSession, folder: str, archive_dir: str,
     """Watch the object listing and copy each new well-formed hourly dump once.
 
     Per batch: qualifying objects not in the archive listing and not copied
-    by an earlier batch are copied (gzip, one file per dump) and logged.
+    by an earlier batch are planned, copied (gzip, one folder per dump) and
+    then committed in the log; a replayed batch plans and copies again into
+    a new attempt, and only committed attempts count as copied.
     """
     archive_dir = archive_dir.rstrip("/")
     copies = f"{output_dir}/copies"
@@ -234,10 +229,11 @@ def streaming_archive_ingest(spark: SparkSession, folder: str, archive_dir: str,
                 .groupBy("csv_name")
                 .agg(F.min(F.struct("last_modified", "blob_url")).alias("_first"))
                 .select("csv_name", "_first.blob_url"))
-        todo.select("csv_name", "blob_url").write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
-        todo = spark.read.parquet(f"{log}/batch={batch_id}")
-        I.copy_dumps(todo.withColumnRenamed("blob_url", "full_url"), dump_lines,
-                     f"{copies}/batch={batch_id}")
+        planned = write_attempt(todo.select("csv_name", "blob_url"), log, "batch", batch_id)
+        attempt = planned.rsplit("/", 1)[1]
+        I.copy_dumps(spark.read.parquet(planned).withColumnRenamed("blob_url", "full_url"), dump_lines,
+                     f"{copies}/batch={batch_id}/{attempt}")
+        commit_attempt(spark, log, planned)
 
     q = (stream_table(spark, folder, "source_blobs").writeStream.foreachBatch(ingest_batch)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -129,3 +129,26 @@ def test_running_counts_update_with_late_dumps(spark, scratch):
     events.where(date > "2024-03-05").write.mode("append").parquet(table)
     final = S.streaming_route_counts(spark, f"{scratch}/tables", out, ck)
     assert diff(final, duck(data_folder("odd")), jobs.STREAMING_ROUTE_COUNTS_SQL) is None
+
+
+def test_replayed_batches_change_nothing(spark, scratch):
+    from fleetlake import storage
+    from fleetlake.operators import latest as L
+    events = spark.read.parquet(f"{data_folder('odd')}/hfp_events.parquet")
+    a, b = events.randomSplit([0.5, 0.5], seed=3)
+    S.write_batch(a.select("uuid"), f"{scratch}/log", 0)
+    S.write_batch(a.select("uuid"), f"{scratch}/log", 0)
+    assert S.read_batches(spark, f"{scratch}/log", "uuid string").count() == a.count()
+
+    def merge(prev, batch):
+        fresh = L.reduce_latest(L.position_candidates(batch))
+        return fresh if prev is None else L.reduce_latest(prev.select(*fresh.columns).unionByName(fresh))
+
+    apply = S.upsert_per_batch(f"{scratch}/table", merge)
+    apply(a, 0)
+    apply(b, 1)
+    apply(b, 1)
+    apply(a, 0)
+    got = L.present_latest(S.read_version(spark, f"{scratch}/table"))
+    assert _rows(got) == _rows(L.latest_vehicle_position(events))
+    assert storage.committed_attempts(spark, f"{scratch}/table", "v").count() == 2
