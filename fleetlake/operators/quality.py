@@ -119,20 +119,20 @@ def dedup_events(events: DataFrame) -> DataFrame:
 
     Rows with a uuid keep the copy from the smallest dump name (the earliest
     hour of a feed); among copies in that dump the smallest row in column
-    order (nulls first) is kept, so the choice is deterministic. It is the
-    minimum of a struct per uuid, an aggregation that reduces a uuid's copies
-    inside each partition before the shuffle, so even a uuid with very many
-    rows costs one row per partition. Rows without a uuid collapse only when
-    wholly identical, handled apart so that they never form one huge group.
+    order (nulls first) is kept, so the choice is deterministic. Rows without
+    a uuid collapse only when wholly identical. Both are one aggregation in a
+    single pass: the group is the uuid, plus the whole row where the uuid is
+    missing, and the kept row is the minimum of (dump name, columns). The
+    minimum combines inside each partition before the shuffle, so a uuid
+    with very many copies costs one row per partition.
     """
     cols = events.columns
     rest = [c for c in cols if c != "source_file"]
-    keyed = (events.where(F.col("uuid").isNotNull())
-             .groupBy("uuid")
-             .agg(F.min(F.struct(*[F.col(f"`{c}`") for c in ["source_file"] + rest])).alias("_r"))
-             .select(*[F.col(f"_r.`{c}`").alias(c) for c in cols]))
-    unkeyed = events.where(F.col("uuid").isNull()).dropDuplicates()
-    return keyed.unionByName(unkeyed.select(*cols))
+    whole_row = F.when(F.col("uuid").isNull(), F.struct(*[F.col(f"`{c}`") for c in cols]))
+    first = F.min(F.struct(*[F.col(f"`{c}`") for c in ["source_file"] + rest]))
+    return (events.groupBy(F.col("uuid").alias("_uuid"), whole_row.alias("_row"))
+            .agg(first.alias("_r"))
+            .select(*[F.col(f"_r.`{c}`").alias(c) for c in cols]))
 
 
 def late_rows(events: DataFrame) -> DataFrame:
