@@ -79,3 +79,34 @@ def test_extract_scan_is_pruned_and_filtered(spark):
     assert "PushedFilters: [IsNotNull(source_file), In(source_file" in plan or "In(source_file" in plan
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "hfp_events" in line][0]
     assert "headsign" not in scan and "uuid" not in scan
+
+
+READ_ONLY_JOBS = [
+    "raw_scan", "subset_scan", "parse_problems", "filter_routes", "filter_event_types",
+    "drop_missing_keys", "project_columns", "millis_to_timestamp", "millis_to_date",
+    "cast_datetime_columns", "format_datetime_columns", "null_key_report", "event_type_anomalies",
+    "feed_mismatch", "timestamp_consistency", "coordinate_validation", "repeated_rows",
+    "redelivered_events", "late_rows", "route_catalog", "hourly_volume", "cross_date_groups",
+    "vehicle_day_summary", "journey_summary", "stop_event_counts", "headways", "dwell_times",
+    "speed_stats_route_hour", "speed_quantiles_approx", "occupancy_by_route_day", "positions_in_bbox",
+    "distinct_vehicles_per_route_day", "approx_distinct_vehicles", "operator_daily_report",
+    "position_gaps", "vehicle_sessions", "route_day_event_mix", "delay_stats_by_route",
+    "reception_lag_stats", "reception_lag_quantiles", "latest_vehicle_position",
+    "journey_reconstruction", "map_matching", "request_validation", "hourly_manifest",
+    "multi_feed_manifest", "manifest_availability", "ingest_plan", "missing_dump_report",
+    "stray_blobs", "archive_integrity", "stale_archive_files", "union_dumps", "run_counts",
+    "group_keys", "group_output_names",
+]
+
+
+@pytest.mark.parametrize("name", READ_ONLY_JOBS)
+def test_no_pairing_joins(spark, name):
+    plan = _plan(getattr(jobs, name)(spark, data_folder("sf0.001")))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_grouped_write_rebalances_on_keys(spark):
+    from fleetlake.sinks import csv as sinks
+    text, _, parts = sinks.grouped_text(jobs.all_dates_extract(spark, data_folder("sf0.001")))
+    plan = text.hint("rebalance", *parts)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RebalancePartitions" in plan
