@@ -60,3 +60,19 @@ def test_requests_sharing_a_target_write_one_group_folder(spark, scratch):
     targets = {p.rsplit("/", 1)[1] for p in glob.glob(f"{scratch}/out/p_target_dir=*")}
     assert len(targets) == len({t.rstrip("/") for t in
                                 (r[0] for r in reqs.select("target_dir").distinct().collect())})
+
+
+def test_request_extract_rows_reconcile_with_counts(spark, scratch):
+    from pyspark.sql import functions as F
+    from conftest import data_folder
+    from fleetlake.plans import requests as R
+    from fleetlake.schema import extract_schema
+    from fleetlake.sinks import csv as sinks
+    folder = data_folder("odd")
+    counts = R.run_requests(spark.read.parquet(f"{folder}/extract_requests.parquet"),
+                            spark.read.parquet(f"{folder}/hfp_events.parquet"),
+                            spark.read.parquet(f"{folder}/source_blobs.parquet"), f"{scratch}/out")
+    kept = counts.agg(F.sum("rows_kept")).first()[0]
+    written = sinks.read_groups(spark, f"{scratch}/out", extract_schema(),
+                                keys=["target_dir", "oday", "route", "dir"]).count()
+    assert kept > 0 and written == kept
