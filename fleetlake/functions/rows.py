@@ -26,7 +26,15 @@ def row_fingerprint(df: DataFrame, columns: Sequence[str] | None = None) -> Colu
     values sliding between null positions cannot collide. Grouping on it
     shuffles a few bytes per row instead of the whole row.
     """
-    cols = [F.col(f"`{c}`") for c in (columns or df.columns)]
+    names = list(columns or df.columns)
+    kinds = dict(df.dtypes)
+    cols = []
+    for name in names:
+        c = F.col(f"`{name}`")
+        if kinds[name] in ("double", "float"):
+            # -0.0 equals 0.0, so both must hash alike (NaN hashes canonically already).
+            c = F.when(c == 0, F.lit(0.0).cast(kinds[name])).otherwise(c)
+        cols.append(c)
     mask = F.concat(*[F.when(c.isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
     return F.struct(F.xxhash64(*cols, mask).alias("h1"),
                     F.xxhash64(mask, *reversed(cols)).alias("h2"))

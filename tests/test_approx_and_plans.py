@@ -110,3 +110,13 @@ def test_grouped_write_rebalances_on_keys(spark):
     text, _, parts = sinks.grouped_text(jobs.all_dates_extract(spark, data_folder("sf0.001")))
     plan = text.hint("rebalance", *parts)._jdf.queryExecution().optimizedPlan().toString()
     assert "RebalancePartitions" in plan
+
+
+def test_repeated_rows_follow_value_equality(spark):
+    from fleetlake.operators import quality
+    # Made-up rows: equal values (signed zero, NaN, nulls) and one row with nulls in swapped places.
+    rows = [("f", "u1", -0.0, float("nan"), None, 1), ("f", "u1", 0.0, float("nan"), None, 1),
+            ("f", "u2", 1.0, None, 1, None), ("f", "u2", 1.0, None, None, 1)]
+    df = spark.createDataFrame(rows, "source_file string, uuid string, a double, b double, c int, d int")
+    got = {(r.source_file, r.uuid): r.copies for r in quality.repeated_rows(df).collect()}
+    assert got == {("f", "u1"): 2}
