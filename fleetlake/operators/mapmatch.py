@@ -34,24 +34,27 @@ def _y(lat: Column) -> Column:
     return lat * METRES_PER_DEGREE
 
 
-def stop_positions(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Median arrival position of each stop of each route and direction."""
-    ars = (journeys(events)
-           .where((F.col("event_type") == "ARS") & F.col("stop").isNotNull()
-                  & F.col("lat").isNotNull() & F.col("long").isNotNull()
-                  & ~((F.col("lat") == 0.0) & (F.col("long") == 0.0))))
+def arrivals(events: DataFrame) -> DataFrame:
+    """Arrival (ARS) reports of journeys at a stop: journey keys, stop, time and position."""
+    return (journeys(events)
+            .where((F.col("event_type") == "ARS") & F.col("stop").isNotNull())
+            .select(*JOURNEY_KEYS, "stop", "tst", "lat", "long"))
+
+
+def stop_positions(ars: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Median arrival position of each stop of each route and direction (from ``arrivals``)."""
+    ars = ars.where(F.col("lat").isNotNull() & F.col("long").isNotNull()
+                    & ~((F.col("lat") == 0.0) & (F.col("long") == 0.0)))
     return (ars.groupBy("route", "dir", "stop")
             .agg(F.percentile_approx("lat", 0.5, accuracy).alias("lat"),
                  F.percentile_approx("long", 0.5, accuracy).alias("long")))
 
 
-def stop_pairs(events: DataFrame) -> DataFrame:
+def stop_pairs(ars: DataFrame) -> DataFrame:
     """Consecutive stops of journeys (by first arrival time), distinct per route and direction."""
-    arrivals = (journeys(events)
-                .where((F.col("event_type") == "ARS") & F.col("stop").isNotNull())
-                .groupBy(*JOURNEY_KEYS, "stop").agg(F.min("tst").alias("tst")))
+    first = ars.groupBy(*JOURNEY_KEYS, "stop").agg(F.min("tst").alias("tst"))
     w = Window.partitionBy(*JOURNEY_KEYS).orderBy("tst", "stop")
-    return (arrivals.withColumn("next_stop", F.lead("stop").over(w))
+    return (first.withColumn("next_stop", F.lead("stop").over(w))
             .where(F.col("next_stop").isNotNull() & (F.col("next_stop") != F.col("stop")))
             .select("route", "dir", F.col("stop").alias("from_stop"), F.col("next_stop").alias("to_stop"))
             .distinct())
@@ -61,13 +64,16 @@ def route_network(events: DataFrame) -> DataFrame:
     """Segments per route and direction with end points in metres.
 
     Columns: route, dir, segment (text ``from-to``), ax, ay, bx, by, length_m.
+    Arrival reports, a small share of all reports, are read once and
+    checkpointed; stop positions and stop pairs both come from them.
     """
-    pos = checkpointed(stop_positions(events))
+    ars = checkpointed(arrivals(events))
+    pos = checkpointed(stop_positions(ars))
     a = pos.select("route", "dir", F.col("stop").alias("from_stop"),
                    _x(F.col("lat"), F.col("long")).alias("ax"), _y(F.col("lat")).alias("ay"))
     b = pos.select("route", "dir", F.col("stop").alias("to_stop"),
                    _x(F.col("lat"), F.col("long")).alias("bx"), _y(F.col("lat")).alias("by"))
-    segs = (stop_pairs(events).join(a, ["route", "dir", "from_stop"]).join(b, ["route", "dir", "to_stop"]))
+    segs = (stop_pairs(ars).join(a, ["route", "dir", "from_stop"]).join(b, ["route", "dir", "to_stop"]))
     return segs.select(
         "route", "dir",
         F.concat_ws("-", F.col("from_stop").cast("string"), F.col("to_stop").cast("string")).alias("segment"),
