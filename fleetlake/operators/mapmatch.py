@@ -134,18 +134,21 @@ def map_matching(events: DataFrame, max_offset_m: float = 100.0) -> DataFrame:
     entered them.
     """
     network = checkpointed(route_network(events))
-    points = (journeys(events)
-              .where((F.col("event_type") == "VP") & F.col("lat").isNotNull() & F.col("long").isNotNull()
-                     & ~((F.col("lat") == 0.0) & (F.col("long") == 0.0)))
-              .select(*JOURNEY_KEYS, "tst", "lat", "long").distinct()
-              .withColumn("point_id", F.xxhash64(*JOURNEY_KEYS, "tst", "lat", "long")))
+    # Positions and their snapped form each feed two branches; both are
+    # checkpointed so the scan, the de-duplication and the matching run once.
+    valid_fix = (F.col("lat").isNotNull() & F.col("long").isNotNull()
+                 & ~((F.col("lat") == 0.0) & (F.col("long") == 0.0)))
+    points = checkpointed(
+        journeys(events).where((F.col("event_type") == "VP") & valid_fix)
+        .select(*JOURNEY_KEYS, "tst", "lat", "long").distinct()
+        .withColumn("point_id", F.xxhash64(*JOURNEY_KEYS, "tst", "lat", "long")))
     snapped = snap_positions(points, network, max_offset_m)
     w = Window.partitionBy(*JOURNEY_KEYS).orderBy("tst", "point_id")
     px, py = _x(F.col("lat"), F.col("long")), _y(F.col("lat"))
-    steps = (snapped
-             .withColumn("_rx", px).withColumn("_ry", py)
-             .withColumn("_raw", F.sqrt((F.col("_rx") - F.lag("_rx").over(w)) ** 2
-                                        + (F.col("_ry") - F.lag("_ry").over(w)) ** 2)))
+    steps = checkpointed(
+        snapped.withColumn("_rx", px).withColumn("_ry", py)
+        .withColumn("_raw", F.sqrt((F.col("_rx") - F.lag("_rx").over(w)) ** 2
+                                   + (F.col("_ry") - F.lag("_ry").over(w)) ** 2)))
     matched = steps.where(F.col("segment").isNotNull())
     wm = Window.partitionBy(*JOURNEY_KEYS).orderBy("tst", "point_id")
     matched = (matched
