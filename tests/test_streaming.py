@@ -152,3 +152,13 @@ def test_replayed_batches_change_nothing(spark, scratch):
     got = L.present_latest(S.read_version(spark, f"{scratch}/table"))
     assert _rows(got) == _rows(L.latest_vehicle_position(events))
     assert storage.committed_attempts(spark, f"{scratch}/table", "v").count() == 2
+
+
+def test_parse_problems_and_positions_restart_cleanly(spark, scratch):
+    folder = data_folder("odd")
+    p1 = _rows(S.streaming_parse_problems(spark, folder, f"{scratch}/pp", f"{scratch}/pp-ck"))
+    p2 = _rows(S.streaming_parse_problems(spark, folder, f"{scratch}/pp", f"{scratch}/pp-ck"))
+    assert p1 == p2 and len(p1) > 0
+    l1 = _rows(S.streaming_latest_position(spark, folder, f"{scratch}/lp", f"{scratch}/lp-ck"))
+    l2 = _rows(S.streaming_latest_position(spark, folder, f"{scratch}/lp", f"{scratch}/lp-ck"))
+    assert l1 == l2 and len(l1) > 0
