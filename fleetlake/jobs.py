@@ -361,6 +361,11 @@ def missing_dump_report(spark, folder):
                                  read_table(spark, folder, "feeds"), *DEFAULT_DATE_RANGE)
 
 
+def dump_publication_delay(spark, folder):
+    """Seconds between the end of each well-formed dump's hour and its last modification."""
+    return M.dump_publication_delay(read_table(spark, folder, "source_blobs"))
+
+
 def stray_blobs(spark, folder):
     """Objects in the dump store that are not well-formed hourly dumps."""
     return M.stray_blobs(read_table(spark, folder, "source_blobs"))

@@ -249,6 +249,28 @@ def stale_archive_files(source_blobs: DataFrame, archive_files: DataFrame, stora
             .select("blob_url", "file_path", "last_modified", "modified_at"))
 
 
+
+def dump_publication_delay(source_blobs: DataFrame) -> DataFrame:
+    """Seconds between the end of each well-formed dump's hour and its last modification.
+
+    Tells when an hour's dumps are complete at the source, so ingestion can be
+    scheduled after them, and shows dumps rewritten long after their hour.
+    Columns: blob_url, feed, date_hour_str, delay_s. Epoch arithmetic, so the
+    session time zone has no effect.
+    """
+    name = F.col("blob_name")
+    date = F.regexp_extract(name, D.DUMP_NAME_PATTERN, 2)
+    hour = F.regexp_extract(name, D.DUMP_NAME_PATTERN, 3).try_cast("int")
+    day = F.try_to_date(date, "yyyy-MM-dd")
+    good = name.rlike(D.DUMP_NAME_PATTERN) & day.isNotNull() & (hour <= 23)
+    hour_end_s = F.unix_date(day).cast("bigint") * 86_400 + (hour + 1).cast("bigint") * 3_600
+    return (source_blobs.where(good)
+            .select("blob_url",
+                    F.regexp_extract(name, D.DUMP_NAME_PATTERN, 1).alias("feed"),
+                    F.concat(date, F.lit("-"), F.regexp_extract(name, D.DUMP_NAME_PATTERN, 3))
+                    .alias("date_hour_str"),
+                    (F.unix_micros("last_modified") / 1e6 - hour_end_s).alias("delay_s")))
+
 # Expected results as DuckDB SQL (views named as the tables) ---------------
 
 _VALID_DATE = ("regexp_matches(requested_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') "
@@ -372,3 +394,15 @@ a AS (
 SELECT s.blob_url, a.file_path, s.last_modified, a.modified_at
 FROM s JOIN a USING (csv_name) WHERE s.last_modified > a.modified_at
 """
+
+DUMP_PUBLICATION_DELAY_SQL = """
+SELECT blob_url, regexp_extract(blob_name, '^csv/([A-Za-z]+)/', 1) AS feed,
+       regexp_extract(blob_name, '([0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2})\\.csv$', 1) AS date_hour_str,
+       epoch(last_modified)
+         - (epoch(CAST(regexp_extract(blob_name, '([0-9]{4}-[0-9]{2}-[0-9]{2})-[0-9]{2}\\.csv$', 1) AS DATE))
+            + 3600 * (CAST(regexp_extract(blob_name, '-([0-9]{2})\\.csv$', 1) AS INTEGER) + 1)) AS delay_s
+FROM source_blobs
+WHERE regexp_matches(blob_name, '^csv/[A-Za-z]+/[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}\\.csv$')
+  AND try_strptime(regexp_extract(blob_name, '([0-9]{4}-[0-9]{2}-[0-9]{2})-[0-9]{2}\\.csv$', 1), '%Y-%m-%d') IS NOT NULL
+  AND TRY_CAST(regexp_extract(blob_name, '-([0-9]{2})\\.csv$', 1) AS INTEGER) <= 23
+"""
