@@ -106,10 +106,15 @@ def start_extract_stream(events: DataFrame, output_dir: str, checkpoint: str,
             .start(output_dir))
 
 
-def streaming_extract(spark: SparkSession, folder: str, output_dir: str, checkpoint: str) -> DataFrame:
-    """Run (or resume) the streaming extract to completion; return the sink's rows."""
-    run_until_caught_up(start_extract_stream(stream_table(spark, folder, "hfp_events"),
-                                             output_dir, checkpoint))
+def streaming_extract(spark: SparkSession, folder: str, output_dir: str, checkpoint: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run (or resume) the streaming extract to completion; return the sink's rows.
+
+    With one file per dump, ``max_files_per_trigger=1`` processes the
+    dumps one micro-batch each, in arrival order.
+    """
+    events = stream_table(spark, folder, "hfp_events", max_files_per_trigger)
+    run_until_caught_up(start_extract_stream(events, output_dir, checkpoint))
     return sinks.read_groups(spark, output_dir)
 
 

@@ -94,7 +94,7 @@ READ_ONLY_JOBS = [
     "reception_lag_stats", "reception_lag_quantiles", "latest_vehicle_position",
     "journey_reconstruction", "map_matching", "request_validation", "hourly_manifest",
     "multi_feed_manifest", "manifest_availability", "ingest_plan", "missing_dump_report",
-    "stray_blobs", "archive_integrity", "stale_archive_files", "union_dumps", "run_counts",
+    "stray_blobs", "dump_publication_delay", "archive_integrity", "stale_archive_files", "union_dumps", "run_counts",
     "group_keys", "group_output_names",
 ]
 

@@ -162,3 +162,12 @@ def test_parse_problems_and_positions_restart_cleanly(spark, scratch):
     l1 = _rows(S.streaming_latest_position(spark, folder, f"{scratch}/lp", f"{scratch}/lp-ck"))
     l2 = _rows(S.streaming_latest_position(spark, folder, f"{scratch}/lp", f"{scratch}/lp-ck"))
     assert l1 == l2 and len(l1) > 0
+
+
+def test_one_dump_per_batch(spark, scratch):
+    events = spark.read.parquet(f"{data_folder('sf0.001')}/hfp_events.parquet")
+    table = f"{scratch}/tables/hfp_events.parquet"
+    events.repartition(4, "source_file").write.parquet(table)
+    got = _rows(S.streaming_extract(spark, f"{scratch}/tables", f"{scratch}/out", f"{scratch}/ck",
+                                    max_files_per_trigger=1))
+    assert got == _rows(X.extract_rows(events))
