@@ -90,16 +90,21 @@ def coordinate_validation(events: DataFrame, lat_min: float = 59.5, lat_max: flo
                  count_if(no_gps).alias("n_no_gps")))
 
 
-def repeated_rows(events: DataFrame) -> DataFrame:
+def repeated_rows(events: DataFrame, exact: bool = False) -> DataFrame:
     """Rows that occur more than once identically within one dump.
 
-    Identity covers every column (null equals null, NaN equals NaN). The
-    grouping shuffles only the dump, the uuid and a row fingerprint.
+    Identity covers every column (null equals null, NaN equals NaN). By
+    default the grouping shuffles only the dump, the uuid and a 128-bit row
+    fingerprint; ``exact=True`` groups on the columns themselves, which is
+    exact by construction but shuffles whole rows.
     """
-    fp = row_fingerprint(events)
-    return (events.groupBy("source_file", "uuid", fp.alias("fp"))
-            .agg(F.count(F.lit(1)).alias("copies"))
-            .where(F.col("copies") > 1)
+    if exact:
+        groups = (events.groupBy(*[F.col(f"`{c}`") for c in events.columns])
+                  .agg(F.count(F.lit(1)).alias("copies")))
+    else:
+        groups = (events.groupBy("source_file", "uuid", row_fingerprint(events).alias("fp"))
+                  .agg(F.count(F.lit(1)).alias("copies")))
+    return (groups.where(F.col("copies") > 1)
             .groupBy("source_file", "uuid").agg(F.max("copies").alias("copies")))
 
 

@@ -120,3 +120,12 @@ def test_repeated_rows_follow_value_equality(spark):
     df = spark.createDataFrame(rows, "source_file string, uuid string, a double, b double, c int, d int")
     got = {(r.source_file, r.uuid): r.copies for r in quality.repeated_rows(df).collect()}
     assert got == {("f", "u1"): 2}
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.01"])
+def test_fingerprint_and_exact_grouping_agree(spark, sf):
+    from fleetlake.operators import quality
+    events = spark.read.parquet(f"{data_folder(sf)}/hfp_events.parquet")
+    fast = sorted(map(tuple, quality.repeated_rows(events).collect()), key=repr)
+    exact = sorted(map(tuple, quality.repeated_rows(events, exact=True).collect()), key=repr)
+    assert fast == exact
