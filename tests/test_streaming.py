@@ -171,3 +171,20 @@ def test_one_dump_per_batch(spark, scratch):
     got = _rows(S.streaming_extract(spark, f"{scratch}/tables", f"{scratch}/out", f"{scratch}/ck",
                                     max_files_per_trigger=1))
     assert got == _rows(X.extract_rows(events))
+
+
+def test_ingest_warns_about_missing_and_held_hours(spark, scratch):
+    import pytest
+    from fleetlake.plans import ingest as I
+    from fleetlake.plans import manifest as M
+    folder = data_folder("sf0.01")
+    adir = jobs.archive_dir(spark, folder)
+    root = jobs.storage_roots(spark, folder)[0]
+    feeds = spark.read.parquet(f"{folder}/feeds.parquet")
+    m = M.feed_manifest(spark, feeds, ["2024-03-05"], root, adir)
+    tables = [spark.read.parquet(f"{folder}/{t}.parquet")
+              for t in ("source_blobs", "archive_files", "dump_lines")]
+    with pytest.warns(UserWarning) as record:
+        I.ingest(spark, m, *tables, adir, f"{scratch}/copies")
+    text = " ".join(str(w.message) for w in record)
+    assert "missing at the source" in text and "already held" in text
