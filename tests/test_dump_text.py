@@ -157,3 +157,19 @@ def test_files_carry_line_numbers(spark, scratch):
     _, want = py_parse(rows)
     got = sorted((r.line_no, r.column, r.expected, r.actual) for r in dump_text.parse_problems(lines).collect())
     assert got == sorted((p[1], p[2], p[3], p[4]) for p in want)
+
+
+def test_parsing_and_conversion_without_ansi(spark):
+    from fleetlake.functions import datetimes as D
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        rows = [("f", i + 1, line) for i, line in enumerate(EDGE_LINES)]
+        df = spark.createDataFrame(rows, "source_file string, line_no int, line string")
+        typed, problems = py_parse(rows)
+        assert sorted(_norm(r) for r in dump_text.parse_lines(df).collect()) == sorted(map(_norm, typed))
+        assert sorted(tuple(r) for r in dump_text.parse_problems(df).collect()) == sorted(problems)
+        nums = spark.createDataFrame([(float("nan"),), (None,), (-1.0,)], "x double")
+        got = nums.select(D.millis_to_date_col("x").alias("d")).collect()
+        assert [r.d for r in got][:2] == [None, None]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
