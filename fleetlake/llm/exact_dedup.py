@@ -18,8 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.llm.tables import stored
 from fleetlake.sources.tables import read_table
-from fleetlake.storage import new_output_dir
 
 REMAINDER_BITS = 40
 FILTERS = "slot long, remainders array<long>, counts array<long>"
@@ -78,18 +78,11 @@ def mark_duplicates(docs: DataFrame) -> DataFrame:
     that with the smallest ``doc_id``. Other columns are ignored; ids are taken
     to be unique, and of rows that repeat one, all are kept or none.
     """
-    spark = docs.sparkSession
     bare = without_blanks(F.col("text"))
-    table = new_output_dir(spark, "text-digests")
-    (docs.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("n"), F.sha2(bare, 256).alias("text_sha256"),
-                 F.xxhash64(bare).alias("fingerprint")).write.parquet(table))
-    digests = spark.read.parquet(table)
-
-    # The few or many repeated fingerprints are written too, so that Spark
-    # knows their size when it chooses how to join them.
-    table = new_output_dir(spark, "repeated-fingerprints")
-    repeated_fingerprints(digests).select("fingerprint").write.parquet(table)
-    repeated = spark.read.parquet(table)
+    digests = stored(docs.select(
+        "doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("n"), F.sha2(bare, 256).alias("text_sha256"),
+        F.xxhash64(bare).alias("fingerprint")), "text-digests")
+    repeated = stored(repeated_fingerprints(digests).select("fingerprint"), "repeated-fingerprints")
     copies = (docs.select("text", bare.alias("bare"), F.xxhash64(bare).alias("fingerprint"))
               .join(repeated, "fingerprint", "left_semi"))
     # Groups by the bytes themselves; each partition first reduces its own copies.

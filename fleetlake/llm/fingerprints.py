@@ -16,8 +16,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetlake.llm.tables import stored
 from fleetlake.sources.tables import read_table
-from fleetlake.storage import checkpointed, new_output_dir
+from fleetlake.storage import checkpointed
 
 SAMPLES = 24
 #: Bits of a hash that make one uniform number.
@@ -97,7 +98,7 @@ def compare_with_edited(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     size = F.length("text")
-    follows = _stored(with_next_id(texts.select("doc_id", size.cast("long").alias("n_chars"))), "next-ids")
+    follows = stored(with_next_id(texts.select("doc_id", size.cast("long").alias("n_chars"))), "next-ids")
     replaced = F.floor(F.col("n_chars") / 4).cast("int")
     begins = (texts.withColumnRenamed("doc_id", "next_id").join(follows, "next_id")
               .select("doc_id", F.left("text", replaced).alias("begin"), replaced.alias("n")))
@@ -107,7 +108,7 @@ def compare_with_edited(docs: DataFrame) -> DataFrame:
     both = edited.select("doc_id", F.explode(F.array(
         F.struct(F.lit(False).alias("edited"), "text"),
         F.struct(F.lit(True).alias("edited"), F.col("edited_text").alias("text")))).alias("t")).select("doc_id", "t.*")
-    prints = _stored(fingerprint(both, ["doc_id", "edited"]).join(
+    prints = stored(fingerprint(both, ["doc_id", "edited"]).join(
         edited.select("doc_id", F.sha2("edited_text", 256).alias("edited_sha256")), "doc_id"), "fingerprints")
     plain = prints.where("not edited").select("doc_id", "samples").join(follows, "doc_id")
     changed = prints.where("edited").select("doc_id", "edited_sha256", F.col("samples").alias("edited_samples"))
@@ -119,13 +120,6 @@ def compare_with_edited(docs: DataFrame) -> DataFrame:
         likeness(F.col("samples"), F.col("next_samples")).alias("near_next"))
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """Written and read again, so that Spark knows its size when it joins."""
-    path = new_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def fingerprints_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document and of its edited form, with their likeness."""
     return compare_with_edited(read_table(spark, folder, "documents"))

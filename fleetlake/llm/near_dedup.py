@@ -22,28 +22,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm.superminhash import bands, shingles, signatures, word_hashes
+from fleetlake.llm.tables import stored
 from fleetlake.llm.words import WordMemo
 from fleetlake.sources.tables import read_table
-from fleetlake.storage import checkpointed, new_output_dir
+from fleetlake.storage import checkpointed
 
-#: 32 bands of 8: of links at a similarity of 0.85, 4 in 100,000 share no band; above, fewer.
-SLOTS, BAND = 256, 8
+SLOTS = 256
 #: Texts and shingles that one task compares with as many others.
 BLOCK_TEXTS, BLOCK_SHINGLES = 1_500, 4_000_000
 
 
-def sketch(docs: DataFrame, width: int) -> DataFrame:
+def band_rows(percent: int) -> int:
+    """Numbers in a band: the most with which at most 1 in 10,000 links at the threshold shares no band."""
+    similarity = percent / 100
+    return max([1, *(r for r in range(1, 33) if (1 - similarity ** r) ** (SLOTS // r) <= 1e-4)])
+
+
+def sketch(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``same`` (a 128-bit hash of the set), ``bands``."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import xxhash
 
-        memo = WordMemo(word_hashes, 800_000)
+        memo, band = WordMemo(word_hashes, 800_000), band_rows(percent)
         for rows in batches:
             for at in range(0, len(rows), 200):
                 part = rows.iloc[at:at + 200]
                 sets = [shingles(t, width, memo) for t in part["text"]]
                 full = np.array([len(s) > 0 for s in sets])
-                keys = iter(bands(signatures([s for s in sets if len(s)], SLOTS), BAND))
+                keys = iter(bands(signatures([s for s in sets if len(s)], SLOTS), band))
                 yield pd.DataFrame({
                     "doc_id": part["doc_id"], "n_shingles": [len(s) for s in sets],
                     "same": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
@@ -124,15 +130,7 @@ def mark_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     without words are linked with nothing. Ids are taken to be unique; other
     columns are ignored.
     """
-    spark = docs.sparkSession
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        """Written and read again, so that Spark knows its size when it joins."""
-        path = new_output_dir(spark, name)
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-
-    sketches = stored(sketch(docs, width), "sketches")
+    sketches = stored(sketch(docs, width, percent), "sketches")
     copies = (sketches.where("n_shingles > 0").groupBy("same")
               .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1"))
     copies = stored(sketches.select("doc_id", "same").join(copies.drop("n"), "same").select("doc_id", "first_id"),
