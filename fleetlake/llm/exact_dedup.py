@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fleetlake.llm.tables import stored
 from fleetlake.sources.tables import read_table
 
-REMAINDER_BITS = 40
+REMAINDER_BITS = 48
 FILTERS = "slot long, remainders array<long>, counts array<long>"
 
 
@@ -55,8 +55,23 @@ def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield packed_filters(values, np.ones(len(values)))
 
 
-def merge(rows: pd.DataFrame) -> pd.DataFrame:
-    """One filter from all those of a slot."""
+def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One filter per slot from rows sorted by slot; only the slot in hand is held back."""
+    held = None
+    for rows in batches:
+        if not len(rows):
+            continue
+        rows = rows if held is None else pd.concat([held, rows])
+        last = rows["slot"] == rows["slot"].iloc[-1]
+        held = merged(rows[last])
+        if not last.all():
+            yield merged(rows[~last])
+    if held is not None:
+        yield held
+
+
+def merged(rows: pd.DataFrame) -> pd.DataFrame:
+    """The filters of ``rows`` with those of the same slot made one."""
     slot = np.repeat(rows["slot"].to_numpy(np.int64), rows["remainders"].map(len))
     return packed_filters((slot << REMAINDER_BITS) | np.concatenate(rows["remainders"].to_list()),
                           np.concatenate(rows["counts"].to_list()))
@@ -64,8 +79,9 @@ def merge(rows: pd.DataFrame) -> pd.DataFrame:
 
 def repeated_fingerprints(fingerprints: DataFrame) -> DataFrame:
     """``fingerprint`` values that occur more than once, with their ``copies``."""
-    merged = fingerprints.select("fingerprint").mapInPandas(build, FILTERS).groupBy("slot").applyInPandas(merge, FILTERS)
-    return (merged.select("slot", F.explode(F.arrays_zip("remainders", "counts")).alias("e")).where("e.counts > 1")
+    filters = fingerprints.select("fingerprint").mapInPandas(build, FILTERS)
+    filters = filters.repartition("slot").sortWithinPartitions("slot").mapInPandas(merge, FILTERS)
+    return (filters.select("slot", F.explode(F.arrays_zip("remainders", "counts")).alias("e")).where("e.counts > 1")
             .select(F.shiftleft("slot", REMAINDER_BITS).bitwiseOR(F.col("e.remainders")).alias("fingerprint"),
                     F.col("e.counts").alias("copies")))
 
