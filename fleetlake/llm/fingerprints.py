@@ -100,9 +100,9 @@ def compare_with_edited(docs: DataFrame) -> DataFrame:
     size = F.length("text")
     follows = stored(with_next_id(texts.select("doc_id", size.cast("long").alias("n_chars"))), "next-ids")
     replaced = F.floor(F.col("n_chars") / 4).cast("int")
-    begins = (texts.withColumnRenamed("doc_id", "next_id").join(follows, "next_id")
-              .select("doc_id", F.left("text", replaced).alias("begin"), replaced.alias("n")))
-    # Both branches below read the same two shuffles.
+    # All joins below read the same shuffle of the texts by their id.
+    begins = (texts.join(follows.withColumnRenamed("doc_id", "this_id"), F.col("doc_id") == F.col("next_id"))
+              .select(F.col("this_id").alias("doc_id"), F.left("text", replaced).alias("begin"), replaced.alias("n")))
     edited = texts.join(begins, "doc_id").select(
         "doc_id", "text", F.concat(F.left("text", size - F.col("n")), "begin").alias("edited_text"))
     both = edited.select("doc_id", F.explode(F.array(
