@@ -82,7 +82,7 @@ def signatures(sets: list[np.ndarray], size: int) -> np.ndarray:
 def bands(signature: np.ndarray, rows: int) -> np.ndarray:
     """One hash per full band of ``rows`` numbers; texts that agree on a whole band share its hash."""
     signature = np.ascontiguousarray(signature[:, :signature.shape[1] // rows * rows])
-    bits = signature.view(np.uint64).reshape(len(signature), -1, rows)
+    bits = signature.view(np.uint64).reshape(len(signature), signature.shape[1] // rows, rows)
     out = np.broadcast_to(np.arange(bits.shape[1], dtype=np.uint64), bits.shape[:2])
     for k in range(rows):
         out = mixed(out * np.uint64(0x9E3779B97F4A7C15) + bits[:, :, k])
