@@ -45,7 +45,7 @@ def millis_to_date_col(c: Column | str) -> Column:
 def format_timestamp_utc(c: Column | str, pattern: str = DEFAULT_TIMESTAMP_FORMAT) -> Column:
     """Timestamp text in the given Spark datetime pattern, rendered in UTC."""
     c = F.col(c) if isinstance(c, str) else c
-    opts = {"timeZone": "UTC", "timestampFormat": pattern, "sep": _UNUSED_SEP}
+    opts = {"timeZone": "UTC", "timestampFormat": pattern, "timestampNTZFormat": pattern, "sep": _UNUSED_SEP}
     return F.when(c.isNotNull(), F.to_csv(F.struct(c.alias("t")), opts))
 
 

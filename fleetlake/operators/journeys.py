@@ -17,7 +17,7 @@ every partition to one vehicle-day however long the history grows.
 """
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.datetimes import millis_to_timestamp_col
@@ -49,15 +49,30 @@ def assign_journeys(events: DataFrame) -> DataFrame:
                 .rowsBetween(Window.unboundedPreceding, 0))
     w_after = (Window.partitionBy("unique_vehicle_id", "_day").orderBy(*order)
                .rowsBetween(0, Window.unboundedFollowing))
-    placed = (ev.where(placeable).withColumn("_day", bucket).withColumn("_own", own)
-              .withColumn("_prev", F.last("_own", ignorenulls=True).over(w_before))
-              .withColumn("_next", F.first("_own", ignorenulls=True).over(w_after)))
-    key = F.coalesce("_own", "_prev", "_next")
+    near = F.when(complete, F.struct(*KEY_FIELDS, "tst"))
+    placed = (ev.where(placeable).withColumn("_day", bucket).withColumn("_own", own).withColumn("_near", near)
+              .withColumn("_prev", F.last("_near", ignorenulls=True).over(w_before))
+              .withColumn("_next", F.first("_near", ignorenulls=True).over(w_after)))
+
+    def agrees(neighbour: str) -> Column:
+        """Whether a neighbour's journey contradicts nothing that the event says itself."""
+        same = F.col(neighbour).isNotNull()
+        for k in KEY_FIELDS:
+            same &= F.col(k).isNull() | F.coalesce(F.col(k) == F.col(f"{neighbour}.{k}"), F.lit(False))
+        return same
+
+    before, after = agrees("_prev"), agrees("_next")
+    nearer = F.col("tst") - F.col("_prev.tst") <= F.col("_next.tst") - F.col("tst")
     how = (F.when(F.col("_own").isNotNull(), F.lit("keys"))
-           .when(F.col("_prev").isNotNull(), F.lit("carried_forward"))
-           .when(F.col("_next").isNotNull(), F.lit("carried_back")))
+           .when(before & (~after | nearer), F.lit("carried_forward"))
+           .when(after, F.lit("carried_back")))
+    placed = placed.withColumn("assigned_by", how)
+    taken = lambda c: F.struct(*[F.col(f"{c}.{k}").alias(k) for k in KEY_FIELDS])
+    key = (F.when(F.col("assigned_by") == "keys", F.col("_own"))
+           .when(F.col("assigned_by") == "carried_forward", taken("_prev"))
+           .when(F.col("assigned_by") == "carried_back", taken("_next")))
     placed = placed.select("uuid", "source_file", "tst", "unique_vehicle_id", "event_type",
-                           key.alias("_k"), how.alias("assigned_by"))
+                           key.alias("_k"), "assigned_by")
     placed = placed.select("uuid", "source_file", "tst", "unique_vehicle_id", "event_type",
                            *[F.col(f"_k.{k}").alias(k) for k in KEY_FIELDS],
                            F.when(F.col("_k").isNotNull(),

@@ -4,13 +4,13 @@ The tables carry no route network, so one is derived with Spark: a stop's
 position is the median position of arrival (ARS) reports at it, and a
 route-direction's segments are the consecutive stop pairs that journeys
 were seen arriving at. Positions are projected to local metres (x east,
-y north, the east scale taken at each coordinate's own latitude).
+y north), with the east scale of one latitude per route and direction, so
+that lengths are right in every direction.
 
 Matching never pairs every position with every segment of its route:
-segments are indexed by the grid cells their bounding box covers, and a
-position looks only at segments registered in its own cell and the eight
-around it. With the cell edge equal to the snap radius, every segment
-within that radius is among the candidates, so the nearest one is found
+segments are indexed by the grid cells they pass and the cells around
+those, and a position looks only at its own cell. With the cell edge equal
+to the snap radius, every segment within that radius is among the candidates, so the nearest one is found
 exactly; positions farther than the radius from every segment stay
 unmatched. The network is small (routes x stops) and is checkpointed once. Per journey, the matched positions in time order give the path
 (the sequence of segments) and the distance travelled along it.
@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 from fleetlake.operators.fleet import JOURNEY_KEYS, journeys
 from fleetlake.storage import checkpointed
 
-METRES_PER_DEGREE = 111_320.0
+METRES_PER_DEGREE = 111_195.0
 
 
-def _x(lat: Column, lon: Column) -> Column:
-    return lon * F.cos(F.radians(lat)) * METRES_PER_DEGREE
+def _x(lon: Column, ref_lat: Column) -> Column:
+    return lon * F.cos(F.radians(ref_lat)) * METRES_PER_DEGREE
 
 
 def _y(lat: Column) -> Column:
@@ -63,30 +63,50 @@ def stop_pairs(ars: DataFrame) -> DataFrame:
 def route_network(events: DataFrame) -> DataFrame:
     """Segments per route and direction with end points in metres.
 
-    Columns: route, dir, segment (text ``from-to``), ax, ay, bx, by, length_m.
+    Columns: route, dir, segment (text ``from-to``), ax, ay, bx, by, length_m,
+    ref_lat (the mean latitude of the stops, which sets the east scale).
     Arrival reports, a small share of all reports, are read once and
     checkpointed; stop positions and stop pairs both come from them.
     """
     ars = checkpointed(arrivals(events))
-    pos = checkpointed(stop_positions(ars))
+    stops = stop_positions(ars)
+    middle = stops.groupBy("route", "dir").agg(F.avg("lat").alias("ref_lat"))
+    pos = checkpointed(stops.join(middle, ["route", "dir"]))
     a = pos.select("route", "dir", F.col("stop").alias("from_stop"),
-                   _x(F.col("lat"), F.col("long")).alias("ax"), _y(F.col("lat")).alias("ay"))
+                   _x(F.col("long"), F.col("ref_lat")).alias("ax"), _y(F.col("lat")).alias("ay"), "ref_lat")
     b = pos.select("route", "dir", F.col("stop").alias("to_stop"),
-                   _x(F.col("lat"), F.col("long")).alias("bx"), _y(F.col("lat")).alias("by"))
+                   _x(F.col("long"), F.col("ref_lat")).alias("bx"), _y(F.col("lat")).alias("by"))
     segs = (stop_pairs(ars).join(a, ["route", "dir", "from_stop"]).join(b, ["route", "dir", "to_stop"]))
     return segs.select(
         "route", "dir",
         F.concat_ws("-", F.col("from_stop").cast("string"), F.col("to_stop").cast("string")).alias("segment"),
         "ax", "ay", "bx", "by",
-        F.sqrt((F.col("bx") - F.col("ax")) ** 2 + (F.col("by") - F.col("ay")) ** 2).alias("length_m"))
+        F.sqrt((F.col("bx") - F.col("ax")) ** 2 + (F.col("by") - F.col("ay")) ** 2).alias("length_m"),
+        "ref_lat")
 
 
 def segment_cells(network: DataFrame, cell_m: float) -> DataFrame:
-    """Each segment once per grid cell its bounding box covers."""
-    def span(lo: str, hi: str) -> Column:
-        return F.sequence(F.floor(F.least(lo, hi) / cell_m), F.floor(F.greatest(lo, hi) / cell_m))
-    return (network.withColumn("cx", F.explode(span("ax", "bx")))
-            .withColumn("cy", F.explode(span("ay", "by"))))
+    """Each segment once per grid cell that lies within one cell of it.
+
+    For every column of cells, only the part of the segment that runs through
+    it and its two neighbours counts, so a long diagonal segment is registered
+    along its line and not all over its bounding box.
+    """
+    def cell(c: Column) -> Column:
+        return F.floor(c / cell_m)
+
+    dx = F.col("bx") - F.col("ax")
+
+    def y_at(x: Column, level: float) -> Column:
+        """Height where the segment passes ``x``; at one of its ends if it doesn't."""
+        t = F.when(dx != 0, F.least(F.greatest((x - F.col("ax")) / F.when(dx != 0, dx), F.lit(0.0)), F.lit(1.0)))
+        return F.col("ay") + F.coalesce(t, F.lit(level)) * (F.col("by") - F.col("ay"))
+
+    columns = network.withColumn("cx", F.explode(F.sequence(
+        cell(F.least("ax", "bx")) - 1, cell(F.greatest("ax", "bx")) + 1)))
+    left, right = y_at((F.col("cx") - 1) * cell_m, 0.0), y_at((F.col("cx") + 2) * cell_m, 1.0)
+    return columns.withColumn("cy", F.explode(F.sequence(
+        cell(F.least(left, right)) - 1, cell(F.greatest(left, right)) + 1)))
 
 
 def snap_positions(points: DataFrame, network: DataFrame, max_offset_m: float = 100.0) -> DataFrame:
@@ -97,17 +117,13 @@ def snap_positions(points: DataFrame, network: DataFrame, max_offset_m: float =
     the segment (``along_m``).
     """
     cell = float(max_offset_m)
-    pts = (points.withColumn("px", _x(F.col("lat"), F.col("long"))).withColumn("py", _y(F.col("lat")))
-           .withColumn("_cx", F.floor(F.col("px") / cell)).withColumn("_cy", F.floor(F.col("py") / cell)))
-    around = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                       for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    probes = (pts.select("point_id", "route", "dir", "px", "py", "_cx", "_cy",
-                         F.explode(around).alias("_d"))
-              .select("point_id", "route", "dir", "px", "py",
-                      (F.col("_cx") + F.col("_d.dx")).alias("cx"),
-                      (F.col("_cy") + F.col("_d.dy")).alias("cy")))
-    cells = segment_cells(network, cell)
-    cand = probes.join(cells, ["route", "dir", "cx", "cy"]).dropDuplicates(["point_id", "segment"])
+    # One row per route and direction.
+    middle = network.groupBy("route", "dir").agg(F.first("ref_lat").alias("ref_lat"))
+    probes = (points.join(middle, ["route", "dir"])
+              .select("point_id", "route", "dir", _x(F.col("long"), F.col("ref_lat")).alias("px"),
+                      _y(F.col("lat")).alias("py"))
+              .withColumn("cx", F.floor(F.col("px") / cell)).withColumn("cy", F.floor(F.col("py") / cell)))
+    cand = probes.join(segment_cells(network.drop("ref_lat"), cell), ["route", "dir", "cx", "cy"])
     vx, vy = F.col("bx") - F.col("ax"), F.col("by") - F.col("ay")
     len2 = vx * vx + vy * vy
     t = F.when(len2 > 0, ((F.col("px") - F.col("ax")) * vx + (F.col("py") - F.col("ay")) * vy) / len2) \
@@ -141,16 +157,15 @@ def map_matching(events: DataFrame, max_offset_m: float = 100.0) -> DataFrame:
     points = checkpointed(
         journeys(events).where((F.col("event_type") == "VP") & valid_fix)
         .select(*JOURNEY_KEYS, "tst", "lat", "long").distinct()
-        .withColumn("point_id", F.xxhash64(*JOURNEY_KEYS, "tst", "lat", "long")))
+        .withColumn("point_id", F.monotonically_increasing_id()))  # unique, and fixed by the checkpoint
     snapped = snap_positions(points, network, max_offset_m)
-    w = Window.partitionBy(*JOURNEY_KEYS).orderBy("tst", "point_id")
-    px, py = _x(F.col("lat"), F.col("long")), _y(F.col("lat"))
-    steps = checkpointed(
-        snapped.withColumn("_rx", px).withColumn("_ry", py)
-        .withColumn("_raw", F.sqrt((F.col("_rx") - F.lag("_rx").over(w)) ** 2
-                                   + (F.col("_ry") - F.lag("_ry").over(w)) ** 2)))
+    w = Window.partitionBy(*JOURNEY_KEYS).orderBy("tst", "lat", "long")
+    before_lat, before_long = F.lag("lat").over(w), F.lag("long").over(w)
+    between = (F.col("lat") + before_lat) / 2
+    steps = checkpointed(snapped.withColumn("_raw", F.sqrt(
+        (_x(F.col("long"), between) - _x(before_long, between)) ** 2 + (_y(F.col("lat")) - _y(before_lat)) ** 2)))
     matched = steps.where(F.col("segment").isNotNull())
-    wm = Window.partitionBy(*JOURNEY_KEYS).orderBy("tst", "point_id")
+    wm = Window.partitionBy(*JOURNEY_KEYS).orderBy("tst", "lat", "long")
     matched = (matched
                .withColumn("_step", F.sqrt((F.col("sx") - F.lag("sx").over(wm)) ** 2
                                            + (F.col("sy") - F.lag("sy").over(wm)) ** 2))

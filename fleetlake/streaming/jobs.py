@@ -28,12 +28,18 @@ from fleetlake.storage import (checkpointed, commit_attempt, committed_attempts,
                                write_attempt)
 
 
+#: Far beyond any backfill: by default, the file source silently skips files
+#: that are a week older than the newest one it has seen.
+MAX_FILE_AGE = "36500d"
+
+
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A parquet table of ``folder`` as a file stream with its fixed schema."""
     base = folder.rstrip("/")
     path = f"{base}/{name}.parquet"
     reader = spark.readStream.schema(spark.read.parquet(path).schema).option("basePath", base)
+    reader = reader.option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     # A glob matching the table (a file or a folder of files) lets the file

@@ -90,3 +90,8 @@ def test_format_only_touches_datetime_columns(spark):
     out = D.format_datetime_columns(D.cast_datetime_columns(df))
     assert [f.dataType.simpleString() for f in out.schema.fields] == ["double", "string"]
     assert out.first() == (1.5, None)
+
+
+def test_timestamps_without_a_zone_follow_the_pattern(spark):
+    df = spark.sql("select timestamp_ntz'2024-03-05 07:08:09.120' as t")
+    assert D.format_datetime_columns(df).first().t == "2024-03-05T07:08:09.120Z"

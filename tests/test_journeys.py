@@ -39,3 +39,15 @@ def test_complete_events_keep_their_keys(spark):
     summary = {r.start: r for r in journeys.journey_reconstruction(df).collect()}
     assert summary["08:00"].n_events == 2 and summary["08:00"].n_carried == 1
     assert summary["09:00"].n_events == 1
+
+
+def test_events_never_join_a_journey_they_contradict(spark):
+    # Made-up events around a change of journey at 09:00; two lack their start, one of them says its direction.
+    rows = [("a", 0, 1, "08:00"), ("b", 50, None, None), ("c", 55, 1, None), ("d", 60, 2, "09:00"), ("e", 61, 3, None)]
+    df = spark.createDataFrame(
+        [(u, "f.csv", 1709625600000.0 + 1000 * t, "1/1", "VP", 1709596800000.0, "10", d, s) for u, t, d, s in rows],
+        "uuid string, source_file string, tst double, unique_vehicle_id string, event_type string, "
+        "oday double, route string, dir int, start string")
+    got = {r.uuid: (r.assigned_by, r.start) for r in journeys.assign_journeys(df).collect()}
+    assert got == {"a": ("keys", "08:00"), "b": ("carried_back", "09:00"), "c": ("carried_forward", "08:00"),
+                   "d": ("keys", "09:00"), "e": (None, None)}

@@ -188,3 +188,22 @@ def test_ingest_warns_about_missing_and_held_hours(spark, scratch):
         I.ingest(spark, m, *tables, adir, f"{scratch}/copies")
     text = " ".join(str(w.message) for w in record)
     assert "missing at the source" in text and "already held" in text
+
+
+def test_files_with_old_dates_are_not_skipped(spark, scratch):
+    # Made-up rows: a second file, dated ten days before the first, arrives after the first run.
+    import os
+    import time
+
+    folder, out = f"{scratch}/tables", f"{scratch}/out"
+    for n in (1, 2):
+        spark.createDataFrame([(n,)], "n int").coalesce(1).write.mode("append").parquet(f"{folder}/things.parquet")
+        if n == 2:
+            old = time.time() - 10 * 86_400
+            for name in set(os.listdir(f"{folder}/things.parquet")) - seen:
+                os.utime(f"{folder}/things.parquet/{name}", (old, old))
+        seen = set(os.listdir(f"{folder}/things.parquet"))
+        query = (S.stream_table(spark, folder, "things").writeStream.format("parquet").option("path", out)
+                 .option("checkpointLocation", f"{scratch}/progress").trigger(availableNow=True).start())
+        S.run_until_caught_up(query)
+    assert sorted(r.n for r in spark.read.parquet(out).collect()) == [1, 2]
