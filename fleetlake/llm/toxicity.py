@@ -76,11 +76,14 @@ def _sample_features(groups):
     return run
 
 
-def _flat(packed) -> tuple[np.ndarray, np.ndarray]:
-    """Feature numbers of all texts in a row, and the text each belongs to."""
-    each = [np.frombuffer(p, "<u4") for p in packed]
+def _placed(packed, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the used features of all texts in a row, and the text each belongs to."""
+    each = []
+    for p in packed:
+        places = place[np.frombuffer(p, "<u4")]
+        each.append(places[places >= 0])
     row = np.repeat(np.arange(len(each)), [len(x) for x in each])
-    return (np.concatenate(each) if each else np.zeros(0, "<u4")).astype(np.int64), row
+    return np.concatenate(each) if each else np.zeros(0, np.int64), row
 
 
 def fit(sample: pd.DataFrame, fairness: float = 1.0, min_rows: int = 8, min_z: float = 5.0,
@@ -95,24 +98,20 @@ def fit(sample: pd.DataFrame, fairness: float = 1.0, min_rows: int = 8, min_z: f
     n = len(y)
     if n == 0 or y.min() == y.max():
         return ToxicityModel({}, 20.0 if n and y[0] else -20.0)
-    feature, row = _flat(sample["features"])
-    seen = np.unique(row * N_FEATURES + feature)  # a text counts once
-    texts = np.bincount(seen % N_FEATURES, minlength=N_FEATURES)
-    toxic = np.bincount(seen % N_FEATURES, y[seen // N_FEATURES], N_FEATURES)
+    texts, toxic = np.zeros(N_FEATURES), np.zeros(N_FEATURES)
+    for packed, label in zip(sample["features"], y):  # one text at a time keeps the driver small
+        once = np.unique(np.frombuffer(packed, "<u4"))
+        texts[once] += 1
+        toxic[once] += label
     share = y.mean()
     z = np.abs(toxic - texts * share) / np.sqrt(texts * share * (1 - share) + 1e-9)
     used = np.flatnonzero((texts >= min_rows) & (z >= min_z))
     place = np.full(N_FEATURES, -1)
     place[used] = np.arange(len(used))
-
-    def kept(f, r):
-        f = place[f]
-        return f[f >= 0], r[f >= 0]
-
-    feature, row = kept(feature, row)
+    feature, row = _placed(sample["features"], place)
     pairs = sample[sample["swapped"].map(len) > 0]
-    before, before_row = kept(*_flat(pairs["features"]))
-    after, after_row = kept(*_flat(pairs["swapped"]))
+    before, before_row = _placed(pairs["features"], place)
+    after, after_row = _placed(pairs["swapped"], place)
     m = len(pairs)
     w, squares, bias = np.zeros(len(used)), np.full(len(used), 1e-8), np.log(share / (1 - share))
     for _ in range(steps):
