@@ -7,6 +7,7 @@ A dump of feed prefix ``P`` for hour ``HH`` of date ``D`` lives at
 from __future__ import annotations
 
 import datetime as _dt
+import os.path
 import re
 
 from pyspark.sql import Column
@@ -99,6 +100,17 @@ def dump_date_of(source_file: Column) -> Column:
     return F.nullif(F.regexp_extract(source_file, DUMP_URL_PATTERN, 2), F.lit(""))
 
 
+def of_dates(source_file: Column, first: str, last: str) -> Column:
+    """True for the dumps of a range of dates.
+
+    The text that all names in the range share comes first, since the parquet
+    reader can skip row groups by it, whatever the length of the range.
+    """
+    first, last = validate_date(first), validate_date(last)
+    shared = "/" + os.path.commonprefix([first + "-", last + "-"])
+    return source_file.contains(shared) & dump_date_of(source_file).between(first, last)
+
+
 def dump_hour_start_millis(source_file: Column) -> Column:
     """Epoch milliseconds of the start of a dump's UTC hour."""
     d = F.to_date(dump_date_of(source_file), "yyyy-MM-dd")

@@ -5,7 +5,7 @@ DataFrame; jobs that produce files write them below the session's shared
 checkpoint folder (``spark.checkpoint.dir``) and return what was written,
 read back. Parameters have defaults so each job runs as it stands:
 
-* the storage root(s) are the regions listed in ``source_blobs``;
+* without a storage root, a job covers every region that ``source_blobs`` lists;
 * the archive directory is the folder holding the ``archive_files`` dumps;
 * the extract date defaults to ``DEFAULT_DATE``.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fleetlake import sql_fragments as Q
 from fleetlake.functions import dumps as D
 from fleetlake.functions import datetimes as DT
-from fleetlake.operators import filters, fleet, journeys, latest, mapmatch, quality
+from fleetlake.operators import filters, fleet, journeys, latest, mapmatch, quality, timetable
 from fleetlake.plans import extract as X
 from fleetlake.plans import ingest as I
 from fleetlake.plans import requests as R
@@ -38,22 +38,12 @@ DEFAULT_DATE_RANGE = ("2024-03-04", "2024-03-10")
 # A box around the city centre and a morning window, for the positions query.
 DEFAULT_BBOX = (60.15, 60.20, 24.90, 25.00)
 DEFAULT_WINDOW = ("2024-03-05T04:00:00Z", "2024-03-05T10:00:00Z")
-MAX_REGIONS = 10_000
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "hfp_events")
 
 
-def storage_roots(spark: SparkSession, folder: str) -> list[str]:
-    """The storage regions named in the source listing (a handful of rows)."""
-    rows = (read_table(spark, folder, "source_blobs").select("storage_url").distinct()
-            .limit(MAX_REGIONS + 1).collect())
-    if len(rows) > MAX_REGIONS:
-        raise ValueError("too many storage regions for one run")
-    return sorted(r[0] for r in rows)
-
-
 def archive_dir(spark: SparkSession, folder: str) -> str:
     """The folder holding most archived dumps, from the archive listing."""
     parent = F.regexp_extract("file_path", r"^(.*)/[a-z]+_[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}\.csv(\.gz)?$", 1)
@@ -65,6 +55,11 @@ def archive_dir(spark: SparkSession, folder: str) -> str:
     return row[0]
 
 
+def feeds(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """Blob prefix and result prefix of every known feed: a short list that doesn't grow with the data."""
+    return [tuple(r) for r in read_table(spark, folder, "feeds").select("blob_prefix", "result_prefix").collect()]
+
+
 def first_requested_date(spark: SparkSession, folder: str) -> str:
     """The earliest valid date asked for in the requests table (one aggregated value)."""
     d = F.col("requested_date")
@@ -75,11 +70,6 @@ def first_requested_date(spark: SparkSession, folder: str) -> str:
     return row[0]
 
 
-def _candidate_urls(spark, folder, date, blob_prefixes=X.DEFAULT_BLOB_PREFIXES):
-    return [u for root in storage_roots(spark, folder)
-            for u in X.candidate_urls(date, root, blob_prefixes)]
-
-
 # Scans -------------------------------------------------------------------
 
 def raw_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,6 +297,16 @@ def reception_lag_quantiles(spark, folder):
     return fleet.reception_lag_quantiles(_events(spark, folder))
 
 
+def stop_visits(spark, folder):
+    """When each journey reached and left each of its stops, and its delay there."""
+    return timetable.stop_visits(_events(spark, folder))
+
+
+def link_running_times(spark, folder):
+    """Running times between neighbouring stops per route, direction and hour of day."""
+    return timetable.link_running_times(_events(spark, folder))
+
+
 def journey_reconstruction(spark, folder):
     """Journeys rebuilt from fragmented, late and re-delivered events."""
     return journeys.journey_reconstruction(_events(spark, folder))
@@ -317,9 +317,14 @@ def map_matching(spark, folder):
     return mapmatch.map_matching(_events(spark, folder))
 
 
-def latest_vehicle_position(spark, folder):
-    """Latest position of every vehicle over a whole event table."""
-    return latest.latest_vehicle_position(_events(spark, folder))
+def latest_vehicle_position(spark, folder, table_dir: str | None = None):
+    """Upsert the events into a table of every vehicle's latest position; returns the table.
+
+    Give the ``table_dir`` of an earlier run to update its table with a new
+    batch of dumps; merging a batch again changes nothing.
+    """
+    table_dir = table_dir or new_output_dir(spark, "latest_vehicle_position")
+    return latest.present_latest(S.upsert(table_dir, latest.merge_latest, _events(spark, folder)))
 
 
 # Manifests and the archive --------------------------------------------------
@@ -335,8 +340,14 @@ def hourly_manifest(spark, folder):
 
 
 def multi_feed_manifest(spark, folder):
-    """Hourly manifests of every feed pair of every valid request, stacked."""
-    return M.multi_feed_manifest(read_table(spark, folder, "extract_requests"))
+    """Hourly manifests of every feed pair of every valid request, stacked.
+
+    Requests whose prefix lists differ in length give no rows; a warning names them.
+    """
+    requests = read_table(spark, folder, "extract_requests")
+    I.warn_of(M.request_validation(requests).where("reason = 'prefix_count_mismatch'"), "request_id",
+              "requests have blob and result prefixes of different number")
+    return M.multi_feed_manifest(requests)
 
 
 def manifest_availability(spark, folder):
@@ -358,7 +369,7 @@ def ingest_plan(spark, folder):
 def missing_dump_report(spark, folder):
     """Hourly dumps missing at the source, per storage region, feed and date."""
     return M.missing_dump_report(read_table(spark, folder, "source_blobs"),
-                                 read_table(spark, folder, "feeds"), *DEFAULT_DATE_RANGE)
+                                 [b for b, _ in feeds(spark, folder)], *DEFAULT_DATE_RANGE)
 
 
 def dump_publication_delay(spark, folder):
@@ -376,24 +387,19 @@ def archive_integrity(spark, folder):
     return M.archive_integrity(read_table(spark, folder, "archive_files"), archive_dir(spark, folder))
 
 
-def stale_archive_files(spark, folder):
+def stale_archive_files(spark, folder, storage_root: str | None = None):
     """Archived dumps whose source object changed after the archive copy was made."""
-    blobs = read_table(spark, folder, "source_blobs")
-    files = read_table(spark, folder, "archive_files")
-    adir = archive_dir(spark, folder)
-    frames = [M.stale_archive_files(blobs, files, root, adir) for root in storage_roots(spark, folder)]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return M.stale_archive_files(read_table(spark, folder, "source_blobs"), read_table(spark, folder, "archive_files"),
+                                 archive_dir(spark, folder), storage_root)
 
 
 # The extract ----------------------------------------------------------------
 
-def union_dumps(spark, folder, date: str = DEFAULT_DATE):
+def union_dumps(spark, folder, date: str = DEFAULT_DATE, storage_root: str | None = None,
+                blob_prefixes: Sequence[str] = X.DEFAULT_BLOB_PREFIXES):
     """Every row of every listed hourly dump of a date, across feeds, repeats kept."""
-    urls = _candidate_urls(spark, folder, date)
-    return X.available_dumps(_events(spark, folder), read_table(spark, folder, "source_blobs"), urls)
+    return X.available_dumps(_events(spark, folder), read_table(spark, folder, "source_blobs"), date,
+                             storage_root, blob_prefixes)
 
 
 def daily_extract_rows(spark, folder, date: str = DEFAULT_DATE,
@@ -408,31 +414,26 @@ def all_dates_extract(spark, folder) -> DataFrame:
     return X.extract_rows(_events(spark, folder))
 
 
-def daily_extract(spark, folder, date: str = DEFAULT_DATE):
+def daily_extract(spark, folder, date: str = DEFAULT_DATE, storage_root: str | None = None,
+                  blob_prefixes: Sequence[str] = X.DEFAULT_BLOB_PREFIXES,
+                  routes: Sequence[str] = DEFAULT_ROUTES, event_types: Sequence[str] = DEFAULT_EVENT_TYPES,
+                  output_dir: str | None = None):
     """Run the batch extract for a date: grouped gzip CSV written, rows read back.
 
-    The per-file counts (available, rows read, rows kept, groups) are written
-    beside the groups in ``_counts``, which readers of the output ignore.
+    Runs that name the same ``output_dir`` append to its groups, and get back
+    the rows of all of them. The per-file counts (available, rows read, rows
+    kept, groups) are written beside the groups in ``_counts``, which readers
+    of the output ignore.
     """
-    out = new_output_dir(spark, "daily_extract")
-    roots = storage_roots(spark, folder)
-    events = _events(spark, folder)
-    blobs = read_table(spark, folder, "source_blobs")
-    for root in roots:
-        X.run_daily_extract(spark, events, blobs, date, root, out).write.mode("append").parquet(
-            f"{out}/_counts")
+    out = output_dir or new_output_dir(spark, "daily_extract")
+    X.run_daily_extract(_events(spark, folder), read_table(spark, folder, "source_blobs"), date, out, storage_root,
+                        blob_prefixes, routes, event_types).write.mode("append").parquet(f"{out}/_counts")
     return sinks.read_groups(spark, out)
 
 
-def run_counts(spark, folder, date: str = DEFAULT_DATE):
+def run_counts(spark, folder, date: str = DEFAULT_DATE, storage_root: str | None = None):
     """Per manifest URL: available, rows read, rows kept and groups written."""
-    events = _events(spark, folder)
-    blobs = read_table(spark, folder, "source_blobs")
-    frames = [X.run_counts(spark, events, blobs, date, root) for root in storage_roots(spark, folder)]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return X.run_counts(_events(spark, folder), read_table(spark, folder, "source_blobs"), date, storage_root)
 
 
 def group_keys(spark, folder):
@@ -481,22 +482,23 @@ def append_csv(spark, folder, first: str = "2024-03-05", second: str = "2024-03-
 
 # Text extract, conversion, requests and ingest -------------------------------
 
-def daily_extract_from_text(spark, folder, date: str = DEFAULT_TEXT_DATE):
+def daily_extract_from_text(spark, folder, date: str = DEFAULT_TEXT_DATE, storage_root: str | None = None,
+                            routes: Sequence[str] = DEFAULT_ROUTES,
+                            event_types: Sequence[str] = DEFAULT_EVENT_TYPES):
     """The batch extract run from raw dump text: parsed, filtered, written grouped, read back.
 
     Malformed fields and lines of the date's dumps are written beside the
-    groups in ``_problems``.
+    groups in ``_problems``. Each line is parsed once; only lines that are
+    kept or have a problem are stored in between.
     """
-    urls = _candidate_urls(spark, folder, date)
-    blobs = read_table(spark, folder, "source_blobs")
-    listed = (blobs.where(F.col("blob_url").isin(urls))
-              .select(F.col("blob_url").alias("source_file")).distinct())
-    lines = (read_table(spark, folder, "dump_lines").where(F.col("source_file").isin(urls))
-             .join(F.broadcast(listed), "source_file", "left_semi"))
+    lines = X.available_dumps(read_table(spark, folder, "dump_lines"), read_table(spark, folder, "source_blobs"),
+                              date, storage_root)
+    kept = F.col("complete") & filters.extract_filter(routes, event_types)
+    parsed = checkpointed(dump_text.rows_with_problems(lines, EXTRACT_COLUMNS)
+                          .where(kept | (F.size("problems") > 0)))
     out = new_output_dir(spark, "daily_extract_from_text")
-    clean = checkpointed(dump_text.cleaned_tokens(lines))
-    dump_text.problems_from(clean).write.parquet(f"{out}/_problems")
-    sinks.write_groups(X.extract_rows(dump_text.typed_rows(clean)), out)
+    dump_text.listed_problems(parsed).write.parquet(f"{out}/_problems")
+    sinks.write_groups(X.extract_rows(parsed.where("complete"), routes, event_types), out)
     return sinks.read_groups(spark, out)
 
 
@@ -509,50 +511,55 @@ def convert_dumps(spark, folder):
     return sinks.read_csv(spark, out, text.schema)
 
 
-def request_batch_extract(spark, folder):
-    """Run the extract for every valid request; per-request counts, extracts written grouped."""
-    out = new_output_dir(spark, "request_batch_extract")
+def request_batch_extract(spark, folder, output_dir: str | None = None):
+    """Run the extract for every valid request; per-request counts, extracts written grouped.
+
+    The table ``_targets`` below ``output_dir`` gives the folder of each request's target.
+    """
     return R.run_requests(read_table(spark, folder, "extract_requests"), _events(spark, folder),
-                          read_table(spark, folder, "source_blobs"), out)
-
-
-def incremental_ingest(spark, folder, date: str = DEFAULT_TEXT_DATE, feed: tuple[str, str] = ("csv/VehiclePosition", "vp")):
-    """Copy one date's pending dumps of one feed into the archive; report what was copied."""
-    date = D.validate_date(date)
-    adir = archive_dir(spark, folder)
-    copy_dir = new_output_dir(spark, "incremental_ingest")
-    feeds = spark.createDataFrame([feed], "blob_prefix string, result_prefix string")
-    frames = []
-    for root in storage_roots(spark, folder):
-        m = M.feed_manifest(spark, feeds, [date], root, adir)
-        frames.append(I.ingest(spark, m, read_table(spark, folder, "source_blobs"),
-                               read_table(spark, folder, "archive_files"),
-                               read_table(spark, folder, "dump_lines"), adir, copy_dir))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def archive_date_range(spark, folder, first: str = DEFAULT_DATE_RANGE[0],
-                       last: str = DEFAULT_DATE_RANGE[1]):
-    """Backfill the archive over a date range and every feed of the feeds table."""
-    adir = archive_dir(spark, folder)
-    copy_dir = new_output_dir(spark, "archive_date_range")
-    dates = D.date_range(first, last)
-    feeds = read_table(spark, folder, "feeds")
-    frames = []
-    for root in storage_roots(spark, folder):
-        m = M.feed_manifest(spark, feeds, dates, root, adir)
-        frames.append(I.ingest(spark, m, read_table(spark, folder, "source_blobs"),
-                               read_table(spark, folder, "archive_files"),
-                               read_table(spark, folder, "dump_lines"), adir, copy_dir))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+                          read_table(spark, folder, "source_blobs"),
+                          output_dir or new_output_dir(spark, "request_batch_extract"))
 
 
+def _ingest(spark, folder, pairs, first, last, storage_root, copy_dir):
+    blobs = read_table(spark, folder, "source_blobs")
+    in_range = D.of_dates(F.col("source_file"), first, last)
+    return I.ingest(M.feed_manifest(M.regions(blobs, storage_root), pairs, first, last, archive_dir(spark, folder)),
+                    blobs, read_table(spark, folder, "archive_files"),
+                    read_table(spark, folder, "dump_lines").where(in_range),
+                    _events(spark, folder).where(in_range), copy_dir)
+
+
+def incremental_ingest(spark, folder, date: str = DEFAULT_TEXT_DATE,
+                       feed: tuple[str, str] = ("csv/VehiclePosition", "vp"),
+                       storage_root: str | None = None, copy_dir: str | None = None):
+    """Copy one date's pending dumps of one feed into the archive; report what was copied.
+
+    A rerun with the same ``copy_dir`` copies nothing.
+    """
+    return _ingest(spark, folder, [feed], date, date, storage_root,
+                   copy_dir or new_output_dir(spark, "incremental_ingest"))
+
+
+def archive_date_range(spark, folder, first: str = DEFAULT_DATE_RANGE[0], last: str = DEFAULT_DATE_RANGE[1],
+                       storage_root: str | None = None, copy_dir: str | None = None):
+    """Backfill the archive over a date range and every feed of the feeds table.
+
+    A rerun with the same ``copy_dir`` copies nothing.
+    """
+    return _ingest(spark, folder, feeds(spark, folder), first, last, storage_root,
+                   copy_dir or new_output_dir(spark, "archive_date_range"))
+
+
+def archive_repair(spark, folder, storage_root: str | None = None, copy_dir: str | None = None):
+    """Fresh copies of archived dumps that are empty or older than their source.
+
+    A rerun with the same ``copy_dir`` repairs nothing.
+    """
+    return I.repair(read_table(spark, folder, "source_blobs"), read_table(spark, folder, "archive_files"),
+                    read_table(spark, folder, "dump_lines"), _events(spark, folder), archive_dir(spark, folder),
+                    copy_dir or new_output_dir(spark, "archive_repair"), storage_root)
+
 
 # Streaming -----------------------------------------------------------------------
 

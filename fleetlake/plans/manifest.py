@@ -10,11 +10,15 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions import dumps as D
 
+#: Feeds and the result prefixes that name their archived copies.
+FEED_PAIRS = (("VehiclePosition", "vp"), ("OtherEvent", "ev"))
+
+
 def _hours() -> Column:
     return F.sequence(F.lit(0), F.lit(23))
 
@@ -133,20 +137,29 @@ def ingest_plan(requests: DataFrame, source_blobs: DataFrame, archive_files: Dat
                     ingest_status().alias("status")))
 
 
-def feed_manifest(spark: SparkSession, feeds: DataFrame, dates: Sequence[str],
-                  storage_root: str, archive_dir: str) -> DataFrame:
-    """Hourly manifest of the given dates for every row of a feeds table.
+def regions(source_blobs: DataFrame, storage_root: str | None = None) -> DataFrame:
+    """Storage roots as rows of ``storage_url``: the given one, or all that the listing names."""
+    if storage_root is None:
+        return source_blobs.select("storage_url").distinct()
+    return source_blobs.sparkSession.createDataFrame([(storage_root,)], "storage_url string")
+
 
-    Columns: blob_prefix, result_prefix, date_hour_str, csv_name, local_path, full_url.
+def feed_manifest(storage: DataFrame, feeds: Sequence[tuple[str, str]], first: str, last: str,
+                  archive_dir: str) -> DataFrame:
+    """Hourly manifest of a range of dates for every region and feed.
+
+    ``storage`` has one row per region (see ``regions``); ``feeds`` are pairs
+    of blob prefix and result prefix. Columns: storage_url, blob_prefix,
+    result_prefix, date_hour_str, csv_name, local_path, full_url.
     """
-    dates = [D.validate_date(d) for d in dates]
-    archive_dir = D.strip_trailing_slash(archive_dir)
-    rows = (feeds.select("blob_prefix", "result_prefix")
-            .withColumn("requested_date", F.explode(F.array(*[F.lit(d) for d in dates])))
-            .withColumn("hour", F.explode(_hours()))
-            .withColumn("storage_url", F.lit(storage_root)))
-    return (_with_manifest_columns(rows, F.lit(archive_dir))
-            .select("blob_prefix", "result_prefix", "date_hour_str", "csv_name",
+    pairs = F.array(*[F.struct(F.lit(b).alias("blob_prefix"), F.lit(r).alias("result_prefix")) for b, r in feeds])
+    days = F.sequence(F.to_date(F.lit(D.validate_date(first))), F.to_date(F.lit(D.validate_date(last))))
+    rows = (storage.select("storage_url", F.explode(pairs.cast(
+                "array<struct<blob_prefix:string,result_prefix:string>>")).alias("feed"))
+            .select("storage_url", "feed.*", F.explode(days.cast("array<string>")).alias("requested_date"))
+            .withColumn("hour", F.explode(_hours())))
+    return (_with_manifest_columns(rows, F.lit(D.strip_trailing_slash(archive_dir)))
+            .select("storage_url", "blob_prefix", "result_prefix", "date_hour_str", "csv_name",
                     "local_path", "full_url"))
 
 
@@ -154,9 +167,9 @@ def pending_dumps(manifest: DataFrame, source_blobs: DataFrame,
                   archive_files: DataFrame) -> DataFrame:
     """Manifest rows listed at the source and not held: what a copy job must fetch.
 
-    Adds ``size_bytes`` of the source object.
+    Adds ``size_bytes`` and ``last_modified`` of the source object.
     """
-    listed = source_blobs.select(F.col("blob_url").alias("full_url"), "size_bytes")
+    listed = source_blobs.select(F.col("blob_url").alias("full_url"), "size_bytes", "last_modified")
     held = held_names(archive_files)
     return (manifest.join(listed, "full_url", "inner")
             .join(held, manifest["local_path"] == held["_held"], "left_anti"))
@@ -168,27 +181,10 @@ def missing_hours(manifest: DataFrame, source_blobs: DataFrame) -> DataFrame:
     return manifest.join(listed, "full_url", "left_anti")
 
 
-def missing_dump_report(source_blobs: DataFrame, feeds: DataFrame, first: str,
+def missing_dump_report(source_blobs: DataFrame, blob_prefixes: Sequence[str], first: str,
                         last: str) -> DataFrame:
-    """Hourly dumps missing at the source, per storage region, feed and date.
-
-    The regions (distinct storage roots) and the feeds are gathered into one
-    row by a global aggregation whose size is bounded by the number of
-    regions and feeds, then expanded with generators; the expected URLs are
-    anti-joined with the listing.
-    """
-    dates = D.date_range(first, last)
-    both = (source_blobs.select(F.col("storage_url").alias("_region"), F.lit(None).cast("string").alias("_feed"))
-            .unionByName(feeds.select(F.lit(None).cast("string").alias("_region"),
-                                      F.col("blob_prefix").alias("_feed"))))
-    one = both.agg(F.collect_set("_region").alias("_regions"), F.collect_set("_feed").alias("_feeds"))
-    expected = (one.select(F.explode("_regions").alias("storage_url"), "_feeds")
-                .select("storage_url", F.explode("_feeds").alias("blob_prefix"))
-                .withColumn("_date", F.explode(F.array(*[F.lit(d) for d in dates])))
-                .withColumn("_hour", F.explode(_hours()))
-                .withColumn("date_hour_str", _date_hour(F.col("_date"), F.col("_hour"))))
-    expected = expected.withColumn(
-        "full_url", D.dump_url_col(F.col("storage_url"), F.col("blob_prefix"), F.col("date_hour_str")))
+    """Hourly dumps missing at the source, per storage region, feed and date."""
+    expected = feed_manifest(regions(source_blobs), [(p, "") for p in blob_prefixes], first, last, "")
     return missing_hours(expected, source_blobs).select("storage_url", "blob_prefix", "date_hour_str")
 
 
@@ -225,31 +221,41 @@ def archive_integrity(archive_files: DataFrame, archive_dir: str) -> DataFrame:
     return files.select("file_path", kind.alias("kind"), "csv_name")
 
 
-def stale_archive_files(source_blobs: DataFrame, archive_files: DataFrame, storage_root: str,
-                        archive_dir: str,
-                        feed_pairs: Sequence[tuple[str, str]] = (("VehiclePosition", "vp"),
-                                                                 ("OtherEvent", "ev"))) -> DataFrame:
+def dumps_with_names(source_blobs: DataFrame, feed_pairs: Sequence[tuple[str, str]],
+                     storage_root: str | None = None) -> DataFrame:
+    """Listed dumps ``<root>/csv/<feed>/<date>-<hour>.csv`` of the given feeds, with their ``csv_name``.
+
+    ``feed_pairs`` pair a feed with its result prefix. Without a storage root,
+    each object is looked for below its own region's.
+    """
+    root = D.strip_trailing_slash_col(F.col("storage_url"))
+    below = F.substring(F.col("blob_url"), F.length(root) + 1, F.length("blob_url"))
+    name = r"^/csv/([A-Za-z]+)/([0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2})\.csv$"
+    prefix = F.create_map(*[F.lit(x) for pair in feed_pairs for x in pair])[F.regexp_extract(below, name, 1)]
+    dumps = source_blobs.where(F.col("blob_url").startswith(root) & below.rlike(name))
+    if storage_root is not None:
+        dumps = dumps.where(root == D.strip_trailing_slash(storage_root))
+    return (dumps.withColumn("csv_name", F.concat(prefix, F.lit("_"), F.regexp_extract(below, name, 2), F.lit(".csv")))
+            .where(F.col("csv_name").isNotNull()))
+
+
+def archived_dumps(archive_files: DataFrame, archive_dir: str) -> DataFrame:
+    """Archive files that are copies of dumps, plain or gzip, with their ``csv_name``."""
+    pattern = _archive_name_pattern(archive_dir)
+    return (archive_files.where(F.col("file_path").rlike(pattern))
+            .withColumn("csv_name", F.regexp_extract("file_path", pattern, 1)))
+
+
+def stale_archive_files(source_blobs: DataFrame, archive_files: DataFrame, archive_dir: str,
+                        storage_root: str | None = None,
+                        feed_pairs: Sequence[tuple[str, str]] = FEED_PAIRS) -> DataFrame:
     """Archived dumps whose source object changed after the archive copy was made."""
-    root = re.escape(D.strip_trailing_slash(storage_root))
-    url_pat = "^" + root + r"/csv/([A-Za-z]+)/([0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2})\.csv$"
-    mapping = F.create_map(*[x for f, q in feed_pairs for x in (F.lit(f), F.lit(q))])
-    url = F.col("blob_url")
-    result_prefix = F.element_at(mapping, F.regexp_extract(url, url_pat, 1))
-    src = (source_blobs.where(url.rlike(url_pat))
-           .select("blob_url", "last_modified",
-                   F.concat(result_prefix, F.lit("_"), F.regexp_extract(url, url_pat, 2),
-                            F.lit(".csv")).alias("csv_name"))
-           .where(F.col("csv_name").isNotNull()))
-    pat = _archive_name_pattern(archive_dir)
-    arc = (archive_files.where(F.col("file_path").rlike(pat))
-           .select("file_path", "modified_at",
-                   F.regexp_extract("file_path", pat, 1).alias("csv_name")))
-    return (src.join(arc, "csv_name")
+    copies = archived_dumps(archive_files, archive_dir).select("csv_name", "file_path", "modified_at")
+    return (dumps_with_names(source_blobs, feed_pairs, storage_root).join(copies, "csv_name")
             .where(F.col("last_modified") > F.col("modified_at"))
             .select("blob_url", "file_path", "last_modified", "modified_at"))
 
 
-
 def dump_publication_delay(source_blobs: DataFrame) -> DataFrame:
     """Seconds between the end of each well-formed dump's hour and its last modification.
 

@@ -20,61 +20,59 @@ from fleetlake.sinks.csv import write_groups
 from fleetlake.storage import checkpointed
 
 
-def request_urls(requests: DataFrame) -> DataFrame:
-    """(request_id, full_url) for every hour and feed of every valid request."""
-    return M.multi_feed_manifest(requests).select("request_id", "full_url")
+def request_dumps(requests: DataFrame, source_blobs: DataFrame) -> DataFrame:
+    """(request_id, source_file) of every listed dump that a valid request asks for, once each."""
+    listed = source_blobs.select(F.col("blob_url").alias("full_url"))
+    return (M.multi_feed_manifest(requests).join(listed, "full_url", "left_semi")
+            .select("request_id", F.col("full_url").alias("source_file")).distinct())
 
 
-def request_rows(requests: DataFrame, events: DataFrame, source_blobs: DataFrame) -> DataFrame:
-    """Events of each request's listed dumps, tagged with the request and its filters."""
-    listed = source_blobs.select(F.col("blob_url").alias("full_url")).distinct()
-    urls = request_urls(requests).join(listed, "full_url", "left_semi")
-    asked = urls.join(requests.select("request_id", "routes", "event_types",
-                                      F.regexp_replace("target_dir", "/$", "").alias("target_dir")),
-                      "request_id")
-    return events.join(asked.withColumnRenamed("full_url", "source_file"), "source_file")
+def target_folders(requests: DataFrame) -> DataFrame:
+    """Each request's target and the name of its folder below the output: readable, and unique by a hash."""
+    target = F.regexp_replace("target_dir", "/$", "")
+    name = F.regexp_replace(F.regexp_replace(target, "^/", ""), "[^A-Za-z0-9.-]+", "_")
+    return requests.select("request_id", "target_dir",
+                           F.concat(name, F.lit("-"), F.substring(F.sha2(target, 256), 1, 12)).alias("folder"))
 
 
 def run_requests(requests: DataFrame, events: DataFrame, source_blobs: DataFrame,
                  output_dir: str) -> DataFrame:
     """Write every valid request's extract and return per-request counts.
 
-    The events of the requested dumps are joined to their requests once,
-    projected to the extract columns with a kept flag, and checkpointed; the
-    grouped write and a single counting aggregation both read that table.
-    Extracts are written grouped by (request target, oday, route, dir) below
-    ``output_dir``; requests sharing a target append to the same groups.
+    Rows are counted once per dump, in a scan of the dump names alone; only
+    rows that a request keeps are joined to it and checkpointed. All extracts
+    are one write, grouped by (target folder, oday, route, dir) below
+    ``output_dir``; requests sharing a target append to the same groups. The
+    table ``_targets`` there gives each request's folder.
     """
-    keep = (F.array_contains("routes", F.col("route"))
-            & F.array_contains("event_types", F.col("event_type")) & has_keys())
-    tagged = checkpointed(request_rows(requests, events, source_blobs)
-                          .select("request_id", "target_dir", *EXTRACT_COLUMNS,
-                                  F.coalesce(keep, F.lit(False)).alias("_kept")))
-    converted = format_datetime_columns(cast_datetime_columns(
-        tagged.where("_kept").select(*EXTRACT_COLUMNS, "target_dir")))
+    asked = checkpointed(request_dumps(requests, source_blobs))
+    targets = target_folders(requests)
+    targets.select("request_id", "target_dir", F.concat(F.lit("p_target_dir="), "folder").alias("folder")) \
+        .write.mode("append").parquet(f"{output_dir.rstrip('/')}/_targets")
+    wanted = (asked.join(requests.select("request_id", "routes", "event_types"), "request_id")
+              .join(targets.select("request_id", F.col("folder").alias("target_dir")), "request_id"))
+    kept = checkpointed(
+        events.where(has_keys()).select("source_file", *EXTRACT_COLUMNS).join(wanted, "source_file")
+        .where(F.array_contains("routes", F.col("route")) & F.array_contains("event_types", F.col("event_type")))
+        .select("request_id", "target_dir", *EXTRACT_COLUMNS))
+    converted = format_datetime_columns(cast_datetime_columns(kept.select(*EXTRACT_COLUMNS, "target_dir")))
     write_groups(converted, output_dir, keys=["target_dir", "oday", "route", "dir"])
 
-    counts = (tagged.groupBy("request_id")
-              .agg(F.count(F.lit(1)).alias("rows_read"),
-                   F.sum(F.col("_kept").cast("int")).cast("bigint").alias("rows_kept"),
-                   F.count_distinct(F.when(F.col("_kept"), F.struct("oday", "route", "dir")))
-                   .alias("groups")))
-    valid = M.request_validation(requests).select("request_id", "valid")
+    per_dump = events.groupBy("source_file").agg(F.count(F.lit(1)).alias("_rows"))
+    read = (asked.join(per_dump, "source_file", "left").groupBy("request_id")
+            .agg(F.count(F.lit(1)).alias("files_available"), F.sum("_rows").alias("rows_read")))
+    written = (kept.groupBy("request_id")
+               .agg(F.count(F.lit(1)).alias("rows_kept"),
+                    F.count_distinct(F.struct("oday", "route", "dir")).alias("groups")))
     n_feeds = F.size(F.split(F.col("blob_prefixes"), ","))
     tried = requests.select("request_id", n_feeds.alias("_n_feeds"))
-    listed = source_blobs.select(F.col("blob_url").alias("full_url")).distinct()
-    available = (request_urls(requests).join(listed, "full_url", "left_semi")
-                 .groupBy("request_id").agg(F.count(F.lit(1)).alias("files_available")))
-    zero = F.lit(0).cast("bigint")
-    return (valid.join(tried, "request_id")
-            .join(available, "request_id", "left").join(counts, "request_id", "left")
+    return (M.request_validation(requests).join(tried, "request_id")
+            .join(read, "request_id", "left").join(written, "request_id", "left")
             .select("request_id", "valid",
                     F.when(F.col("valid"), 24 * F.col("_n_feeds")).otherwise(0).cast("bigint")
                     .alias("files_tried"),
-                    F.coalesce("files_available", zero).alias("files_available"),
-                    F.coalesce("rows_read", zero).alias("rows_read"),
-                    F.coalesce("rows_kept", zero).alias("rows_kept"),
-                    F.coalesce("groups", zero).alias("groups")))
+                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                      for c in ("files_available", "rows_read", "rows_kept", "groups")]))
 
 
 # Expected results as DuckDB SQL (views named as the tables) ---------------
@@ -86,7 +84,7 @@ WITH r AS (
             AND len(string_split(blob_prefixes, ',')) = len(string_split(result_prefixes, ',')) AS valid
   FROM extract_requests),
 u AS (
-  SELECT r.request_id, r.routes, r.event_types,
+  SELECT DISTINCT r.request_id, r.routes, r.event_types,
          regexp_replace(r.storage_url, '/$', '') || '/'
            || regexp_replace(regexp_replace(string_split(r.blob_prefixes, ',')[i.range], '^/', ''), '/$', '')
            || '/' || r.requested_date || '-' || lpad(CAST(h.range AS VARCHAR), 2, '0') || '.csv' AS url

@@ -153,9 +153,8 @@ def parse_problems(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return problems_from(_cleaned(tokenize(lines, line_col), keep), keep)
 
 
-def problems_from(clean: DataFrame, keep: Sequence[str] = ("source_file", "line_no")) -> DataFrame:
-    """The problem report from a cleaned-token table (see ``cleaned_tokens``)."""
-    keep = [k for k in keep if k in clean.columns]
+def _problems() -> Column:
+    """The problems of a line of a cleaned-token table, as an array of (column, expected, actual)."""
     checks = []
     for name, kind in RAW_FIELDS:
         if kind == "string":
@@ -168,12 +167,34 @@ def problems_from(clean: DataFrame, keep: Sequence[str] = ("source_file", "line_
     count_problem = F.struct(F.lit("field_count").alias("column"),
                              F.lit(str(N_FIELDS)).alias("expected"),
                              F.col("_n_fields").cast("string").alias("actual"))
-    found = F.when(F.col("_n_fields") != N_FIELDS, F.array(count_problem)).otherwise(
+    return F.when(F.col("_n_fields") != N_FIELDS, F.array(count_problem)).otherwise(
         F.filter(F.array(*checks), lambda x: x.isNotNull()))
-    return (clean.select(*keep, F.explode(found).alias("p"))
+
+
+def problems_from(clean: DataFrame, keep: Sequence[str] = ("source_file", "line_no")) -> DataFrame:
+    """The problem report from a cleaned-token table (see ``cleaned_tokens``)."""
+    keep = [k for k in keep if k in clean.columns]
+    return listed_problems(clean.select(*keep, _problems().alias("problems")), keep)
+
+
+def listed_problems(lines: DataFrame, keep: Sequence[str] = ("source_file", "line_no")) -> DataFrame:
+    """One row per problem of lines that carry them as an array ``problems``."""
+    return (lines.select(*keep, F.explode("problems").alias("p"))
             .select(*keep, "p.column", "p.expected", "p.actual"))
 
 
+def rows_with_problems(lines: DataFrame, columns: Sequence[str] = RAW_COLUMNS,
+                       keep: Sequence[str] = ("source_file", "line_no")) -> DataFrame:
+    """Every non-blank line once: ``keep``, typed ``columns``, ``complete`` and ``problems``.
+
+    ``complete`` tells whether the line has exactly 44 fields and so gives a
+    row. For jobs that need both the rows and the problem report.
+    """
+    return cleaned_tokens(lines, keep).select(
+        *keep, *[typed_value(F.col(f"_c_{c}"), RAW_TYPES[c]).alias(c) for c in columns],
+        (F.col("_n_fields") == N_FIELDS).alias("complete"), _problems().alias("problems"))
+
+
 def read_dump_files(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     """Lines of dump files (plain or gzip) as ``source_file, line_no, line``.
 

@@ -20,7 +20,7 @@ from fleetlake.operators import latest as L
 from fleetlake.operators.filters import not_null_or_nan
 from fleetlake.plans import extract as X
 from fleetlake.plans import ingest as I
-from fleetlake.plans.manifest import held_names
+from fleetlake.plans.manifest import FEED_PAIRS, held_names
 from fleetlake.schema import DEFAULT_EVENT_TYPES, DEFAULT_ROUTES
 from fleetlake.sinks import csv as sinks
 from fleetlake.sources import dump_text
@@ -99,6 +99,15 @@ def upsert_per_batch(table_dir: str,
     return apply
 
 
+def upsert(table_dir: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+           batch: DataFrame) -> DataFrame:
+    """Merge one batch of a batch job into a keyed table; returns the table's new snapshot."""
+    spark = batch.sparkSession
+    last = committed_attempts(spark, table_dir, "v").agg(F.max("v")).first()[0]
+    upsert_per_batch(table_dir, merge)(batch, 0 if last is None else last + 1)
+    return read_version(spark, table_dir)
+
+
 # Extract -------------------------------------------------------------------
 
 def start_extract_stream(events: DataFrame, output_dir: str, checkpoint: str,
@@ -171,14 +180,8 @@ def streaming_latest_position(spark: SparkSession, folder: str, output_dir: str,
     depend on arrival order, and a late report older than the stored one
     changes nothing.
     """
-    def merge(prev: DataFrame | None, batch: DataFrame) -> DataFrame:
-        fresh = L.reduce_latest(L.position_candidates(batch))
-        if prev is None:
-            return fresh
-        return L.reduce_latest(prev.select(*fresh.columns).unionByName(fresh))
-
     q = (stream_table(spark, folder, "hfp_events").writeStream
-         .foreachBatch(upsert_per_batch(output_dir, merge))
+         .foreachBatch(upsert_per_batch(output_dir, L.merge_latest))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_until_caught_up(q)
     table = read_version(spark, output_dir)
@@ -209,16 +212,20 @@ def streaming_parse_problems(spark: SparkSession, folder: str, output_dir: str,
 
 # Archive ingest -----------------------------------------------------------------
 
+ARCHIVE_LOG_SCHEMA = "csv_name string, blob_url string, n_lines bigint"
+
+
 def streaming_archive_ingest(spark: SparkSession, folder: str, archive_dir: str, output_dir: str,
                              checkpoint: str,
-                             feeds: tuple[tuple[str, str], ...] = (("VehiclePosition", "vp"),
-                                                                    ("OtherEvent", "ev"))) -> DataFrame:
+                             feeds: tuple[tuple[str, str], ...] = FEED_PAIRS) -> DataFrame:
     """Watch the object listing and copy each new well-formed hourly dump once.
 
     Per batch: qualifying objects not in the archive listing and not copied
     by an earlier batch are planned, copied (gzip, one folder per dump) and
     then committed in the log; a replayed batch plans and copies again into
-    a new attempt, and only committed attempts count as copied.
+    a new attempt, and only committed attempts count as copied. The log holds
+    each dump's number of lines; a warning names dumps with bytes but no
+    lines, which are not logged and so are left to the batch ingest.
     """
     archive_dir = archive_dir.rstrip("/")
     copies = f"{output_dir}/copies"
@@ -227,36 +234,39 @@ def streaming_archive_ingest(spark: SparkSession, folder: str, archive_dir: str,
     pattern = r"^csv/(" + "|".join(f for f, _ in feeds) + r")/([0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2})\.csv$"
     archive_files = spark.read.parquet(f"{folder.rstrip('/')}/archive_files.parquet")
     dump_lines = spark.read.parquet(f"{folder.rstrip('/')}/dump_lines.parquet")
+    events = spark.read.parquet(f"{folder.rstrip('/')}/hfp_events.parquet")
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         objects = (batch.where(F.col("blob_name").rlike(pattern))
                    .select(F.concat(F.element_at(feed_map, F.regexp_extract("blob_name", pattern, 1)),
                                     F.lit("_"), F.regexp_extract("blob_name", pattern, 2),
                                     F.lit(".csv")).alias("csv_name"),
-                           "blob_url", "last_modified"))
+                           "blob_url", "last_modified", "size_bytes"))
         held = held_before_batch(spark, archive_files, log, archive_dir, batch_id)
         todo = (objects.withColumn("local_path", F.concat(F.lit(archive_dir + "/"), "csv_name"))
                 .join(held, F.col("local_path") == F.col("_held"), "left_anti")
                 .groupBy("csv_name")
-                .agg(F.min(F.struct("last_modified", "blob_url")).alias("_first"))
-                .select("csv_name", "_first.blob_url"))
-        planned = write_attempt(todo.select("csv_name", "blob_url"), log, "batch", batch_id)
-        attempt = planned.rsplit("/", 1)[1]
-        I.copy_dumps(spark.read.parquet(planned).withColumnRenamed("blob_url", "full_url"), dump_lines,
-                     f"{copies}/batch={batch_id}/{attempt}")
+                .agg(F.min(F.struct("last_modified", "blob_url", "size_bytes")).alias("_first"))
+                .select("csv_name", F.col("_first.blob_url").alias("full_url"), "_first.size_bytes"))
+        plan = checkpointed(I.count_lines(todo, dump_lines, events))
+        found = "n_lines > 0 or size_bytes = 0"
+        I.warn_of(plan.where(f"not ({found})"), "csv_name", "dumps have bytes but no lines and are not copied")
+        planned = write_attempt(plan.where(found).select("csv_name", F.col("full_url").alias("blob_url"), "n_lines"),
+                                log, "batch", batch_id)
+        I.copy_with_lines(plan, dump_lines, events, f"{copies}/batch={batch_id}/{planned.rsplit('/', 1)[1]}")
         commit_attempt(spark, log, planned)
 
     q = (stream_table(spark, folder, "source_blobs").writeStream.foreachBatch(ingest_batch)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_until_caught_up(q)
-    return read_batches(spark, log, "csv_name string, blob_url string").drop("batch")
+    return read_batches(spark, log, ARCHIVE_LOG_SCHEMA).select("csv_name", "blob_url")
 
 
 def held_before_batch(spark: SparkSession, archive_files: DataFrame, log: str, archive_dir: str,
-           batch_id: int) -> DataFrame:
+                      batch_id: int) -> DataFrame:
     """Plain archive names held: the listing plus copies logged by earlier batches."""
     listed = held_names(archive_files)
-    done = (read_batches(spark, log, "csv_name string, blob_url string")
+    done = (read_batches(spark, log, ARCHIVE_LOG_SCHEMA)
             .where(F.col("batch") < batch_id)
             .select(F.concat(F.lit(archive_dir + "/"), "csv_name").alias("_held")))
     return listed.unionByName(done)

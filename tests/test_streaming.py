@@ -1,9 +1,15 @@
 """Streaming jobs: a restart after everything is consumed adds nothing."""
+import glob
+
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_folder
 from fleetlake import jobs
 from fleetlake.plans import extract as X
+from fleetlake.plans import ingest as I
+from fleetlake.sinks import csv as sinks
+from fleetlake.sources import dump_text
 from fleetlake.streaming import jobs as S
 
 
@@ -47,11 +53,11 @@ def test_archive_ingest_restart_copies_nothing(spark, scratch):
     first = _rows(S.streaming_archive_ingest(spark, folder, adir, out, ck))
     again = _rows(S.streaming_archive_ingest(spark, folder, adir, out, ck))
     assert first == again
-    copied = spark.read.text(f"{out}/copies").select("csv_name").distinct().count()
-    lines = spark.read.parquet(f"{folder}/dump_lines.parquet")
+    copied = {r[0]: r[1] for r in spark.read.text(f"{out}/copies").groupBy("csv_name").count().collect()}
     log = spark.read.parquet(f"{out}/log")
-    with_text = log.join(lines.select(F.col("source_file").alias("blob_url")).distinct(), "blob_url")
-    assert copied == with_text.count()
+    assert copied == {r.csv_name: r.n_lines for r in log.where("n_lines > 0").collect()}
+    sizes = spark.read.parquet(f"{folder}/source_blobs.parquet").select("blob_url", "size_bytes")
+    assert log.join(sizes, "blob_url").where("size_bytes > 0 and n_lines = 0").count() == 0
 
 
 def test_parse_problems_stream_equals_batch(spark, scratch):
@@ -60,25 +66,28 @@ def test_parse_problems_stream_equals_batch(spark, scratch):
     assert got == _rows(jobs.parse_problems(spark, folder))
 
 
-def test_incremental_ingest_rerun_copies_nothing(spark, scratch):
-    from fleetlake.plans import ingest as I
-    from fleetlake.plans import manifest as M
-    folder = data_folder("sf0.001")
-    adir = jobs.archive_dir(spark, folder)
-    root = jobs.storage_roots(spark, folder)[0]
-    feeds = spark.read.parquet(f"{folder}/feeds.parquet")
-    m = M.feed_manifest(spark, feeds, ["2024-03-10"], root, adir)
-    tables = [spark.read.parquet(f"{folder}/{t}.parquet")
-              for t in ("source_blobs", "archive_files", "dump_lines")]
-    first = I.ingest(spark, m, *tables, adir, f"{scratch}/copies")
-    assert first.count() > 0
-    second = I.ingest(spark, m, *tables, adir, f"{scratch}/copies")
-    assert second.count() == 0
+@pytest.mark.parametrize("job", [jobs.incremental_ingest, jobs.archive_date_range, jobs.archive_repair])
+def test_archive_jobs_copy_all_lines_once(spark, scratch, job):
+    folder = data_folder("sf0.01")
+    first = job(spark, folder, copy_dir=f"{scratch}/copies").collect()
+    assert first
+    assert job(spark, folder, copy_dir=f"{scratch}/copies").count() == 0
+    log = I.copied_dumps(spark, f"{scratch}/copies")
+    assert log.count() == len(first) and log.where("size_bytes > 0 and n_lines = 0").count() == 0
+    written = spark.read.text(glob.glob(f"{scratch}/copies/run=*/")[0]).groupBy("csv_name").count().collect()
+    assert {r[0]: r[1] for r in written} == {r.csv_name: r.n_lines for r in log.where("n_lines > 0").collect()}
+
+
+def test_typed_events_survive_as_text(spark):
+    events = spark.read.parquet(f"{data_folder('odd')}/hfp_events.parquet").withColumn("event_type", F.trim("event_type"))
+    back = dump_text.parse_lines(sinks.headerless_lines(events), keep=("source_file",))
+
+    def values(df):
+        return sorted(repr([v + 0.0 if isinstance(v, float) else v for v in r]) for r in df.collect())
+    assert values(back) == values(events.select(*back.columns))
 
 
 def test_copies_keep_line_order(spark, scratch):
-    from fleetlake.plans import ingest as I
-    import glob
     import gzip
     # Made-up dump of many lines, copied through several range partitions.
     lines = spark.range(1, 5001).selectExpr("'u/csv/F/2024-03-10-01.csv' AS source_file",
@@ -87,14 +96,13 @@ def test_copies_keep_line_order(spark, scratch):
                                     "csv_name string, full_url string")
     I.copy_dumps(pending, lines.repartition(7), f"{scratch}/copies")
     text = []
-    for f in sorted(glob.glob(f"{scratch}/copies/csv_name=f_2024-03-10-01.csv/part-*")):
+    for f in sorted(glob.glob(f"{scratch}/copies/csv_name=f_2024-03-10-01.csv/*/part-*")):
         with gzip.open(f, "rt") as fh:
             text.extend(fh.read().splitlines())
     assert text == [f"line {i}" for i in range(1, 5001)]
 
 
 def test_daily_extract_writes_counts_beside_groups(spark):
-    import glob
     from fleetlake import storage
     folder = data_folder("sf0.01")
     rows = jobs.daily_extract(spark, folder)
@@ -173,19 +181,9 @@ def test_one_dump_per_batch(spark, scratch):
     assert got == _rows(X.extract_rows(events))
 
 
-def test_ingest_warns_about_missing_and_held_hours(spark, scratch):
-    import pytest
-    from fleetlake.plans import ingest as I
-    from fleetlake.plans import manifest as M
-    folder = data_folder("sf0.01")
-    adir = jobs.archive_dir(spark, folder)
-    root = jobs.storage_roots(spark, folder)[0]
-    feeds = spark.read.parquet(f"{folder}/feeds.parquet")
-    m = M.feed_manifest(spark, feeds, ["2024-03-05"], root, adir)
-    tables = [spark.read.parquet(f"{folder}/{t}.parquet")
-              for t in ("source_blobs", "archive_files", "dump_lines")]
+def test_ingest_warns_about_missing_and_held_hours(spark):
     with pytest.warns(UserWarning) as record:
-        I.ingest(spark, m, *tables, adir, f"{scratch}/copies")
+        jobs.archive_date_range(spark, data_folder("sf0.01"), "2024-03-05", "2024-03-05")
     text = " ".join(str(w.message) for w in record)
     assert "missing at the source" in text and "already held" in text
 

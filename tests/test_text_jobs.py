@@ -1,5 +1,6 @@
 """Text-based jobs against the plain-Python reading of the dump lines."""
 import datetime as dt
+import re
 
 import pytest
 
@@ -39,7 +40,7 @@ def _lines(spark, sf):
 def test_text_extract_matches_brute_force(spark, sf):
     folder = data_folder(sf)
     listed = {r[0] for r in spark.read.parquet(f"{folder}/source_blobs.parquet").select("blob_url").collect()}
-    urls = set(jobs._candidate_urls(spark, folder, jobs.DEFAULT_TEXT_DATE)) & listed
+    urls = {u for u in listed if re.search(rf"/csv/(VehiclePosition|OtherEvent)/{jobs.DEFAULT_TEXT_DATE}-\d\d\.csv$", u)}
     typed, _ = py_parse([r for r in _lines(spark, sf) if r[0] in urls])
     want = []
     for row in typed:
