@@ -313,8 +313,9 @@ def journey_reconstruction(spark, folder):
 
 
 def map_matching(spark, folder):
-    """Journeys' positions snapped onto the stop network derived from arrivals."""
-    return mapmatch.map_matching(_events(spark, folder))
+    """Journeys' positions snapped onto the published route network."""
+    return mapmatch.map_matching(_events(spark, folder),
+                                 mapmatch.published_network(read_table(spark, folder, "route_segments")))
 
 
 def latest_vehicle_position(spark, folder, table_dir: str | None = None):

@@ -1,9 +1,9 @@
-"""Snapping vehicle positions onto a route network derived from the events.
+"""Snapping vehicle positions onto a route network.
 
-The tables carry no route network, so one is derived with Spark: a stop's
-position is the median position of arrival (ARS) reports at it, and a
-route-direction's segments are the consecutive stop pairs that journeys
-were seen arriving at. Positions are projected to local metres (x east,
+The network is the published one or, where none is published, one derived
+from the events: a stop's position is the median position of arrival (ARS)
+reports at it, and a route-direction's segments are the consecutive stop pairs
+that journeys were seen arriving at. Positions are projected to local metres (x east,
 y north), with the east scale of one latitude per route and direction, so
 that lengths are right in every direction.
 
@@ -85,6 +85,23 @@ def route_network(events: DataFrame) -> DataFrame:
         "ref_lat")
 
 
+def published_network(segments: DataFrame) -> DataFrame:
+    """The published pieces of each route and direction, in the columns of ``route_network``.
+
+    Variants of a route repeat most of their pieces; of pieces with the same
+    ends, the one with the smallest id stays.
+    """
+    ends = ["from_lat", "from_long", "to_lat", "to_long"]
+    pieces = segments.groupBy("route", "dir", *ends).agg(F.min("segment_id").cast("string").alias("segment"))
+    middle = pieces.groupBy("route", "dir").agg(F.avg("from_lat").alias("ref_lat"))
+    scale = F.col("ref_lat")
+    placed = pieces.join(middle, ["route", "dir"]).select(
+        "route", "dir", "segment", _x(F.col("from_long"), scale).alias("ax"), _y(F.col("from_lat")).alias("ay"),
+        _x(F.col("to_long"), scale).alias("bx"), _y(F.col("to_lat")).alias("by"), "ref_lat")
+    length = F.sqrt((F.col("bx") - F.col("ax")) ** 2 + (F.col("by") - F.col("ay")) ** 2)
+    return placed.withColumn("length_m", length)
+
+
 def segment_cells(network: DataFrame, cell_m: float) -> DataFrame:
     """Each segment once per grid cell that lies within one cell of it.
 
@@ -141,15 +158,17 @@ def snap_positions(points: DataFrame, network: DataFrame, max_offset_m: float =
     return points.join(best, "point_id", "left")
 
 
-def map_matching(events: DataFrame, max_offset_m: float = 100.0) -> DataFrame:
+def map_matching(events: DataFrame, network: DataFrame | None = None, max_offset_m: float = 100.0) -> DataFrame:
     """Per journey: positions matched, offsets, raw and matched distance, and the segment path.
 
+    Without a ``network``, one is derived from the arrivals.
+
     Position reports at (0, 0) are invalid fixes and are left out. Distance
     along the path is the sum of straight steps between consecutive snapped
     positions, in metres; the path lists segments in the order the journey
     entered them.
     """
-    network = checkpointed(route_network(events))
+    network = checkpointed(route_network(events) if network is None else network)
     # Positions and their snapped form each feed two branches; both are
     # checkpointed so the scan, the de-duplication and the matching run once.
     valid_fix = (F.col("lat").isNotNull() & F.col("long").isNotNull()

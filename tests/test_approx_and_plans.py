@@ -76,7 +76,10 @@ def test_no_python_in_plans(spark, name):
 def test_extract_scan_is_pruned_and_filtered(spark):
     df = jobs.daily_extract_rows(spark, data_folder("sf0.001"))
     plan = _plan(df)
-    assert "PushedFilters: [IsNotNull(source_file), In(source_file" in plan or "In(source_file" in plan
+    assert "StringContains(source_file,/2024-03-05-)" in plan
+    root = spark.read.parquet(f"{data_folder('sf0.01')}/source_blobs.parquet").first().storage_url
+    one_region = jobs.union_dumps(spark, data_folder("sf0.01"), storage_root=root)
+    assert "In(source_file" in one_region._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "hfp_events" in line][0]
     assert "headsign" not in scan and "uuid" not in scan
 

@@ -89,3 +89,20 @@ def test_long_segments_are_registered_along_their_line(spark):
     seg = spark.createDataFrame([("R", 1, 0.0, 0.0, 20_000.0, 20_000.0)],
                                 "route string, dir int, ax double, ay double, bx double, by double")
     assert MM.segment_cells(seg, 100.0).count() < 2_000
+
+
+def test_most_positions_lie_on_the_published_network(spark):
+    # About a fifth of the journeys drive a line that isn't published.
+    from fleetlake import jobs
+    got = jobs.map_matching(spark, data_folder("sf0.01")).agg(
+        F.sum("n_matched"), F.sum("n_points"), F.median("mean_offset_m")).first()
+    assert got[0] / got[1] > 0.6 and got[2] < 30
+
+
+def test_same_pieces_of_variants_count_once(spark):
+    # Made-up network: two variants share a piece that runs 0.01 degrees north.
+    rows = [(7, "R", 1, 60.0, 25.0, 60.01, 25.0), (3, "R", 1, 60.0, 25.0, 60.01, 25.0), (9, "R", 1, 60.01, 25.0, 60.02, 25.0)]
+    segments = spark.createDataFrame(rows, "segment_id long, route string, dir int, from_lat double, from_long double, "
+                                           "to_lat double, to_long double")
+    got = {r.segment: r.length_m for r in MM.published_network(segments).collect()}
+    assert set(got) == {"3", "9"} and all(abs(m - 1112) < 2 for m in got.values())
