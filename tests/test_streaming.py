@@ -74,7 +74,7 @@ def test_archive_jobs_copy_all_lines_once(spark, scratch, job):
     assert job(spark, folder, copy_dir=f"{scratch}/copies").count() == 0
     log = I.copied_dumps(spark, f"{scratch}/copies")
     assert log.count() == len(first) and log.where("size_bytes > 0 and n_lines = 0").count() == 0
-    written = spark.read.text(glob.glob(f"{scratch}/copies/run=*/")[0]).groupBy("csv_name").count().collect()
+    written = spark.read.text(f"{scratch}/copies").groupBy("csv_name").count().collect()
     assert {r[0]: r[1] for r in written} == {r.csv_name: r.n_lines for r in log.where("n_lines > 0").collect()}
 
 
