@@ -11,8 +11,6 @@ words are counted and sampled in the partition that the text is in.
 """
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,12 +18,15 @@ from fleetlake.llm.tables import stored
 from fleetlake.sources.tables import read_table
 from fleetlake.storage import checkpointed
 
-SAMPLES = 24
+#: A likeness has a standard error of at most 0.045 with this many.
+SAMPLES = 128
+#: Samples that are drawn together. Spark's code for all at once would be too long to be compiled well.
+BLOCK = 16
 #: Bits of a hash that make one uniform number.
 BITS = 12
 
 
-def sample(word: Column, log_count: Column, number: int) -> Column:
+def sample(word: Column, log_count: Column, number: Column) -> Column:
     """One candidate of a word for a sample; the smallest over a text's words is the sample.
 
     With r and c from Gamma(2, 1) and b uniform, all functions of the word and
@@ -33,7 +34,7 @@ def sample(word: Column, log_count: Column, number: int) -> Column:
     c / exp(r * (t - b + 1)). The rank fills the high bits of the result, a
     hash of the word and its level the lowest 16.
     """
-    random = F.xxhash64(word, F.lit(number))
+    random = F.xxhash64(word, number)
 
     def uniform(i: int) -> Column:
         return (F.shiftrightunsigned(random, i * BITS).bitwiseAND(2 ** BITS - 1) + 0.5) * 2.0 ** -BITS
@@ -56,15 +57,17 @@ def fingerprint(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> Da
     word = F.explode(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[ \t-\r]+"))
     counted = (texts.select(*keys, word.alias("word")).select(*keys, F.xxhash64("word").alias("word"))
                .groupBy(*keys, "word").agg(F.count("*").alias("n")))
-    mins = [F.min(sample(F.col("word"), F.col("log_n"), k)).alias(f"s{k}") for k in range(samples)]
-    return (counted.select(*keys, "word", F.log("n").alias("log_n")).groupBy(*keys).agg(*mins)
-            .select(*keys, F.array(*[F.col(f"s{k}").bitwiseAND(0xFFFF).cast("int") for k in range(samples)])
-                    .alias("samples")))
+    blocks = F.explode(F.sequence(F.lit(0), F.lit(samples - 1), F.lit(BLOCK)))
+    drawn = (counted.select(*keys, "word", F.log("n").alias("log_n"), blocks.alias("first")).groupBy(*keys, "first")
+             .agg(*[F.min(sample(F.col("word"), F.col("log_n"), F.col("first") + k)).alias(f"s{k}") for k in range(BLOCK)]))
+    block = F.array(*[F.col(f"s{k}").bitwiseAND(0xFFFF).cast("int") for k in range(BLOCK)])
+    return (drawn.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("first", block.alias("block")))).alias("blocks"))
+            .select(*keys, F.slice(F.flatten("blocks.block"), 1, samples).alias("samples")))
 
 
-def likeness(a: Column, b: Column, samples: int = SAMPLES) -> Column:
+def likeness(a: Column, b: Column) -> Column:
     """Share of samples that two fingerprints agree on."""
-    return reduce(Column.__add__, [(a[k] == b[k]).cast("int") for k in range(samples)]) / samples
+    return F.size(F.filter(F.zip_with(a, b, Column.__eq__), lambda same: same)) / F.size(a)
 
 
 def as_text(samples: Column) -> Column:

@@ -5,6 +5,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from compare import diff, duck
@@ -89,6 +90,21 @@ def test_agreement_is_generalised_jaccard(spark):
     assert abs(agree - 30 / 60) < 0.05
 
 
+def test_likeness_tells_similar_texts_from_others(spark):
+    # Made-up pairs of texts that share 80 of their 100 words.
+    def words(pair, first):
+        return " ".join(f"{pair}-{i}" for i in range(first, first + 90))
+
+    pairs = 500
+    docs = spark.createDataFrame([(2 * i + k, words(i, 10 * k)) for i in range(pairs) for k in (0, 1)],
+                                 "doc_id long, text string")
+    prints = fingerprints.fingerprint(docs, ["doc_id"])
+    both = prints.where("doc_id % 2 = 0").selectExpr("doc_id + 1 as doc_id", "samples as a").join(prints, "doc_id")
+    near = [r[0] for r in both.select(fingerprints.likeness(F.col("a"), F.col("samples"))).collect()]
+    assert len(near) == pairs and abs(np.mean(near) - 0.8) < 0.01
+    assert sum(x < 0.7 for x in near) < 0.02 * pairs
+
+
 def test_personal_data():
     # Made-up personal data; the card and account numbers are public test numbers.
     text = "é a.b@c.de 10.0.0.256 10.0.0.25, 4111 1111 1111 1111, 4111111111111112, +1 (555) 010-0199, DE89 3704 0044 0532 0130 00"
