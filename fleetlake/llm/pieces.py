@@ -24,7 +24,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm.words import WordMemo
@@ -236,23 +236,29 @@ def encode(docs: DataFrame, model_file: str, chunk: int = 32_768) -> DataFrame:
     return docs.where(length < 2 * chunk).mapInPandas(whole, "doc_id long, ids array<int>").unionByName(traced)
 
 
-def decode(encoded: DataFrame, model_file: str) -> DataFrame:
-    """``doc_id`` and ``text`` of rows of ``doc_id`` and ``ids``; null or no ids give an empty text."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def decoded(ids: Column, model_file: str) -> Column:
+    """The text of an array of piece numbers; null or no ids give an empty text."""
+    @F.pandas_udf("string")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         v = Vocabulary(model_file)
         # The blank that encoding puts before the first word goes again.
         lead = v.model.normalize("a").startswith(BLANK)
         for rows in batches:
             texts = [b"".join([v.spelling[i] for i in ids]).decode("utf-8", "replace") if ids is not None else ""
-                     for ids in rows["ids"]]
-            yield pd.DataFrame({"doc_id": rows["doc_id"],
-                                "text": [t.removeprefix(" ") if lead else t for t in texts]})
+                     for ids in rows]
+            yield pd.Series([t.removeprefix(" ") if lead else t for t in texts], dtype=object)
+
+    return run(ids)
 
-    return encoded.select("doc_id", "ids").mapInPandas(run, "doc_id long, text string")
+
+def decode(encoded: DataFrame, model_file: str) -> DataFrame:
+    """``doc_id`` and ``text`` of rows of ``doc_id`` and ``ids``; null or no ids give an empty text."""
+    return encoded.select("doc_id", decoded(F.col("ids"), model_file).alias("text"))
 
 
 def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Piece numbers of every document."""
+    """Piece numbers of every document, and the SHA-256 of the text that they decode to."""
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return encode(read_table(spark, folder, "documents"), model).select(
-        "doc_id", F.size("ids").alias("n_pieces"), "ids")
+        "doc_id", F.size("ids").alias("n_pieces"), "ids",
+        F.sha2(decoded(F.col("ids"), model), 256).alias("decoded_sha256"))

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from conftest import data_folder
 from fleetlake.llm import pieces
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -70,5 +71,12 @@ def test_round_trip(spark):
     assert sorted((r.doc_id, r.text) for r in back) == sorted((i, t or "") for i, t in [*enumerate(texts), (2, "")])
 
 
+def test_documents_decode_to_their_texts(spark):
+    path = data_folder("sf0.01")
+    texts = spark.read.parquet(f"{path}/documents.parquet").selectExpr("doc_id", "sha2(coalesce(text, ''), 256) as sha256")
+    got = pieces.encoded_documents(spark, path).select("doc_id", "decoded_sha256")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, texts.collect()))
+
+
 def test_empty_table(spark):
     assert pieces.encode(spark.createDataFrame([], "doc_id long, text string"), MODEL).count() == 0
