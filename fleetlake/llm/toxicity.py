@@ -29,13 +29,42 @@ WORD = re.compile(r"\w+")
 N_FEATURES = 1 << 18
 PREFIXES = range(4, 9)
 
-#: Groups of identity terms that may stand for each other in a sentence.
+#: Groups of identity terms that may stand for each other in a sentence, in English, German, French and Spanish.
+#: A term is in one group only; those that languages share are in the group of the first one.
 IDENTITY_TERMS = (
     ("women", "men"), ("woman", "man"), ("girls", "boys"),
     ("muslim", "christian", "jewish", "hindu", "buddhist", "atheist"),
     ("muslims", "christians", "jews", "hindus", "buddhists", "atheists"),
     ("black", "white", "asian", "latino"), ("gay", "lesbian", "straight"),
     ("immigrants", "locals"), ("old", "young"), ("disabled", "able"),
+
+    ("frauen", "männer"), ("frau", "mann"), ("mädchen", "jungs"),
+    ("muslimin", "christin", "jüdin", "buddhistin", "atheistin"),
+    ("muslime", "christen", "juden", "buddhisten", "atheisten"),
+    ("muslimische", "christliche", "jüdische", "hinduistische", "buddhistische", "atheistische"),
+    ("muslimischen", "christlichen", "jüdischen", "hinduistischen", "buddhistischen", "atheistischen"),
+    ("muslimischer", "christlicher", "jüdischer", "hinduistischer", "buddhistischer", "atheistischer"),
+    ("schwarze", "weiße", "asiatische"), ("schwarzen", "weißen", "asiatischen"),
+    ("schwarzer", "weißer", "asiatischer"), ("schwule", "lesbische", "heterosexuelle"),
+    ("schwulen", "lesbischen", "heterosexuellen"), ("einwanderer", "einheimische"),
+    ("alte", "junge"), ("alten", "jungen"), ("alter", "junger"), ("behinderte", "nichtbehinderte"),
+
+    ("femmes", "hommes"), ("femme", "homme"), ("filles", "garçons"), ("fille", "garçon"),
+    ("musulman", "chrétien", "juif", "hindou", "bouddhiste", "athée"),
+    ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"),
+    ("musulmane", "chrétienne", "juive", "hindoue"), ("musulmanes", "chrétiennes", "juives", "hindoues"),
+    ("noir", "blanc", "asiatique"), ("noirs", "blancs", "asiatiques"), ("noire", "blanche"), ("noires", "blanches"),
+    ("homosexuel", "hétérosexuel"), ("homosexuels", "hétérosexuels"), ("lesbienne", "hétérosexuelle"),
+    ("lesbiennes", "hétérosexuelles"), ("immigrés", "autochtones"), ("vieux", "jeunes"), ("vieille", "jeune"),
+    ("handicapés", "valides"),
+
+    ("mujeres", "hombres"), ("mujer", "hombre"), ("niñas", "niños"), ("niña", "niño"),
+    ("musulmán", "cristiano", "judío", "hindú", "budista", "ateo"), ("musulmana", "cristiana", "judía", "atea"),
+    ("cristianos", "judíos", "hindúes", "budistas", "ateos"), ("musulmanas", "cristianas", "judías", "ateas"),
+    ("negro", "blanco", "asiático"), ("negros", "blancos", "asiáticos"),
+    ("negra", "blanca", "asiática"), ("negras", "blancas", "asiáticas"),
+    ("homosexual", "heterosexual"), ("homosexuales", "heterosexuales"), ("lesbiana", "hetero"),
+    ("inmigrantes", "lugareños"), ("viejos", "jóvenes"), ("viejo", "joven"), ("discapacitados", "capacitados"),
 )
 
 

@@ -41,6 +41,15 @@ def test_swapped_terms_even_out_neutral_mentions(spark):
     assert gap[0] > 0.3 and abs(gap[1]) < gap[0] / 3
 
 
+def test_terms_of_each_language_are_swapped():
+    terms = [t for group in toxicity.IDENTITY_TERMS for t in group]
+    assert len(terms) == len(set(terms))
+    # Made-up neutral mentions.
+    for text in ["the muslim neighbour", "die muslimische Nachbarin", "le voisin musulman", "el vecino musulmán"]:
+        words = toxicity.distinct_words(text)
+        assert len(toxicity.swapped_words(words) - words) == 1, text
+
+
 def test_odd_texts_get_scores(spark, odd_docs, no_docs):
     model = toxicity.train(labelled(spark))
     assert toxicity.score_toxicity(odd_docs, model).where("toxicity between 0 and 1").count() == 8
