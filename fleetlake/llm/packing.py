@@ -4,8 +4,9 @@ A sequence's training cost has a part linear in its tokens and a part
 quadratic in the length of each piece (attention within a document). Documents
 are placed longest first, each into the cheapest sequence that still has room.
 
-Packing works on blocks of about a million tokens inside each task, so no text
-or token is shuffled. Every block offers exactly as much room as it has
+Packing works on blocks of about a million tokens inside each task. Texts are
+first dealt out by a hash of their id, so that all blocks have a similar mix of
+lengths and their sequences cost about the same. Every block offers exactly as much room as it has
 tokens: sequences are filled to the brim and nothing is padded. What remains at
 the end of a task goes into shorter sequences whose lengths are powers of two.
 """
@@ -107,7 +108,8 @@ def pack(docs: DataFrame, tokenizer_file: str, sequence: int = 4096, end_id: int
         if held:
             yield emit(last=True)
 
-    return docs.select("doc_id", "text").mapInPandas(run, PIECES)
+    mixed = docs.select("doc_id", "text").repartition("doc_id").sortWithinPartitions(F.xxhash64("doc_id"))
+    return mixed.mapInPandas(run, PIECES)
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

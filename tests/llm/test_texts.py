@@ -48,6 +48,19 @@ def test_costs_are_balanced():
     assert max(full) < 1.5 * min(full)
 
 
+def test_blocks_cost_the_same_where_long_texts_lie_together(spark):
+    # Made-up texts: the first 2,000 are long, the rest short, with as many words in all.
+    docs = spark.range(0, 34_000, 1, 4).selectExpr("id as doc_id", "repeat('the ', if(id < 2000, 127, 7)) as text").coalesce(1)
+    rows = packing.pack(docs, WORDS, sequence=256, quadratic=1 / 256, block=1 << 14).select("sequence_id", "length").collect()
+    size, cost = {}, {}
+    for r in rows:
+        block = r.sequence_id // 64
+        size[block] = size.get(block, 0) + r.length
+        cost[block] = cost.get(block, 0) + r.length + r.length ** 2 / 256
+    means = [cost[b] / size[b] for b in size if size[b] == 64 * 256]
+    assert len(means) > 10 and max(means) < 1.2 * min(means)
+
+
 def test_token_spans_match_the_tokenizer():
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
     encoder = token_counts.SpanEncoder(RANKS)
