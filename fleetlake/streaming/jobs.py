@@ -224,12 +224,14 @@ def streaming_archive_ingest(spark: SparkSession, folder: str, archive_dir: str,
     by an earlier batch are planned, copied (gzip, one folder per dump) and
     then committed in the log; a replayed batch plans and copies again into
     a new attempt, and only committed attempts count as copied. The log holds
-    each dump's number of lines; a warning names dumps with bytes but no
-    lines, which are not logged and so are left to the batch ingest.
+    each dump's number of lines. Dumps with bytes but no lines yet are named
+    in a warning and kept in a pending table, which each later batch and each
+    restart tries again. Restarts log what they copy under negative batch ids.
     """
     archive_dir = archive_dir.rstrip("/")
     copies = f"{output_dir}/copies"
     log = f"{output_dir}/log"
+    pending = f"{output_dir}/pending"
     feed_map = F.create_map(*[x for f, q in feeds for x in (F.lit(f), F.lit(q))])
     pattern = r"^csv/(" + "|".join(f for f, _ in feeds) + r")/([0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2})\.csv$"
     archive_files = spark.read.parquet(f"{folder.rstrip('/')}/archive_files.parquet")
@@ -242,20 +244,35 @@ def streaming_archive_ingest(spark: SparkSession, folder: str, archive_dir: str,
                                     F.lit("_"), F.regexp_extract("blob_name", pattern, 2),
                                     F.lit(".csv")).alias("csv_name"),
                            "blob_url", "last_modified", "size_bytes"))
-        held = held_before_batch(spark, archive_files, log, archive_dir, batch_id)
+        waiting = read_batches(spark, pending, objects_schema).where(F.col("batch") < batch_id).drop("batch")
+        ingest(objects.unionByName(waiting), held_before_batch(spark, archive_files, log, archive_dir, batch_id), batch_id)
+
+    def ingest(objects: DataFrame, held: DataFrame, batch_id: int) -> None:
         todo = (objects.withColumn("local_path", F.concat(F.lit(archive_dir + "/"), "csv_name"))
                 .join(held, F.col("local_path") == F.col("_held"), "left_anti")
                 .groupBy("csv_name")
                 .agg(F.min(F.struct("last_modified", "blob_url", "size_bytes")).alias("_first"))
-                .select("csv_name", F.col("_first.blob_url").alias("full_url"), "_first.size_bytes"))
+                .select("csv_name", F.col("_first.blob_url").alias("full_url"), "_first.size_bytes", "_first.last_modified"))
         plan = checkpointed(I.count_lines(todo, dump_lines, events))
-        found = "n_lines > 0 or size_bytes = 0"
-        I.warn_of(plan.where(f"not ({found})"), "csv_name", "dumps have bytes but no lines and are not copied")
+        found = F.coalesce(F.expr("n_lines > 0 or size_bytes = 0"), F.lit(False))
+        missing = plan.where(~found)
+        I.warn_of(missing, "csv_name", "dumps have bytes but no lines yet and stay pending")
+        if batch_id >= 0:  # what a restart tries again is in the table already
+            write_batch(missing.select("csv_name", F.col("full_url").alias("blob_url"), "last_modified", "size_bytes"),
+                        pending, batch_id)
         planned = write_attempt(plan.where(found).select("csv_name", F.col("full_url").alias("blob_url"), "n_lines"),
                                 log, "batch", batch_id)
         I.copy_with_lines(plan, dump_lines, events, f"{copies}/batch={batch_id}/{planned.rsplit('/', 1)[1]}")
         commit_attempt(spark, log, planned)
 
+    kinds = dict(spark.read.parquet(f"{folder.rstrip('/')}/source_blobs.parquet").dtypes)
+    objects_schema = (f"csv_name string, blob_url string, last_modified {kinds['last_modified']}, "
+                      f"size_bytes {kinds['size_bytes']}")
+    waiting = read_batches(spark, pending, objects_schema).drop("batch")
+    if not waiting.isEmpty():
+        first = committed_attempts(spark, log, "batch").agg(F.min("batch")).first()[0]
+        ingest(waiting, held_before_batch(spark, archive_files, log, archive_dir), min(first or 0, 0) - 1)
+
     q = (stream_table(spark, folder, "source_blobs").writeStream.foreachBatch(ingest_batch)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_until_caught_up(q)
@@ -263,10 +280,10 @@ def streaming_archive_ingest(spark: SparkSession, folder: str, archive_dir: str,
 
 
 def held_before_batch(spark: SparkSession, archive_files: DataFrame, log: str, archive_dir: str,
-                      batch_id: int) -> DataFrame:
-    """Plain archive names held: the listing plus copies logged by earlier batches."""
+                      batch_id: int | None = None) -> DataFrame:
+    """Plain archive names held: the listing plus copies logged by earlier batches, or by all without ``batch_id``."""
     listed = held_names(archive_files)
     done = (read_batches(spark, log, ARCHIVE_LOG_SCHEMA)
-            .where(F.col("batch") < batch_id)
+            .where(F.lit(True) if batch_id is None else F.col("batch") < batch_id)
             .select(F.concat(F.lit(archive_dir + "/"), "csv_name").alias("_held")))
     return listed.unionByName(done)

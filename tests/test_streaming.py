@@ -60,6 +60,25 @@ def test_archive_ingest_restart_copies_nothing(spark, scratch):
     assert log.join(sizes, "blob_url").where("size_bytes > 0 and n_lines = 0").count() == 0
 
 
+def test_dumps_listed_before_their_lines_are_copied_later(spark, scratch):
+    source, folder = data_folder("sf0.001"), f"{scratch}/in"
+    adir = jobs.archive_dir(spark, source)
+    for name in ("source_blobs", "archive_files"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    tables = {n: spark.read.parquet(f"{source}/{n}.parquet") for n in ("dump_lines", "hfp_events")}
+    for name, table in tables.items():
+        table.limit(0).write.parquet(f"{folder}/{name}.parquet")
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    with pytest.warns(UserWarning, match="stay pending"):
+        early = _rows(S.streaming_archive_ingest(spark, folder, adir, out, ck))
+    for name, table in tables.items():
+        table.write.mode("append").parquet(f"{folder}/{name}.parquet")
+    late = _rows(S.streaming_archive_ingest(spark, folder, adir, out, ck))
+    assert len(early) < len(late)
+    assert late == _rows(S.streaming_archive_ingest(spark, source, adir, f"{scratch}/out2", f"{scratch}/ck2"))
+    assert late == _rows(S.streaming_archive_ingest(spark, folder, adir, out, ck))
+
+
 def test_parse_problems_stream_equals_batch(spark, scratch):
     folder = data_folder("odd")
     got = _rows(S.streaming_parse_problems(spark, folder, f"{scratch}/out", f"{scratch}/ck"))
