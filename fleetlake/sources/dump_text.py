@@ -190,9 +190,12 @@ def rows_with_problems(lines: DataFrame, columns: Sequence[str] = RAW_COLUMNS,
     ``complete`` tells whether the line has exactly 44 fields and so gives a
     row. For jobs that need both the rows and the problem report.
     """
-    return cleaned_tokens(lines, keep).select(
+    rows = cleaned_tokens(lines, keep).select(
         *keep, *[typed_value(F.col(f"_c_{c}"), RAW_TYPES[c]).alias(c) for c in columns],
         (F.col("_n_fields") == N_FIELDS).alias("complete"), _problems().alias("problems"))
+    # A later filter on these columns stops at this generator. Below it, Spark would
+    # put the parsing of a line into the filter once per mention of a field.
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
 
 
 def read_dump_files(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:

@@ -3,10 +3,13 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_folder
 from fleetlake import jobs
+from fleetlake.operators.filters import extract_filter
 from fleetlake.schema import EXTRACT_COLUMNS, RAW_COLUMNS
+from fleetlake.sources.dump_text import rows_with_problems
 from test_dump_text import py_parse
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -53,6 +56,13 @@ def test_text_extract_matches_brute_force(spark, sf):
     assert sorted(map(_key, got)) == sorted(map(_key, want))
 
 
+def test_filtering_parsed_rows_parses_each_line_once(spark):
+    lines = spark.read.parquet(f"{data_folder('sf0.001')}/dump_lines.parquet")
+    kept = rows_with_problems(lines, EXTRACT_COLUMNS).where(
+        F.col("complete") & extract_filter(["1056"], ["VP"]) | (F.size("problems") > 0))
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("from_csv") == 1
+
+
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 def test_convert_round_trip(spark, sf):
     typed, _ = py_parse(_lines(spark, sf))
