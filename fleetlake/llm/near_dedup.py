@@ -1,16 +1,7 @@
 """Near duplicates: SuperMinHash candidates, exact verification, connected groups.
 
-1. Each text gets the set of its word shingles, a SuperMinHash signature and
-   band hashes. Texts with the same set collapse to their smallest id first, so
-   a text with very many copies is one row from there on.
-2. Texts that share a band are joined to the smallest id of that band, never
-   to each other; the connected groups of these joins are the clusters that
-   links can lie in.
-3. The texts of a cluster meet once, are compared on their full sets, and leave
-   as one row each with the group they belong to. A cluster too large for one
-   task is dealt out in blocks, and every pair of blocks is compared, so its
-   size changes the number of tasks and never the result.
-4. What the blocks found is joined to connected groups again.
+Each text gets the set of its word shingles, a SuperMinHash signature and band
+hashes. Texts that share a band may be linked; their full sets decide.
 """
 from __future__ import annotations
 
@@ -21,15 +12,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.llm.clusters import alike_groups
 from fleetlake.llm.superminhash import bands, shingles, signatures, word_hashes
 from fleetlake.llm.tables import stored
 from fleetlake.llm.words import WordMemo
 from fleetlake.sources.tables import read_table
-from fleetlake.storage import checkpointed
 
 SLOTS = 256
-#: Texts and shingles that one task compares with as many others.
-BLOCK_TEXTS, BLOCK_SHINGLES = 1_500, 4_000_000
 
 
 def band_rows(percent: int) -> int:
@@ -39,7 +28,7 @@ def band_rows(percent: int) -> int:
 
 
 def sketch(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``same`` (a 128-bit hash of the set), ``bands``."""
+    """Per row: ``doc_id``, ``n_shingles``, ``same`` (a 128-bit hash of the set), ``keys`` (of its bands)."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import xxhash
 
@@ -53,72 +42,10 @@ def sketch(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 yield pd.DataFrame({
                     "doc_id": part["doc_id"], "n_shingles": [len(s) for s in sets],
                     "same": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
-                    "bands": [next(keys) if f else None for f in full]})
+                    "keys": [next(keys) if f else None for f in full]})
 
     return docs.select("doc_id", "text").mapInPandas(
-        run, "doc_id long, n_shingles long, same binary, bands array<long>")
-
-
-def connected(edges: DataFrame) -> DataFrame:
-    """``node`` and ``root``, the smallest node it is connected with, for every node of ``a``, ``b`` edges.
-
-    Alternates two steps that hang each node's neighbours on the smallest one,
-    until every edge leads to a root; the rounds grow with the logarithm of the
-    longest chain. Each round is checkpointed.
-    """
-    edges = checkpointed(edges.where("a <> b").selectExpr("greatest(a, b) as a", "least(a, b) as b").distinct())
-    before = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
-                edges.select("b", "b").distinct())
-        before = state
-        both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = checkpointed(small.union(least).distinct())
-
-
-def linked_groups(sets: list[np.ndarray], percent: int, split: int | None = None) -> np.ndarray:
-    """For each set, the first one it is connected with by links of at least ``percent`` % Jaccard.
-
-    Intersections of all pairs come from products of 0/1 matrices over the
-    shingles that occur in two sets or more. With ``split``, only links between
-    the sets before and after that position count.
-    """
-    n = len(sets)
-    size = np.array([len(s) for s in sets])
-    value, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(n), size)
-    shared = count[column] > 1
-    place = np.cumsum(count > 1) - 1
-    row, column = row[shared], place[column[shared]]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    common = np.zeros((n, n), np.float32)
-    step = 4096
-    width = int(column[-1]) + 1 if len(column) else 0
-    for start in range(0, width, step):
-        a, b = np.searchsorted(column, (start, start + step))
-        used, here = np.unique(row[a:b], return_inverse=True)
-        part = np.zeros((len(used), min(step, width - start)), np.float32)
-        part[here, column[a:b] - start] = 1
-        common[np.ix_(used, used)] += part @ part.T
-    union = size[:, None] + size[None, :] - common
-    links = 100 * common.astype(np.float64) >= percent * union.astype(np.float64)
-    if split is not None:
-        links[:split, :split] = links[split:, split:] = False
-    root = np.full(n, -1)
-    for first in range(n):
-        if root[first] < 0:
-            root[first], reached = first, [first]
-            while reached:
-                new = np.flatnonzero(links[reached].any(axis=0) & (root < 0))
-                root[new], reached = first, new.tolist()
-    return root
+        run, "doc_id long, n_shingles long, same binary, keys array<long>")
 
 
 def mark_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -130,46 +57,8 @@ def mark_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     without words are linked with nothing. Ids are taken to be unique; other
     columns are ignored.
     """
-    sketches = stored(sketch(docs, width, percent), "sketches")
-    copies = (sketches.where("n_shingles > 0").groupBy("same")
-              .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1"))
-    copies = stored(sketches.select("doc_id", "same").join(copies.drop("n"), "same").select("doc_id", "first_id"),
-                    "copies")
-    repeats = copies.where("doc_id <> first_id").select("doc_id")
-    keys = (sketches.where("n_shingles > 0").join(repeats, "doc_id", "left_anti")
-            .select("doc_id", F.explode("bands").alias("band")))
-    firsts = keys.groupBy("band").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    clusters = connected(keys.join(firsts, "band").select(F.col("doc_id").alias("a"), "b"))
-
-    # Clusters in blocks: a text of block i meets the pairs of blocks that hold i.
-    sized = clusters.join(sketches.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
-    blocks = (sized.groupBy("root").agg(F.ceil(F.greatest(
-        F.count("*") / BLOCK_TEXTS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")))
-    members = stored(clusters.join(blocks, "root").select(
-        F.col("node").alias("doc_id"), "root", "blocks",
-        F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block")), "clusters")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    meetings = (docs.select("doc_id", "text").join(members, "doc_id")
-                .select("doc_id", "text", "root", "blocks", "block", other)
-                .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")))
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["block", "doc_id"])
-        memo = WordMemo(word_hashes)
-        sets = [shingles(t, width, memo) for t in rows["text"]]
-        i, j = rows["i"].iloc[0], rows["j"].iloc[0]
-        root = linked_groups(sets, percent, int((rows["block"] == i).sum()) if i != j else None)
-        ids = rows["doc_id"].to_numpy()
-        return pd.DataFrame({"a": ids, "b": ids[root], "whole": rows["blocks"].to_numpy() == 1})
-
-    found = stored(meetings.groupBy("root", "i", "j").applyInPandas(compare, "a long, b long, whole boolean"), "links")
-    groups = (found.where("whole").select(F.col("a").alias("first_id"), F.col("b").alias("component_id"))
-              .union(connected(found.where("not whole"))))
-    out = (sketches.select("doc_id", "n_shingles").join(copies, "doc_id", "left")
-           .withColumn("first_id", F.coalesce("first_id", "doc_id")).join(groups, "first_id", "left"))
-    component = F.coalesce("component_id", "first_id")
-    return out.select("doc_id", "n_shingles", component.alias("component_id"),
-                      (F.col("doc_id") == component).alias("kept"))
+    groups = alike_groups(docs, stored(sketch(docs, width, percent), "sketches"), width, percent)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
 def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:

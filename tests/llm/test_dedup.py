@@ -6,7 +6,7 @@ import pytest
 
 from compare import diff, duck
 from conftest import data_folder
-from fleetlake.llm import exact_dedup, near_dedup
+from fleetlake.llm import clusters, exact_dedup, near_dedup
 from fleetlake.llm.superminhash import shingles, signatures, word_hashes
 from fleetlake.llm.words import WordMemo
 from odd_documents import no_docs, odd_docs
@@ -45,7 +45,7 @@ def edited_texts():
 
 @pytest.mark.parametrize("block", [1500, 3])
 def test_groups_match_brute_force(spark, monkeypatch, block):
-    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", block)  # small blocks take the way of huge clusters
+    monkeypatch.setattr(clusters, "BLOCK_TEXTS", block)  # small blocks take the way of huge clusters
     texts = edited_texts()
     sets = [{tuple(w[i:i + 3]) for i in range(len(w) - 2)} for w in map(str.split, texts)]
     group = list(range(len(texts)))
