@@ -6,10 +6,10 @@ smallest id of that key, never to each other; the connected groups of these
 joins are the clusters that links can lie in. The texts of a cluster meet in one
 task and are compared on their full sets.
 
-A cluster too large for one task takes two steps. First its texts are compared
-only with those that they were joined to, which leaves a large group of near
+A cluster too large for one task takes two steps. First each text is compared
+with one of those that it was joined to, which leaves a large group of near
 copies in one piece. Then what lies outside the cluster's largest group is
-compared, in blocks, with all texts that it shares a key with. So the work grows
+compared, in blocks, with all texts that it may be linked with. So the work grows
 with a cluster's size and the number of its texts outside the largest group, and
 no pair that may be linked is left out.
 """
@@ -138,32 +138,45 @@ def _numbers(blocks: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
 
 
-def _links_of_large(docs: DataFrame, members: DataFrame, joins: DataFrame, keys: DataFrame, width: int,
+def _outside_largest(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``members`` that aren't in their cluster's largest group of linked texts."""
+    groups = connected(links).select(F.col("node").alias("doc_id"), F.col("root").alias("part_of"))
+    grouped = members.join(groups, "doc_id", "left").withColumn("part_of", F.coalesce("part_of", "doc_id"))
+    largest = (grouped.groupBy("root", "part_of").count().groupBy("root")
+               .agg(F.max(F.struct("count", "part_of"))["part_of"].alias("largest")))
+    return stored(grouped.join(largest, "root").where("part_of <> largest").select(*members.columns), "outside")
+
+
+def _links_of_large(docs: DataFrame, members: DataFrame, joins: DataFrame, sketches: DataFrame, width: int,
                     percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect the texts of clusters too large for one task.
 
     ``members`` are their texts (``doc_id``, ``root``, ``n_shingles``), ``joins``
     the texts ``a`` with the first text ``b`` of each key.
     """
-    # Each text with the first ones of its keys; a first text meets its others in parts.
-    pairs = joins.join(members.select(F.col("doc_id").alias("a"), "n_shingles"), "a").withColumnRenamed("a", "doc_id")
-    parts = pairs.groupBy("b").agg(_blocks().alias("parts"))
-    others = pairs.join(parts, "b").select("doc_id", F.lit(1).alias("side"), "b", _block("parts").alias("part"))
-    firsts = parts.select(F.col("b").alias("doc_id"), F.lit(0).alias("side"), "b", _numbers("parts").alias("part"))
-    links = stored(_links(docs, others.union(firsts), width, percent), "links-to-first")
-
-    # The texts outside their cluster's largest group with all that share a key with them.
-    grouped = connected(links).select(F.col("node").alias("doc_id"), F.col("root").alias("part_of"))
-    grouped = stored(members.join(grouped, "doc_id", "left").withColumn("part_of", F.coalesce("part_of", "doc_id")), "groups")
-    largest = (grouped.groupBy("root", "part_of").count().groupBy("root")
-               .agg(F.max(F.struct("count", "part_of"))["part_of"].alias("largest")))
-    outside = grouped.join(largest, "root").where("part_of <> largest").select("doc_id", "root", "n_shingles")
+    # One more first text for each text outside the largest group, as long as that takes half of them in.
+    outside, before, links, tried = members, None, None, members.select("doc_id", F.lit(None).cast("long").alias("last"))
+    while before is None or 0 < 2 * outside.count() <= before:
+        before = outside.count()
+        tried = stored(joins.withColumnRenamed("a", "doc_id").join(outside, "doc_id").join(tried, "doc_id")
+                       .where("last is null or b > last").groupBy("doc_id", "n_shingles").agg(F.min("b").alias("last")), "tried")
+        parts = tried.groupBy("last").agg(_blocks().alias("parts"))  # a first text meets its others in parts
+        others = tried.join(parts, "last").select("doc_id", F.lit(1).alias("side"), "last", _block("parts").alias("part"))
+        firsts = parts.select(F.col("last").alias("doc_id"), F.lit(0).alias("side"), "last", _numbers("parts").alias("part"))
+        found = stored(_links(docs, others.union(firsts), width, percent).where("a <> b"), "links-to-first")
+        links = found if links is None else links.union(found)
+        outside, tried = _outside_largest(members, links), tried.drop("n_shingles")
+
+    # What is outside then meets all of its cluster that it may be linked with, block by block.
     blocks = outside.groupBy("root").agg(_blocks().alias("blocks"))
-    outside = stored(outside.join(blocks, "root").select("doc_id", "root", _block("blocks").alias("block")), "outside")
-    own_keys = keys.join(members, "doc_id")
-    asked = own_keys.select("doc_id", "key").join(outside, "doc_id").select("key", "root", "block").distinct()
-    partners = stored(own_keys.select("doc_id", "key", "root", "n_shingles").join(asked, ["key", "root"])
-                      .select("doc_id", "root", "block", "n_shingles").distinct(), "partners")
+    outside = stored(outside.join(blocks, "root").select("doc_id", "root", "blocks", _block("blocks").alias("block")), "blocks")
+    few = members.join(blocks.where("blocks = 1"), "root").select("doc_id", "root", F.lit(0).alias("block"), "n_shingles")
+    many = members.join(blocks.where("blocks > 1"), "root").select("doc_id", "root", "n_shingles")
+    keys = sketches.select("doc_id", "keys").join(many, "doc_id").select("doc_id", "root", "n_shingles", F.explode("keys").alias("key"))
+    asked = (sketches.select("doc_id", "keys").join(outside.where("blocks > 1"), "doc_id")
+             .select("root", "block", F.explode("keys").alias("key")).distinct())
+    partners = stored(few.union(keys.join(asked, ["key", "root"]).select("doc_id", "root", "block", "n_shingles").distinct()),
+                      "partners")
     parts = partners.groupBy("root", "block").agg(_blocks().alias("parts"))
     partners = partners.join(parts, ["root", "block"]).select(
         "doc_id", F.lit(1).alias("side"), "root", "block", _block("parts").alias("part"))
@@ -200,7 +213,7 @@ def alike_groups(docs: DataFrame, sketches: DataFrame, width: int, percent: int)
         F.col("a").alias("first_id"), F.col("b").alias("component_id"))
     large = members.where("blocks > 1").select("doc_id", "root", "n_shingles")
     if not large.isEmpty():
-        groups = groups.union(connected(_links_of_large(docs, large, joins, keys, width, percent)))
+        groups = groups.union(connected(_links_of_large(docs, large, joins, sketches, width, percent)))
     return (sketches.select("doc_id", "n_shingles").join(copies, "doc_id", "left")
             .withColumn("first_id", F.coalesce("first_id", "doc_id")).join(groups, "first_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "first_id").alias("component_id")))
