@@ -56,6 +56,8 @@ class Vocabulary:
         scores = {i: m.get_score(i) for i in plain}
         if all(s == int(s) for s in scores.values()):
             scores = {i: -float(np.log(2 - s)) for i, s in scores.items()}
+        # Sums of such scores are exact, so paths that score the same do so in whatever order they are added up.
+        scores = {i: round(s * 2 ** 20) / 2 ** 20 for i, s in scores.items()}
         self.score = {text[i]: s for i, s in scores.items()}
         self.number = {text[i]: i for i in plain}
         #: Scores of pieces, and None for what only begins one: a search ends where neither is found.
@@ -65,12 +67,8 @@ class Vocabulary:
         self.byte = {int(text[i][3:5], 16): i for i in range(size) if m.is_byte(i)}
         self.unknown_id = m.unk_id()
         self.word = self._meeting_points()
-        self.solve = lru_cache(100_000)(self._solve)
-        self.memo = WordMemo(lambda words: [self._solve(w)[1] for w in words], 1_000_000)
-        #: What each id stands for in a decoded text.
-        self.spelling = [b"" if m.is_control(i) else bytes([int(text[i][3:5], 16)]) if m.is_byte(i)
-                         else " ⁇ ".encode() if m.is_unknown(i) else text[i].replace(BLANK, " ").encode()
-                         for i in range(size)]
+        self.solve = lru_cache(20_000)(self._solve)
+        self.memo = WordMemo(lambda words: [self._solve(w)[1] for w in words], 400_000, 80_000_000)
 
     def _meeting_points(self) -> re.Pattern:
         """Pattern of text parts that no piece goes on past, the finest that the vocabulary allows."""
@@ -128,6 +126,16 @@ class Vocabulary:
         """Packed ids of a normalised text."""
         return self.memo.packed(self.word.findall(normalized))
 
+    def border(self, text: str, start: int, end: int) -> int:
+        """Where a chunk may end: where paths meet next after ``start``, or at ``start`` if that isn't before ``end``.
+
+        A word is then solved as a whole, as in a text that isn't cut.
+        """
+        if start >= len(text):
+            return len(text)
+        word = self.word.match(text, start, end)
+        return word.end() if word and word.end() < end else min(start, len(text))
+
     def _reach(self, text: str, entries: int, size: int) -> np.ndarray:
         """Best scores to each position (rows) from each of the first ``entries`` characters,
         over pieces that begin before ``size``."""
@@ -198,11 +206,12 @@ def encode(docs: DataFrame, model_file: str, chunk: int = 32_768) -> DataFrame:
         for rows in batches:
             for doc, raw in zip(rows["doc_id"], rows["text"]):
                 text = v.model.normalize(raw)
-                count = max(1, len(text) // chunk)
-                for k in range(count):
-                    end = (k + 1) * chunk if k + 1 < count else len(text)
-                    yield pd.DataFrame({"row": [row], "doc_id": [doc], "chunk": [k], "size": [end - k * chunk],
-                                        "part": [text[k * chunk:end + v.longest - 1]]})
+                start, k = 0, 0
+                while k == 0 or start < len(text):
+                    end = v.border(text, start + chunk, start + 2 * chunk)
+                    yield pd.DataFrame({"row": [row], "doc_id": [doc], "chunk": [k], "size": [end - start],
+                                        "part": [text[start:end + v.longest - 1]]})
+                    start, k = end, k + 1
                 row += 1
 
     def matrices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -236,15 +245,31 @@ def encode(docs: DataFrame, model_file: str, chunk: int = 32_768) -> DataFrame:
     return docs.where(length < 2 * chunk).mapInPandas(whole, "doc_id long, ids array<int>").unionByName(traced)
 
 
+def spellings(model) -> list[bytes]:
+    """What each piece number of a loaded model stands for in a decoded text."""
+    def spelling(i: int) -> bytes:
+        if model.is_control(i):
+            return b""
+        text = model.id_to_piece(i)
+        if model.is_byte(i):
+            return bytes([int(text[3:5], 16)])
+        return (" ⁇ " if model.is_unknown(i) else text.replace(BLANK, " ")).encode()
+
+    return list(map(spelling, range(model.get_piece_size())))
+
+
 def decoded(ids: Column, model_file: str) -> Column:
     """The text of an array of piece numbers; null or no ids give an empty text."""
     @F.pandas_udf("string")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        v = Vocabulary(model_file)
+        import sentencepiece
+
+        model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+        spelling = spellings(model)
         # The blank that encoding puts before the first word goes again.
-        lead = v.model.normalize("a").startswith(BLANK)
+        lead = model.normalize("a").startswith(BLANK)
         for rows in batches:
-            texts = [b"".join([v.spelling[i] for i in ids]).decode("utf-8", "replace") if ids is not None else ""
+            texts = [b"".join([spelling[i] for i in ids]).decode("utf-8", "replace") if ids is not None else ""
                      for ids in rows]
             yield pd.Series([t.removeprefix(" ") if lead else t for t in texts], dtype=object)
 

@@ -17,13 +17,19 @@ class WordMemo:
     """Packed results per distinct word, computed once and joined per text.
 
     ``compute`` maps a list of words to one ``bytes`` each (packed numbers, so
-    that the results of a text are one join away). At most ``limit`` words,
-    plus those of the text in hand, are remembered; then the memo starts anew.
+    that the results of a text are one join away). At most ``limit`` words of
+    about ``limit_bytes`` in memory, plus those of the text in hand, are
+    remembered; then the memo starts anew.
     """
 
-    def __init__(self, compute: Callable[[list[str]], list[bytes]], limit: int = 400_000):
-        self.compute, self.limit = compute, limit
+    #: About what Python needs for a word and its result besides their own bytes.
+    OVERHEAD = 180
+
+    def __init__(self, compute: Callable[[list[str]], list[bytes]], limit: int = 400_000,
+                 limit_bytes: int = 200_000_000):
+        self.compute, self.limit, self.limit_bytes = compute, limit, limit_bytes
         self.known: dict[str, bytes] = {}
+        self.bytes = 0
 
     def packed(self, words: list[str]) -> bytes:
         return b"".join(self.each(words))
@@ -32,9 +38,13 @@ class WordMemo:
         results = list(map(self.known.get, words))
         if None in results:
             missing = list({w for w, r in zip(words, results) if r is None})
-            if len(self.known) + len(missing) > self.limit:
+            new = self.compute(missing)
+            size = self.OVERHEAD * len(new) + sum(map(len, missing)) + sum(map(len, new))
+            if len(self.known) + len(new) > self.limit or self.bytes + size > self.limit_bytes:
                 self.known.clear()
-            self.known.update(zip(missing, self.compute(missing)))
+                self.bytes = 0
+            self.known.update(zip(missing, new))
+            self.bytes += size
             results = [self.known[w] if r is None else r for w, r in zip(words, results)]
         return results
 
