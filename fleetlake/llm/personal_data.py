@@ -20,8 +20,10 @@ from fleetlake.sources.tables import read_table
 #: In the order that spans with the same start are listed.
 KINDS = ("email", "ip", "card", "phone", "iban", "national_id", "local_phone")
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# Patterns never start within a run that they have failed on, so any text takes time in proportion to its length.
+MAIL_NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+MAIL_HOST = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
+IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b")
@@ -59,11 +61,23 @@ def mod97(account: str) -> bool:
     return 15 <= len(account) <= 34 and int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
 
 
+def mail_spans(text: str) -> Iterator[tuple[int, int, str]]:
+    """Mail addresses from left to right: around each @, the longest name that no earlier address holds."""
+    end, at = 0, text.find("@")
+    while at >= 0:
+        start = at
+        while start > end and text[start - 1] in MAIL_NAME:
+            start -= 1
+        host = MAIL_HOST.match(text, at + 1) if start < at else None
+        if host:
+            end = host.end()
+            yield start, end, "email"
+        at = text.find("@", max(at + 1, end))
+
+
 def base_spans(text: str) -> Iterator[tuple[int, int, str]]:
     """Spans of the four fixed kinds; matches that fail their check are dropped."""
-    if "@" in text:
-        for m in EMAIL.finditer(text):
-            yield m.start(), m.end(), "email"
+    yield from mail_spans(text)
     for m in IP.finditer(text):
         # Long runs of digits are over 255 whatever they hold, but for leading zeros.
         if all(int(part.lstrip("0")[:4] or 0) <= 255 for part in m.group().split(".")):
@@ -102,9 +116,14 @@ def find(text: str | None) -> list[tuple[int, int, str]]:
     if not text:
         return []
     if not DIGIT.search(text):  # only addresses do without digits
-        return [(m.start(), m.end(), "email") for m in EMAIL.finditer(text)] if "@" in text else []
-    spans = list(base_spans(text))
-    spans += [s for s in scored_spans(text) if not any(s[0] < b[1] and b[0] < s[1] for b in spans)]
+        return list(mail_spans(text))
+    spans, scored = list(base_spans(text)), list(scored_spans(text))
+    if spans and scored:
+        taken = bytearray(len(text))
+        for start, end, _ in spans:
+            taken[start:end] = b"\1" * (end - start)
+        scored = [s for s in scored if not any(taken[s[0]:s[1]])]
+    spans += scored
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from fleetlake.llm.samples import labelled_sample, learnable
 from fleetlake.llm.words import slices
 from fleetlake.sources.tables import read_table
+from fleetlake.storage import checkpointed
 
 #: Words, and runs of the same sign: "***" says more about a text than "*".
 TERM = re.compile(r"\w+|([^\w\s])\1*")
@@ -49,17 +50,17 @@ class QualityModel:
     prior: float
 
 
-def weighted(counts: Counter, place: dict[str, int]) -> tuple[list[int], np.ndarray]:
-    """Places and weights of the known terms of a text: its share of each term, on a log scale."""
+def weighted(counts: dict[str, int], place: dict[str, int], size: int) -> tuple[list[int], np.ndarray]:
+    """Places and weights of the known terms of a text of ``size`` terms: its share of each term, on a log scale."""
     found = [(place[t], n) for t, n in counts.items() if t in place]
-    share = np.array([n for _, n in found], np.float32) * 1000 / max(1, sum(counts.values()))
+    share = np.array([n for _, n in found], np.float32) * 1000 / max(1, size)
     return [p for p, _ in found], np.log1p(share)
 
 
 def matrix(texts: list[Counter], place: dict[str, int]) -> np.ndarray:
     out = np.zeros((len(texts), len(place)), np.float32)
     for row, counts in zip(out, texts):
-        places, weights = weighted(counts, place)
+        places, weights = weighted(counts, place, sum(counts.values()))
         row[places] = weights
     return out
 
@@ -68,22 +69,19 @@ def unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 
 
-def fit(texts: list[str], labels: list[int], terms: int = 1500, dimensions: int = 48,
+def fit(place: dict[str, int], x: np.ndarray, labels: list[int], dimensions: int = 48,
         neighbours: int = 25) -> QualityModel:
-    """Vocabulary, latent space and labelled vectors of a sample."""
-    counted = [term_counts(t) for t in texts]
-    known = Counter(t for c in counted for t in c)
-    place = {t: i for i, (t, _) in enumerate(sorted(known.items(), key=lambda x: (-x[1], x[0]))[:terms])}
+    """Latent space and labelled vectors of a sample: one row of term weights in ``x`` for each label."""
     y = np.array(labels, np.float32)
     if not place:
         return QualityModel({}, np.zeros((0, 1), np.float32), np.zeros((0, 1), np.float32), y[:0], 0,
                             float(y.mean()) if len(y) else 0.5)
-    x = matrix(counted, place)
+    weights = x
     rarity = np.log((1 + len(x)) / (1 + (x > 0).sum(axis=0))) + 0.3
     x = unit(x * rarity)
     _, axes = np.linalg.eigh(x.T @ x)  # the right singular vectors of x, largest last
     projection = (rarity[:, None] * axes[:, ::-1][:, :dimensions]).astype(np.float32)
-    vectors = unit(matrix(counted, place) @ projection)
+    vectors = unit(weights @ projection)
     return QualityModel(place, projection, vectors, y, min(neighbours, len(y)), float(y.mean()))
 
 
@@ -101,10 +99,34 @@ def votes(texts: list[Counter], model: QualityModel, sharpness: float = 4.0) ->
     return out
 
 
-def train(labelled: DataFrame, **options) -> QualityModel:
-    """Fit on ``text`` and ``label`` (0 or 1) of a frame bounded by the caller; rows without a label are left out."""
-    rows = labelled.where(F.col("label").isNotNull()).select("text", "label").toPandas()
-    return fit(rows["text"].tolist(), rows["label"].tolist(), **options)
+def train(labelled: DataFrame, terms: int = 1500, **options) -> QualityModel:
+    """Fit on ``text`` and ``label`` (0 or 1) of a frame bounded by the caller; rows without a label are left out.
+
+    Texts are counted where they lie. The driver gets the ``terms`` that most
+    texts hold, and the weights of these in each text.
+    """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            counts = [term_counts(t) for t in rows["text"]]
+            yield pd.DataFrame({"label": rows["label"], "size": [sum(c.values()) for c in counts],
+                                "terms": [list(c) for c in counts], "counts": [list(c.values()) for c in counts]})
+
+    counted = checkpointed(labelled.where(F.col("label").isNotNull()).select("text", F.col("label").cast("int"))
+                           .mapInPandas(count, "label int, size long, terms array<string>, counts array<int>"))
+    common = (counted.select(F.explode("terms").alias("term")).groupBy("term").count()
+              .orderBy(F.desc("count"), "term").limit(terms).collect())
+    place = {row.term: i for i, row in enumerate(common)}
+
+    def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            found = [weighted(dict(zip(t, c)), place, size) for t, c, size in zip(rows["terms"], rows["counts"], rows["size"])]
+            yield pd.DataFrame({"label": rows["label"], "places": [p for p, _ in found], "weights": [w for _, w in found]})
+
+    rows = counted.mapInPandas(weigh, "label int, places array<int>, weights array<float>").toPandas()
+    x = np.zeros((len(rows), len(place)), np.float32)
+    for row, places, weights in zip(x, rows["places"], rows["weights"]):
+        row[places] = weights
+    return fit(place, x, rows["label"].tolist(), **options)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:

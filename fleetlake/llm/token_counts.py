@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
@@ -22,6 +23,9 @@ from fleetlake.sources.tables import read_table
 #: How a text is cut before its parts are merged to tokens.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Runs of blanks that are encoded by themselves: looking ahead from within a very long one takes too much memory.
+LONG_BLANKS = regex.compile(r"[\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 #: Which section gets a token that crosses a border: that of its first character,
 #: that of its last, or the one that holds more of its characters (ties: the first).
 RULES = ("first", "last", "most")
@@ -36,6 +40,7 @@ class SpanEncoder:
         with open(rank_file, "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
         self.encoding = tiktoken.Encoding("spans", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.blanks = tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
         size = max(ranks.values()) + 1
         #: Characters that begin in each token, and whether it begins inside a character.
         self.begun, self.inside = np.zeros(size, np.int64), np.zeros(size, np.int64)
@@ -43,9 +48,18 @@ class SpanEncoder:
             self.begun[rank] = sum(b & 0xC0 != 0x80 for b in token)
             self.inside[rank] = token[0] & 0xC0 == 0x80
 
+    def ids(self, text: str) -> list[int]:
+        """Token ids of the whole text."""
+        ids, at = [], 0
+        for run in LONG_BLANKS.finditer(text):
+            end = run.end() - (run.end() < len(text))  # the last blank goes with the word after it
+            ids += self.encoding.encode_ordinary(text[at:run.start()]) + self.blanks.encode_ordinary(text[run.start():end])
+            at = end
+        return ids + self.encoding.encode_ordinary(text[at:])
+
     def spans(self, text: str) -> np.ndarray:
         """First character and end of every token, one row each."""
-        ids = np.array(self.encoding.encode_ordinary(text), np.int64)
+        ids = np.array(self.ids(text), np.int64)
         ends = np.cumsum(self.begun[ids])
         return np.stack([ends - self.begun[ids] - self.inside[ids], ends], axis=1)
 

@@ -1,6 +1,9 @@
 """Classifiers on held-out documents, and the effect of swapped identity terms."""
 import random
+from collections import Counter
+from math import sqrt
 
+import numpy as np
 import pytest
 
 from conftest import data_folder
@@ -57,3 +60,29 @@ def test_odd_texts_get_scores(spark, odd_docs, no_docs):
     for rows in (labelled(spark), labelled(spark).limit(0)):
         votes = quality.train(rows)
         assert quality.score_quality(odd_docs, votes).where("quality_score between 0 and 1").count() == 8
+
+
+def test_votes_match_a_plain_search_for_neighbours():
+    r = np.random.default_rng(3)
+    place = {t: i for i, t in enumerate("abcdefgh")}
+    texts = [Counter({t: int(n) for t, n in zip(place, r.integers(0, 5, 8)) if n}) for _ in range(60)]
+    labels = [int(t["a"] > t["b"]) for t in texts]
+    model = quality.fit(place, quality.matrix(texts, place), labels, dimensions=4, neighbours=7)
+    asked = [Counter("aab"), Counter("bbbh"), Counter("zz"), Counter(), *texts[:10]]
+    for counts, vote in zip(asked, quality.votes(asked, model)):
+        x = [np.log1p(1000 * counts[t] / max(1, sum(counts.values()))) for t in place] @ model.projection
+        size = sqrt(sum(v * v for v in x))
+        near = sorted(((float(x @ v) / size if size else 0.0, int(y)) for v, y in zip(model.vectors, labels)), reverse=True)[:7]
+        weights = [max(c, 0) ** 4 for c, _ in near]
+        want = sum(w * y for w, (_, y) in zip(weights, near)) / sum(weights) if sum(weights) else sum(labels) / len(labels)
+        assert abs(vote - want) < 1e-3
+
+
+def test_toxicity_is_the_logistic_sum_of_a_texts_features(spark):
+    model = toxicity.train(labelled(spark))
+    texts = ["the muslim neighbour is an awful zzidiot", "the hindu neighbour waters the plants", "", "unseen"]
+    got = toxicity.score_toxicity(spark.createDataFrame([(t,) for t in texts], "text string"), model).collect()
+    for text, row in zip(texts, got):
+        features = [f for word in toxicity.distinct_words(text) for f in toxicity.word_features(word)]
+        total = model.bias + sum(model.weights.get(f, 0.0) for f in features)
+        assert abs(row.toxicity - 1 / (1 + np.exp(-total))) < 1e-6

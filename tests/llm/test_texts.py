@@ -2,6 +2,7 @@
 import base64
 import hashlib
 import os
+import re
 
 import numpy as np
 import pytest
@@ -81,6 +82,28 @@ def test_counts_add_up(odd_docs):
     assert (sums["tokens"] == sums["doc_tokens"]).all()
 
 
+def test_tokens_per_line_match_the_tokenizer(spark):
+    """Every token of every document, by the line that its first character is in."""
+    path = data_folder("odd")
+    tokenizer, want = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json")), []
+    for doc, text in spark.read.parquet(f"{path}/documents.parquet").select("doc_id", "text").collect():
+        counts = [0] * (text.count("\n") + 1) if text else []
+        for start, _ in tokenizer.encode(text or "").offsets:
+            counts[text.count("\n", 0, start)] += 1
+        want += [(doc, line, n) for line, n in enumerate(counts)]
+    got = token_counts.tokens_per_line(spark, path).select("doc_id", "section", "tokens").collect()
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
+def test_tokens_of_very_long_runs():
+    encoder = token_counts.SpanEncoder(RANKS)
+    for text in [" " * 1_000_000, "a" + " \n" * 500_000 + "b", "a" * 1_000_000]:
+        assert encoder.spans(text)[-1][1] == len(text)
+    for n in (9_999, 10_000, 10_001):  # runs are encoded by themselves from 10,000 blanks on
+        for text in (f"a{' ' * n}b", f"a{' ' * n}", f"a{' ' * n}\n.", " " * n + "\t7"):
+            assert encoder.ids(text) == encoder.encoding.encode_ordinary(text)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_edited_texts_match_sql(spark, folder):
     path = data_folder(folder)
@@ -129,6 +152,39 @@ def test_personal_data():
     assert personal_data.redacted(text, personal_data.find(text)).startswith("é <email> 10.0.0.256 <ip>, <card>, 41")
 
 
+def test_fixed_kinds_match_plain_patterns(spark):
+    """Whole documents against the patterns of the fixed kinds as they are usually written."""
+    patterns = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda t: all(int(p) <= 255 for p in t.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda t: 14 <= len(re.sub("[^0-9]", "", t)) <= 19 and checksum(t) % 10 == 0),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda t: 10 <= len(re.sub("[^0-9]", "", t)) <= 15)}
+
+    def checksum(number):
+        ds = [int(c) for c in re.sub("[^0-9]", "", number)][::-1]
+        return sum(ds[::2]) + sum(sum(divmod(2 * d, 10)) for d in ds[1::2])
+
+    path, kinds = data_folder("sf0.01"), list(patterns)
+    for doc, text in spark.read.parquet(f"{path}/documents.parquet").select("doc_id", "text").collect():
+        want = [(m.start(), kinds.index(k), m.end()) for k, (pattern, valid) in patterns.items()
+                for m in re.finditer(pattern, text or "") if valid(m.group())]
+        got = [(s, kinds.index(k), e) for s, e, k in personal_data.find(text) if k in patterns]
+        assert got == sorted(want), doc
+
+
+def test_personal_data_in_very_long_runs():
+    for text in ["1" * 1_000_000, "a" * 1_000_000 + "@", "1." * 500_000 + "x", "+1" + " " * 1_000_000]:
+        assert all(k == "ip" for _, _, k in personal_data.find(text))
+    assert personal_data.find("a" * 1_000_000 + "@b.example") == [(0, 1_000_010, "email")]
+
+
+def test_empty_tables(spark, no_docs, scratch):
+    assert fingerprints.compare_with_edited(no_docs).count() == packing.pack(no_docs, WORDS).count() == 0
+    assert token_counts.count_by_section(no_docs.withColumn("ends", token_counts.line_ends("text")), RANKS).count() == 0
+    warc.write(spark.createDataFrame([], "record_id string, rank int, url string, payload string"), f"{scratch}/warc")
+    assert warc.read(spark, f"{scratch}/warc").count() == 0
+
+
 def test_personal_data_of_odd_texts(odd_docs, no_docs):
     assert personal_data.redact(odd_docs).select("text").collect() == odd_docs.select("text").collect()
     assert personal_data.find_personal_data(odd_docs).where("size(personal_data) = 0").count() == 8
