@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from fleetlake import sql_fragments as Q
 from fleetlake.functions import dumps as D
 from fleetlake.functions import datetimes as DT
-from fleetlake.operators import filters, fleet, journeys, latest, mapmatch, quality, timetable
+from fleetlake.operators import arrivals, filters, fleet, journeys, latest, mapmatch, quality, timetable
 from fleetlake.plans import extract as X
+from fleetlake.plans import history as H
 from fleetlake.plans import ingest as I
 from fleetlake.plans import requests as R
 from fleetlake.plans import manifest as M
@@ -302,6 +303,11 @@ def stop_visits(spark, folder):
     return timetable.stop_visits(_events(spark, folder))
 
 
+def arrival_prediction(spark, folder):
+    """Arrivals of the latest operating day, with travel times predicted from the days before."""
+    return arrivals.predict_arrivals(_events(spark, folder))
+
+
 def link_running_times(spark, folder):
     """Running times between neighbouring stops per route, direction and hour of day."""
     return timetable.link_running_times(_events(spark, folder))
@@ -552,6 +558,18 @@ def archive_date_range(spark, folder, first: str = DEFAULT_DATE_RANGE[0], last:
                    copy_dir or new_output_dir(spark, "archive_date_range"))
 
 
+def history_load(spark, folder, history_dir: str | None = None):
+    """Load all dump text into the typed event history, each event once; counts per dump.
+
+    Without ``history_dir``, a history is begun with the event table. A rerun
+    with the same one adds nothing.
+    """
+    if history_dir is None:
+        history_dir = new_output_dir(spark, "history_load")
+        H.start_history(_events(spark, folder), history_dir)
+    return H.load_dumps(read_table(spark, folder, "dump_lines"), history_dir)
+
+
 def archive_repair(spark, folder, storage_root: str | None = None, copy_dir: str | None = None):
     """Fresh copies of archived dumps that are empty or older than their source.
 
@@ -665,7 +683,7 @@ SELECT {Q.ms_date('oday')} AS oday, route, event_type, count(*) AS n FROM hfp_ev
 WHERE route IS NOT NULL AND event_type IS NOT NULL AND {Q.valid('oday')} GROUP BY ALL
 """
 STREAMING_ARCHIVE_INGEST_SQL = f"""
-SELECT DISTINCT ON (csv_name) csv_name, blob_url FROM (
+SELECT csv_name, blob_url FROM (
   SELECT CASE regexp_extract(blob_name, '^csv/(VehiclePosition|OtherEvent)/', 1)
               WHEN 'VehiclePosition' THEN 'vp' ELSE 'ev' END || '_'
            || regexp_extract(blob_name, '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}-[0-9]{{2}})\\.csv$', 1) || '.csv' AS csv_name,
@@ -674,5 +692,4 @@ SELECT DISTINCT ON (csv_name) csv_name, blob_url FROM (
   WHERE regexp_matches(blob_name, '^csv/(VehiclePosition|OtherEvent)/[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}-[0-9]{{2}}\\.csv$'))
 WHERE {M.ARCHIVE_DIR_SQL} || '/' || csv_name NOT IN {_HELD}
   AND {M.ARCHIVE_DIR_SQL} || '/' || csv_name || '.gz' NOT IN {_HELD}
-ORDER BY csv_name, last_modified
 """

@@ -6,9 +6,9 @@ earliest dump), then assigns every event of a vehicle to one journey:
 
 * an event with all journey keys (operating day, route, direction, start
   time, vehicle) belongs to that journey;
-* an event missing some keys takes the keys of the nearest earlier event of
-  the same vehicle and UTC day that has all of them, or failing that the
-  nearest later one;
+* an event missing some keys takes those of the nearer of its neighbours: the
+  last event before and the first one after it of the same vehicle and UTC day
+  that have all keys, unless they contradict what the event says itself;
 * an event without a vehicle or a valid time cannot be placed and gets no
   journey.
 
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.datetimes import millis_to_timestamp_col
-from fleetlake.functions.rows import oday_date
+from fleetlake.functions.rows import oday_date, row_fingerprint
 from fleetlake.operators.filters import not_null_or_nan
 from fleetlake.operators.quality import dedup_events
 
@@ -35,7 +35,10 @@ def assign_journeys(events: DataFrame) -> DataFrame:
     dir, start, journey_id, assigned_by ('keys', 'carried_forward',
     'carried_back' or null).
     """
-    ev = (dedup_events(events)
+    # Only these columns are shuffled; events without a uuid are told apart by a fingerprint of the whole row.
+    used = ["source_file", "uuid", "tst", "unique_vehicle_id", "event_type", "oday", "route", "dir", "start"]
+    whole_row = F.when(F.col("uuid").isNull(), row_fingerprint(events))
+    ev = (dedup_events(events.select(*used, whole_row.alias("_row_id")))
           .select("uuid", "source_file", "tst", "unique_vehicle_id", "event_type",
                   F.when(not_null_or_nan("oday"), oday_date()).alias("oday"),
                   "route", "dir", "start"))

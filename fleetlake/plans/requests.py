@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.datetimes import cast_datetime_columns, format_datetime_columns
 from fleetlake.operators.filters import has_keys
 from fleetlake.plans import manifest as M
+from fleetlake.plans.ingest import rows_of_dumps
 from fleetlake.schema import EXTRACT_COLUMNS
 from fleetlake.sinks.csv import write_groups
 from fleetlake.storage import checkpointed
@@ -58,7 +59,7 @@ def run_requests(requests: DataFrame, events: DataFrame, source_blobs: DataFrame
     converted = format_datetime_columns(cast_datetime_columns(kept.select(*EXTRACT_COLUMNS, "target_dir")))
     write_groups(converted, output_dir, keys=["target_dir", "oday", "route", "dir"])
 
-    per_dump = events.groupBy("source_file").agg(F.count(F.lit(1)).alias("_rows"))
+    per_dump = rows_of_dumps(events, asked.withColumnRenamed("source_file", "full_url")).groupBy("source_file").agg(F.count(F.lit(1)).alias("_rows"))
     read = (asked.join(per_dump, "source_file", "left").groupBy("request_id")
             .agg(F.count(F.lit(1)).alias("files_available"), F.sum("_rows").alias("rows_read")))
     written = (kept.groupBy("request_id")

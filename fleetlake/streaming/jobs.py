@@ -220,8 +220,9 @@ def streaming_archive_ingest(spark: SparkSession, folder: str, archive_dir: str,
                              feeds: tuple[tuple[str, str], ...] = FEED_PAIRS) -> DataFrame:
     """Watch the object listing and copy each new well-formed hourly dump once.
 
-    Per batch: qualifying objects not in the archive listing and not copied
-    by an earlier batch are planned, copied (gzip, one folder per dump) and
+    Dumps of the same name in several storage regions are copied each. Per
+    batch: qualifying objects not in the archive listing and not copied by an
+    earlier batch are planned, copied (gzip, one folder per dump) and
     then committed in the log; a replayed batch plans and copies again into
     a new attempt, and only committed attempts count as copied. The log holds
     each dump's number of lines. Dumps with bytes but no lines yet are named
@@ -245,15 +246,19 @@ def streaming_archive_ingest(spark: SparkSession, folder: str, archive_dir: str,
                                     F.lit(".csv")).alias("csv_name"),
                            "blob_url", "last_modified", "size_bytes"))
         waiting = read_batches(spark, pending, objects_schema).where(F.col("batch") < batch_id).drop("batch")
-        ingest(objects.unionByName(waiting), held_before_batch(spark, archive_files, log, archive_dir, batch_id), batch_id)
+        ingest(objects.unionByName(waiting), copied_before_batch(spark, log, batch_id), batch_id)
 
-    def ingest(objects: DataFrame, held: DataFrame, batch_id: int) -> None:
+    listed = held_names(archive_files)
+
+    def ingest(objects: DataFrame, copied: DataFrame, batch_id: int) -> None:
         todo = (objects.withColumn("local_path", F.concat(F.lit(archive_dir + "/"), "csv_name"))
-                .join(held, F.col("local_path") == F.col("_held"), "left_anti")
-                .groupBy("csv_name")
-                .agg(F.min(F.struct("last_modified", "blob_url", "size_bytes")).alias("_first"))
-                .select("csv_name", F.col("_first.blob_url").alias("full_url"), "_first.size_bytes", "_first.last_modified"))
-        plan = checkpointed(I.count_lines(todo, dump_lines, events))
+                .join(listed, F.col("local_path") == F.col("_held"), "left_anti")
+                .join(copied, "blob_url", "left_anti").groupBy("csv_name", "blob_url")
+                .agg(F.min(F.struct("last_modified", "size_bytes")).alias("_first"))
+                .select("csv_name", F.col("blob_url").alias("full_url"), "_first.size_bytes", "_first.last_modified"))
+        todo = checkpointed(todo)
+        lines, typed = I.rows_of_dumps(dump_lines, todo), I.rows_of_dumps(events, todo)
+        plan = checkpointed(I.count_lines(todo, lines, typed))
         found = F.coalesce(F.expr("n_lines > 0 or size_bytes = 0"), F.lit(False))
         missing = plan.where(~found)
         I.warn_of(missing, "csv_name", "dumps have bytes but no lines yet and stay pending")
@@ -262,7 +267,7 @@ def streaming_archive_ingest(spark: SparkSession, folder: str, archive_dir: str,
                         pending, batch_id)
         planned = write_attempt(plan.where(found).select("csv_name", F.col("full_url").alias("blob_url"), "n_lines"),
                                 log, "batch", batch_id)
-        I.copy_with_lines(plan, dump_lines, events, f"{copies}/batch={batch_id}/{planned.rsplit('/', 1)[1]}")
+        I.copy_with_lines(plan, lines, typed, f"{copies}/batch={batch_id}/{planned.rsplit('/', 1)[1]}")
         commit_attempt(spark, log, planned)
 
     kinds = dict(spark.read.parquet(f"{folder.rstrip('/')}/source_blobs.parquet").dtypes)
@@ -271,7 +276,7 @@ def streaming_archive_ingest(spark: SparkSession, folder: str, archive_dir: str,
     waiting = read_batches(spark, pending, objects_schema).drop("batch")
     if not waiting.isEmpty():
         first = committed_attempts(spark, log, "batch").agg(F.min("batch")).first()[0]
-        ingest(waiting, held_before_batch(spark, archive_files, log, archive_dir), min(first or 0, 0) - 1)
+        ingest(waiting, copied_before_batch(spark, log), min(first or 0, 0) - 1)
 
     q = (stream_table(spark, folder, "source_blobs").writeStream.foreachBatch(ingest_batch)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -279,11 +284,7 @@ def streaming_archive_ingest(spark: SparkSession, folder: str, archive_dir: str,
     return read_batches(spark, log, ARCHIVE_LOG_SCHEMA).select("csv_name", "blob_url")
 
 
-def held_before_batch(spark: SparkSession, archive_files: DataFrame, log: str, archive_dir: str,
-                      batch_id: int | None = None) -> DataFrame:
-    """Plain archive names held: the listing plus copies logged by earlier batches, or by all without ``batch_id``."""
-    listed = held_names(archive_files)
-    done = (read_batches(spark, log, ARCHIVE_LOG_SCHEMA)
-            .where(F.lit(True) if batch_id is None else F.col("batch") < batch_id)
-            .select(F.concat(F.lit(archive_dir + "/"), "csv_name").alias("_held")))
-    return listed.unionByName(done)
+def copied_before_batch(spark: SparkSession, log: str, batch_id: int | None = None) -> DataFrame:
+    """``blob_url`` of the objects copied by earlier batches, or by all without ``batch_id``."""
+    earlier = F.lit(True) if batch_id is None else F.col("batch") < batch_id
+    return read_batches(spark, log, ARCHIVE_LOG_SCHEMA).where(earlier).select("blob_url")

@@ -79,6 +79,40 @@ def test_dumps_listed_before_their_lines_are_copied_later(spark, scratch):
     assert late == _rows(S.streaming_archive_ingest(spark, folder, adir, out, ck))
 
 
+def _copied_tables(spark, source, folder, **changed):
+    """The tables of the archive jobs below ``folder``, with some of them changed."""
+    for name in ("source_blobs", "archive_files", "dump_lines", "hfp_events"):
+        table = spark.read.parquet(f"{source}/{name}.parquet")
+        changed.get(name, lambda t: t)(table).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_dumps_of_every_region_are_copied(spark, scratch):
+    source, folder = data_folder("sf0.001"), f"{scratch}/in"
+    other = "https://other.example.net/d/"
+    root = spark.read.parquet(f"{source}/source_blobs.parquet").first().storage_url
+
+    def moved(*columns):
+        return lambda t: t.union(t.select(*[F.replace(c, F.lit(root), F.lit(other)).alias(c) if c in columns else F.col(c)
+                                            for c in t.columns]))
+
+    _copied_tables(spark, source, folder, source_blobs=moved("blob_url", "storage_url"), dump_lines=moved("source_file"),
+                   hfp_events=moved("source_file"))
+    adir = jobs.archive_dir(spark, source)
+    one = S.streaming_archive_ingest(spark, source, adir, f"{scratch}/out1", f"{scratch}/ck1").collect()
+    both = S.streaming_archive_ingest(spark, folder, adir, f"{scratch}/out2", f"{scratch}/ck2").collect()
+    want = {(r.csv_name, r.blob_url) for r in one} | {(r.csv_name, r.blob_url.replace(root, other)) for r in one}
+    assert len(both) == 2 * len(one) and {tuple(r) for r in both} == want
+
+
+def test_repair_reports_dumps_without_lines_once(spark, scratch):
+    folder = f"{scratch}/in"
+    _copied_tables(spark, data_folder("sf0.01"), folder, dump_lines=lambda t: t.limit(0), hfp_events=lambda t: t.limit(0))
+    with pytest.warns(UserWarning, match="no lines"):
+        first = jobs.archive_repair(spark, folder, copy_dir=f"{scratch}/copies").collect()
+    assert first and all(r.n_lines == 0 for r in first)
+    assert jobs.archive_repair(spark, folder, copy_dir=f"{scratch}/copies").count() == 0
+
+
 def test_parse_problems_stream_equals_batch(spark, scratch):
     folder = data_folder("odd")
     got = _rows(S.streaming_parse_problems(spark, folder, f"{scratch}/out", f"{scratch}/ck"))
