@@ -68,7 +68,7 @@ class Vocabulary:
         self.unknown_id = m.unk_id()
         self.word = self._meeting_points()
         self.solve = lru_cache(20_000)(self._solve)
-        self.memo = WordMemo(lambda words: [self._solve(w)[1] for w in words], 400_000, 80_000_000)
+        self.memo = WordMemo(lambda words: [self._solve(w)[1] for w in words], 400_000, 40_000_000)
 
     def _meeting_points(self) -> re.Pattern:
         """Pattern of text parts that no piece goes on past, the finest that the vocabulary allows."""
@@ -198,8 +198,10 @@ def encode(docs: DataFrame, model_file: str, chunk: int = 32_768) -> DataFrame:
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         v = Vocabulary(model_file)
         for rows in batches:
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "ids": [
-                np.frombuffer(v.encode(v.model.normalize(t or "")), "<i4") for t in rows["text"]]})
+            for at in range(0, len(rows), 500):  # the pieces of few texts at a time are held
+                part = rows.iloc[at:at + 500]
+                yield pd.DataFrame({"doc_id": part["doc_id"], "ids": [
+                    np.frombuffer(v.encode(v.model.normalize(t or "")), "<i4") for t in part["text"]]})
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         v, row = Vocabulary(model_file), TaskContext.get().partitionId() << 33
