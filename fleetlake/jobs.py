@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from fleetlake import sql_fragments as Q
 from fleetlake.functions import dumps as D
 from fleetlake.functions import datetimes as DT
-from fleetlake.operators import arrivals, filters, fleet, journeys, latest, mapmatch, quality, timetable
+from fleetlake.operators import (arrivals, detours as off_route, filters, fleet, journeys, latest, mapmatch, quality,
+                                 timetable, trips)
 from fleetlake.plans import extract as X
 from fleetlake.plans import history as H
 from fleetlake.plans import ingest as I
@@ -313,6 +314,21 @@ def link_running_times(spark, folder):
     return timetable.link_running_times(_events(spark, folder))
 
 
+def vehicle_turnarounds(spark, folder):
+    """Time each vehicle has between two journeys, with the delay it brings and takes along."""
+    return timetable.vehicle_turnarounds(_events(spark, folder))
+
+
+def fastest_trips(spark, folder):
+    """Fastest trip between any two stops within half an hour, transfers included."""
+    return trips.fastest_trips(_events(spark, folder))
+
+
+def detours(spark, folder):
+    """Where and when vehicles left the published line of their route."""
+    return off_route.detours(_events(spark, folder), read_table(spark, folder, "route_segments"))
+
+
 def journey_reconstruction(spark, folder):
     """Journeys rebuilt from fragmented, late and re-delivered events."""
     return journeys.journey_reconstruction(_events(spark, folder))

@@ -1,4 +1,4 @@
-"""The realised timetable: stop visits and running times between stops, from arrivals and departures."""
+"""The realised timetable: stop visits, running times between stops and turnarounds, from arrivals and departures."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
@@ -57,9 +57,32 @@ def link_running_times(events: DataFrame) -> DataFrame:
                  F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY _s)").alias("p90_s")))
 
 
+def vehicle_turnarounds(events: DataFrame) -> DataFrame:
+    """Time each vehicle has between two journeys, with the delay it brings and takes along.
+
+    A turnaround is an arrival followed directly, within the vehicle's operating
+    day, by a departure of another journey. Repeated reports count once, with
+    their smallest known delay.
+    """
+    journey = ["route", "dir", "start"]
+    reports = (stop_events(events).groupBy(*JOURNEY_KEYS, "stop", "event_type", "tst").agg(F.min("dl").alias("dl")))
+    in_order = (Window.partitionBy("oday", "unique_vehicle_id")
+                .orderBy("tst", "event_type", *journey, "stop"))  # ARS before DEP
+    following = F.lead(F.struct("event_type", *journey, "stop", "tst", "dl")).over(in_order)
+    other_journey = F.struct(*journey) != F.struct(*[F.col(f"next.{c}").alias(c) for c in journey])
+    return (reports.withColumn("next", following)
+            .where((F.col("event_type") == "ARS") & (F.col("next.event_type") == "DEP") & other_journey)
+            .select("oday", "unique_vehicle_id", millis_to_timestamp_col("tst").alias("arrival"),
+                    millis_to_timestamp_col("next.tst").alias("departure"),
+                    *[F.col(c).alias(f"from_{c}") for c in (*journey, "stop")],
+                    *[F.col(f"next.{c}").alias(f"to_{c}") for c in (*journey, "stop")],
+                    ((F.col("next.tst") - F.col("tst")) / 1000).alias("layover_s"),
+                    F.col("dl").alias("arrival_dl"), F.col("next.dl").alias("departure_dl")))
+
+
 # Expected results as DuckDB SQL (views named as the tables) ---------------
 
-_STOP_EVENTS = f"""
+STOP_EVENTS_SQL = f"""
 e AS (
   SELECT {Q.ms_date('oday')} AS oday, route, dir, start, unique_vehicle_id, stop, event_type, tst, dl
   FROM hfp_events
@@ -68,7 +91,7 @@ e AS (
 _JOURNEY = "oday, route, dir, start, unique_vehicle_id"
 
 STOP_VISITS_SQL = f"""
-WITH {_STOP_EVENTS},
+WITH {STOP_EVENTS_SQL},
 a AS (SELECT {_JOURNEY}, stop, min(tst) FILTER (WHERE event_type = 'ARS') AS a FROM e GROUP BY ALL),
 v AS (
   SELECT {_JOURNEY}, stop, a,
@@ -82,7 +105,7 @@ FROM v
 """
 
 LINK_RUNNING_TIMES_SQL = f"""
-WITH {_STOP_EVENTS},
+WITH {STOP_EVENTS_SQL},
 d AS (SELECT DISTINCT {_JOURNEY}, stop, event_type, tst FROM e),
 n AS (
   SELECT *, lead(event_type) OVER w AS next_type, lead(stop) OVER w AS next_stop, lead(tst) OVER w AS next_tst
@@ -98,3 +121,17 @@ SELECT route, dir, from_stop, to_stop, CAST(hour AS INTEGER) AS hour, count(*) A
        min(s) FILTER (WHERE 2 * i >= n) AS median_s, min(s) FILTER (WHERE 10 * i >= 9 * n) AS p90_s
 FROM k GROUP BY route, dir, from_stop, to_stop, hour
 """
+
+VEHICLE_TURNAROUNDS_SQL = f"""
+WITH {STOP_EVENTS_SQL},
+d AS (SELECT {_JOURNEY}, stop, event_type, tst, min(dl) AS dl FROM e GROUP BY ALL),
+n AS (
+  SELECT *, lead(event_type) OVER w AS next_type, lead(route) OVER w AS to_route, lead(dir) OVER w AS to_dir,
+         lead(start) OVER w AS to_start, lead(stop) OVER w AS to_stop, lead(tst) OVER w AS left_at,
+         lead(dl) OVER w AS departure_dl
+  FROM d WINDOW w AS (PARTITION BY oday, unique_vehicle_id ORDER BY tst, event_type, route, dir, start, stop))
+SELECT oday, unique_vehicle_id, {Q.ms_ts('tst')} AS arrival, {Q.ms_ts('left_at')} AS departure,
+       route AS from_route, dir AS from_dir, start AS from_start, stop AS from_stop,
+       to_route, to_dir, to_start, to_stop, (left_at - tst) / 1000 AS layover_s, dl AS arrival_dl, departure_dl
+FROM n WHERE event_type = 'ARS' AND next_type = 'DEP' AND (route, dir, start) <> (to_route, to_dir, to_start)
+"""

@@ -63,16 +63,20 @@ def _attempt_id() -> str:
     return "a" + uuid.uuid4().hex[:16]
 
 
+def new_attempt(table_dir: str, key: str, value: int) -> str:
+    """The folder for a new attempt of ``key=value`` below ``table_dir``."""
+    return f"{table_dir}/{key}={value}/attempt={_attempt_id()}"
+
+
 def write_attempt(df: DataFrame, table_dir: str, key: str, value: int) -> str:
     """Write ``df`` as a new attempt of ``key=value`` below ``table_dir``; returns its folder."""
-    attempt = _attempt_id()
-    path = f"{table_dir}/{key}={value}/attempt={attempt}"
+    path = new_attempt(table_dir, key, value)
     df.write.parquet(path)
     return path
 
 
 def commit_attempt(spark: SparkSession, table_dir: str, path: str) -> None:
-    """Mark an attempt folder written by ``write_attempt`` as committed."""
+    """Mark an attempt folder that is completely written as committed."""
     rel = path[len(table_dir):].strip("/")
     spark.createDataFrame([(True,)], "committed boolean").write.parquet(
         f"{table_dir}/_commits/{rel}")

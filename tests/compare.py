@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ["hfp_events", "dump_lines", "source_blobs", "archive_files", "extract_requests", "feeds"]
+TABLES = ["hfp_events", "dump_lines", "source_blobs", "archive_files", "extract_requests", "feeds", "route_segments"]
 
 
 def data_dir(sf: str) -> str:
