@@ -271,8 +271,8 @@ def decoded(ids: Column, model_file: str) -> Column:
         # The blank that encoding puts before the first word goes again.
         lead = model.normalize("a").startswith(BLANK)
         for rows in batches:
-            texts = [b"".join([spelling[i] for i in ids]).decode("utf-8", "replace") if ids is not None else ""
-                     for ids in rows]
+            texts = [b"".join(map(spelling.__getitem__, ids.tolist())).decode("utf-8", "replace")
+                     if ids is not None else "" for ids in rows]
             yield pd.Series([t.removeprefix(" ") if lead else t for t in texts], dtype=object)
 
     return run(ids)
