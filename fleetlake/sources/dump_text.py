@@ -174,7 +174,16 @@ def _problems() -> Column:
 def problems_from(clean: DataFrame, keep: Sequence[str] = ("source_file", "line_no")) -> DataFrame:
     """The problem report from a cleaned-token table (see ``cleaned_tokens``)."""
     keep = [k for k in keep if k in clean.columns]
-    return listed_problems(clean.select(*keep, _problems().alias("problems")), keep)
+    return listed_problems(_parsed_first(clean.select(*keep, _problems().alias("problems"))), keep)
+
+
+def _parsed_first(rows: DataFrame) -> DataFrame:
+    """``rows``, parsed before any later filter on them.
+
+    Such a filter stops at this generator. Below it, Spark would put the
+    parsing of a line into the filter once per mention of a field.
+    """
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
 
 
 def listed_problems(lines: DataFrame, keep: Sequence[str] = ("source_file", "line_no")) -> DataFrame:
@@ -190,12 +199,9 @@ def rows_with_problems(lines: DataFrame, columns: Sequence[str] = RAW_COLUMNS,
     ``complete`` tells whether the line has exactly 44 fields and so gives a
     row. For jobs that need both the rows and the problem report.
     """
-    rows = cleaned_tokens(lines, keep).select(
+    return _parsed_first(cleaned_tokens(lines, keep).select(
         *keep, *[typed_value(F.col(f"_c_{c}"), RAW_TYPES[c]).alias(c) for c in columns],
-        (F.col("_n_fields") == N_FIELDS).alias("complete"), _problems().alias("problems"))
-    # A later filter on these columns stops at this generator. Below it, Spark would
-    # put the parsing of a line into the filter once per mention of a field.
-    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+        (F.col("_n_fields") == N_FIELDS).alias("complete"), _problems().alias("problems")))
 
 
 def read_dump_files(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:

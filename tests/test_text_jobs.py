@@ -9,7 +9,7 @@ from conftest import data_folder
 from fleetlake import jobs
 from fleetlake.operators.filters import extract_filter
 from fleetlake.schema import EXTRACT_COLUMNS, RAW_COLUMNS
-from fleetlake.sources.dump_text import rows_with_problems
+from fleetlake.sources.dump_text import parse_problems, rows_with_problems
 from test_dump_text import py_parse
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -61,6 +61,8 @@ def test_filtering_parsed_rows_parses_each_line_once(spark):
     kept = rows_with_problems(lines, EXTRACT_COLUMNS).where(
         F.col("complete") & extract_filter(["1056"], ["VP"]) | (F.size("problems") > 0))
     assert kept._jdf.queryExecution().optimizedPlan().toString().count("from_csv") == 1
+    counted = parse_problems(lines).groupBy().count()
+    assert counted._jdf.queryExecution().optimizedPlan().toString().count("from_csv") == 1
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
