@@ -26,24 +26,59 @@ BLOCK = 16
 BITS = 12
 
 
-def sample(word: Column, log_count: Column, number: Column) -> Column:
-    """One candidate of a word for a sample; the smallest over a text's words is the sample.
+def logarithms(spark: SparkSession) -> Column:
+    """-log of the uniform numbers that ``BITS`` bits can make, as one array that Spark computes once per job."""
+    uniform = (F.col("id") + 0.5) * 2.0 ** -BITS
+    pairs = F.sort_array(F.collect_list(F.struct("id", (-F.log(uniform)).alias("log"))))
+    return spark.range(2 ** BITS).agg(pairs.alias("pairs")).select("pairs.log").scalar()
+
+
+def candidates(word: Column, log_counts: list[Column], number: Column, logs: Column) -> list[Column]:
+    """One candidate of a word for a sample, per count; the smallest over a text's words is the sample.
 
     With r and c from Gamma(2, 1) and b uniform, all functions of the word and
     the sample, the word's level is t = floor(log(count) / r + b) and its rank
-    c / exp(r * (t - b + 1)). The rank fills the high bits of the result, a
-    hash of the word and its level the lowest 16.
+    c / exp(r * (t - b + 1)). The rank's logarithm fills the high bits of the
+    result, a hash of the word and its level the lowest 16. All counts of a word
+    share r, c and b, and ``logs`` (see ``logarithms``) gives r and c.
     """
     random = F.xxhash64(word, number)
 
-    def uniform(i: int) -> Column:
-        return (F.shiftrightunsigned(random, i * BITS).bitwiseAND(2 ** BITS - 1) + 0.5) * 2.0 ** -BITS
+    def bits(i: int) -> Column:
+        return F.shiftrightunsigned(random, i * BITS).bitwiseAND(2 ** BITS - 1)
+
+    r = F.get(logs, bits(0)) + F.get(logs, bits(1))
+    log_c = F.log(F.get(logs, bits(2)) + F.get(logs, bits(3)))
+    b = (bits(4) + 0.5) * 2.0 ** -BITS
+    levels = [F.floor(log_count / r + b) for log_count in log_counts]
+    # Most words occur once and have level 0; for them the checked arithmetic is left out.
+    hashes = [F.when(level == 0, random).otherwise(random.bitwiseAND(0xFFFF) + level * 40503) for level in levels]
+    return [F.shiftleft(F.floor((log_c + r * (b - level - 1)) * 2.0 ** 40), 16).bitwiseOR(low.bitwiseAND(0xFFFF))
+            for level, low in zip(levels, hashes)]
+
+
+def sampled(counts: DataFrame, keys: list[str], forms: list[str], samples: int = SAMPLES) -> DataFrame:
+    """``keys`` and the samples of each form of a text, under the form's name.
+
+    ``counts`` has ``keys``, ``word`` (a hash) and how often each form has the
+    word, 0 if it doesn't.
+    """
+    blocks = F.explode(F.sequence(F.lit(0), F.lit(samples - 1), F.lit(BLOCK)))
+    log_counts = [F.log(form).alias(form) for form in forms]  # null for words that the form doesn't have
+    drawn = (counts.select(*keys, "word", *log_counts, blocks.alias("first"))
+             .withColumn("logs", logarithms(counts.sparkSession)))
+    smallest = [F.min(candidate).alias(f"{form}{k}") for k in range(BLOCK) for form, candidate in zip(forms, candidates(
+        F.col("word"), [F.col(form) for form in forms], F.col("first") + k, F.col("logs")))]
+    block = [F.array(*[F.col(f"{form}{k}").bitwiseAND(0xFFFF).cast("int") for k in range(BLOCK)]).alias(form)
+             for form in forms]
+    return (drawn.groupBy(*keys, "first").agg(*smallest)
+            .groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("first", *block))).alias("blocks"))
+            .select(*keys, *[F.slice(F.flatten(f"blocks.{form}"), 1, samples).alias(form) for form in forms]))
 
-    r = -F.log(uniform(0) * uniform(1))
-    c = -F.log(uniform(2) * uniform(3))
-    level = F.floor(log_count / r + uniform(4))
-    rank = c * F.exp(r * (uniform(4) - level - 1))
-    return F.shiftleft((rank * 2.0 ** 40).cast("long"), 16).bitwiseOR((random + level * 40503).bitwiseAND(0xFFFF))
+
+def words(text: Column) -> Column:
+    """Lower-cased words, parted by ASCII white space; one at an end parts off an empty word."""
+    return F.split(F.lower(text), r"[ \t-\r]+")
 
 
 def fingerprint(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
@@ -54,15 +89,10 @@ def fingerprint(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> Da
     empty text, and rows with the same keys as one text. Of frames partitioned
     by one of the keys, nothing is shuffled.
     """
-    word = F.explode(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[ \t-\r]+"))
-    counted = (texts.select(*keys, word.alias("word")).select(*keys, F.xxhash64("word").alias("word"))
-               .groupBy(*keys, "word").agg(F.count("*").alias("n")))
-    blocks = F.explode(F.sequence(F.lit(0), F.lit(samples - 1), F.lit(BLOCK)))
-    drawn = (counted.select(*keys, "word", F.log("n").alias("log_n"), blocks.alias("first")).groupBy(*keys, "first")
-             .agg(*[F.min(sample(F.col("word"), F.col("log_n"), F.col("first") + k)).alias(f"s{k}") for k in range(BLOCK)]))
-    block = F.array(*[F.col(f"s{k}").bitwiseAND(0xFFFF).cast("int") for k in range(BLOCK)])
-    return (drawn.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("first", block.alias("block")))).alias("blocks"))
-            .select(*keys, F.slice(F.flatten("blocks.block"), 1, samples).alias("samples")))
+    word = F.explode(words(F.coalesce("text", F.lit(""))))
+    counts = (texts.select(*keys, word.alias("word")).select(*keys, F.xxhash64("word").alias("word"))
+              .groupBy(*keys, "word").agg(F.count("*").alias("samples")))
+    return sampled(counts, keys, ["samples"], samples)
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -111,11 +141,14 @@ def compare_with_edited(docs: DataFrame) -> DataFrame:
     both = edited.select("doc_id", F.explode(F.array(
         F.struct(F.lit(False).alias("edited"), "text"),
         F.struct(F.lit(True).alias("edited"), F.col("edited_text").alias("text")))).alias("t")).select("doc_id", "t.*")
-    prints = stored(fingerprint(both, ["doc_id", "edited"]).join(
+    counts = (both.select("doc_id", "edited", F.explode(words(F.col("text"))).alias("word"))
+              .groupBy("doc_id", F.xxhash64("word").alias("word"))
+              .agg(F.count_if(~F.col("edited")).alias("samples"), F.count_if("edited").alias("edited_samples")))
+    prints = stored(sampled(counts, ["doc_id"], ["samples", "edited_samples"]).join(
         edited.select("doc_id", F.sha2("edited_text", 256).alias("edited_sha256")), "doc_id"), "fingerprints")
-    plain = prints.where("not edited").select("doc_id", "samples").join(follows, "doc_id")
-    changed = prints.where("edited").select("doc_id", "edited_sha256", F.col("samples").alias("edited_samples"))
-    after = prints.where("not edited").select(F.col("doc_id").alias("next_id"), F.col("samples").alias("next_samples"))
+    plain = prints.select("doc_id", "samples").join(follows, "doc_id")
+    changed = prints.select("doc_id", "edited_sha256", "edited_samples")
+    after = prints.select(F.col("doc_id").alias("next_id"), F.col("samples").alias("next_samples"))
     return plain.join(changed, "doc_id").join(after, "next_id").select(
         "doc_id", "n_chars", "edited_sha256", as_text(F.col("samples")).alias("fingerprint"),
         as_text(F.col("edited_samples")).alias("edited_fingerprint"),

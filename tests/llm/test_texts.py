@@ -126,6 +126,19 @@ def test_agreement_is_generalised_jaccard(spark):
     assert abs(agree - 30 / 60) < 0.05
 
 
+def test_forms_of_a_text_are_sampled_together(spark):
+    # Made-up word counts of two forms: words in both, equally often or not, and in one of them only.
+    forms = {"old": {1: 1, 2: 3, 3: 2, 4: 1}, "new": {1: 1, 2: 1, 3: 2, 5: 4}}
+    counts = spark.createDataFrame([(7, w, forms["old"].get(w, 0), forms["new"].get(w, 0)) for w in range(1, 6)],
+                                   "doc_id long, word long, old long, new long")
+    together = fingerprints.sampled(counts, ["doc_id"], ["old", "new"]).first()
+    for form in forms:
+        alone = counts.where(f"{form} > 0").select("doc_id", "word", form)
+        assert together[form] == fingerprints.sampled(alone, ["doc_id"], [form]).first()[form]
+    text = spark.createDataFrame([(1, "a made-up text, a text")], "doc_id long, text string")
+    assert fingerprints.fingerprint(text, ["doc_id"]).first().samples[:6] == [16912, 33642, 45964, 9916, 41453, 65412]
+
+
 def test_likeness_tells_similar_texts_from_others(spark):
     # Made-up pairs of texts that share 80 of their 100 words.
     def words(pair, first):
