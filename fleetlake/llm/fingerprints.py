@@ -144,12 +144,16 @@ def compare_with_edited(docs: DataFrame) -> DataFrame:
     counts = (both.select("doc_id", "edited", F.explode(words(F.col("text"))).alias("word"))
               .groupBy("doc_id", F.xxhash64("word").alias("word"))
               .agg(F.count_if(~F.col("edited")).alias("samples"), F.count_if("edited").alias("edited_samples")))
-    prints = stored(sampled(counts, ["doc_id"], ["samples", "edited_samples"]).join(
-        edited.select("doc_id", F.sha2("edited_text", 256).alias("edited_sha256")), "doc_id"), "fingerprints")
-    plain = prints.select("doc_id", "samples").join(follows, "doc_id")
-    changed = prints.select("doc_id", "edited_sha256", "edited_samples")
+    # A repeated id gives each combination of its rows, as joins by it do.
+    hashes = edited.select("doc_id", F.sha2("edited_text", 256).alias("edited_sha256")).withColumn(
+        "copies", F.count("*").over(Window.partitionBy("doc_id")).cast("int"))
+    nexts = follows.groupBy("doc_id").agg(F.collect_list(F.struct("next_id", "n_chars")).alias("nexts"))
+    # With the next id stored beside them, fingerprints are shuffled only to meet those of the next documents.
+    prints = sampled(counts, ["doc_id"], ["samples", "edited_samples"]).join(hashes, "doc_id").join(nexts, "doc_id")
+    prints = stored(prints.withColumn("nexts", F.flatten(F.array_repeat("nexts", F.col("copies")))).drop("copies"),
+                    "fingerprints")
     after = prints.select(F.col("doc_id").alias("next_id"), F.col("samples").alias("next_samples"))
-    return plain.join(changed, "doc_id").join(after, "next_id").select(
+    return prints.select("*", F.inline("nexts")).join(after, "next_id").select(
         "doc_id", "n_chars", "edited_sha256", as_text(F.col("samples")).alias("fingerprint"),
         as_text(F.col("edited_samples")).alias("edited_fingerprint"),
         likeness(F.col("samples"), F.col("edited_samples")).alias("near_edited"),

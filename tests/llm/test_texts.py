@@ -139,6 +139,20 @@ def test_forms_of_a_text_are_sampled_together(spark):
     assert fingerprints.fingerprint(text, ["doc_id"]).first().samples[:6] == [16912, 33642, 45964, 9916, 41453, 65412]
 
 
+def test_fingerprints_are_shuffled_only_to_meet_the_next(spark):
+    docs = spark.createDataFrame([(i, f"made-up text {i}") for i in range(4)], "doc_id long, text string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        plan = fingerprints.compare_with_edited(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_likeness_tells_similar_texts_from_others(spark):
     # Made-up pairs of texts that share 80 of their 100 words.
     def words(pair, first):
