@@ -10,16 +10,17 @@ document are combined to find where the best path crosses each border, and
 then each chunk is traced back by itself between its two crossings.
 
 No piece of a usual vocabulary goes on past the blank that ends a word, so all
-paths meet there. Within a chunk the words are therefore solved one by one and
-remembered.
+paths meet there. Within a chunk each word is therefore solved by itself, short
+ones many at a time, and remembered.
 """
 from __future__ import annotations
 
 import os
 import re
 import struct
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
+from functools import cached_property, lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -68,7 +69,7 @@ class Vocabulary:
         self.unknown_id = m.unk_id()
         self.word = self._meeting_points()
         self.solve = lru_cache(20_000)(self._solve)
-        self.memo = WordMemo(lambda words: [self._solve(w)[1] for w in words], 400_000, 40_000_000)
+        self.memo = WordMemo(self._ids, 400_000, 40_000_000)
 
     def _meeting_points(self) -> re.Pattern:
         """Pattern of text parts that no piece goes on past, the finest that the vocabulary allows."""
@@ -122,9 +123,32 @@ class Vocabulary:
         ids.reverse()
         return best[-1], struct.pack(f"<{len(ids)}I", *ids)
 
-    def encode(self, normalized: str) -> bytes:
-        """Packed ids of a normalised text."""
-        return self.memo.packed(self.word.findall(normalized))
+    @cached_property
+    def short(self) -> ShortWords:
+        return ShortWords(self.score, self.number)
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """Packed ids of the best path through each word."""
+        short = [w for w in words if self.short.fits(w)]
+        found = dict(zip(short, self.short.ids(short)))
+        return [found[w] if w in found else self._solve(w)[1] for w in words]
+
+    def encode(self, normalized: Iterable[str]) -> Iterator[bytes]:
+        """Packed ids of normalised texts; new words of about 300,000 characters of text are solved together."""
+        texts: list[list[str]] = []
+        size = 0
+        for text in normalized:
+            texts.append(self.word.findall(text))
+            size += len(text)
+            if size > 300_000:
+                yield from self._joined(texts)
+                texts, size = [], 0
+        yield from self._joined(texts)
+
+    def _joined(self, texts: list[list[str]]) -> list[bytes]:
+        """Packed ids of texts given by their words."""
+        ids = iter(self.memo.each(list(chain.from_iterable(texts))))
+        return [b"".join(islice(ids, len(words))) for words in texts]
 
     def border(self, text: str, start: int, end: int) -> int:
         """Where a chunk may end: where paths meet next after ``start``, or at ``start`` if that isn't before ``end``.
@@ -165,6 +189,80 @@ class Vocabulary:
         return into[:, None] + middle + out[None, :]
 
 
+class ShortWords:
+    """Best paths through many short words at once, whose characters all have pieces.
+
+    All words take the same step at the same time: from their i-th character,
+    those that still begin a piece go on to the next one. The beginnings of
+    pieces are numbered; the one that follows ``b`` by the character ``c`` is at
+    ``slot[b] + code[c]`` of one table, where no two of them share a place.
+    """
+
+    LONGEST = 32
+
+    def __init__(self, score: dict[str, float], number: dict[str, int]):
+        alone = re.escape("".join(p for p in score if len(p) == 1))
+        self.fits = re.compile(f"[{alone}]{{1,{self.LONGEST}}}" if alone else "(?!)").fullmatch
+        code = {c: i for i, c in enumerate(sorted(set("".join(score))), 1)}
+        self.code = np.zeros(max(map(ord, code), default=0) + 1, np.int32)
+        self.code[list(map(ord, code))] = list(code.values())
+        begins = {b: i for i, b in enumerate(dict.fromkeys(p[:k] for p in score for k in range(len(p) + 1)))}
+        after: dict[int, list[tuple[int, int]]] = {}
+        for b, i in begins.items():
+            if b:
+                after.setdefault(begins[b[:-1]], []).append((code[b[-1]], i))
+        self.slot = np.zeros(len(begins), np.int32)
+        places: dict[int, tuple[int, int]] = {}
+        for b, following in sorted(after.items(), key=lambda item: len(item[1]), reverse=True):
+            at = b * 40_503 % (4 * len(begins))  # spread out, so that most fit at once
+            while any(at + c in places for c, _ in following):
+                at += 7_919
+            self.slot[b] = at
+            places.update((at + c, (i, b)) for c, i in following)
+        self.next = np.zeros(max(self.slot, default=0) + len(code) + 1, np.int32)
+        self.before = np.full(len(self.next), -1, np.int32)
+        self.next[list(places)] = [i for i, _ in places.values()]
+        self.before[list(places)] = [b for _, b in places.values()]
+        self.size = np.array([len(b) for b in begins], np.int32)
+        self.score = np.array([score.get(b, NONE) for b in begins])
+        self.number = np.array([number.get(b, 0) for b in begins], "<u4")
+
+    def ids(self, words: list[str]) -> list[bytes]:
+        """Packed ids of each word."""
+        return [ids for at in range(0, len(words), 10_000) for ids in self._solve(words[at:at + 10_000])]
+
+    def _solve(self, words: list[str]) -> list[bytes]:
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        longest = int(sizes.max())
+        code = self.code[np.array(words, f"<U{longest}").view("<u4").reshape(-1, longest).T]
+        best = np.full((longest + 1, len(words)), NONE)
+        best[0] = 0
+        piece = np.zeros(best.shape, np.int32)
+        for start in range(longest):
+            word = np.flatnonzero(sizes > start)
+            begun = np.zeros(len(word), np.int32)
+            for end in range(start + 1, longest + 1):
+                place = self.slot[begun] + code[end - 1][word]
+                goes_on = self.before[place] == begun
+                word, begun = word[goes_on], self.next[place[goes_on]]
+                if not len(word):
+                    break
+                score = best[start][word] + self.score[begun]
+                better = score > best[end][word]
+                best[end][word[better]] = score[better]
+                piece[end][word[better]] = begun[better]
+        word, end, path = np.arange(len(words)), sizes, []
+        while len(word):
+            last = piece[end, word]
+            path.append((word, last))
+            end = end - self.size[last]
+            word, end = word[end > 0], end[end > 0]
+        word, last = (np.concatenate(part) for part in zip(*reversed(path)))
+        packed = self.number[last[np.argsort(word, kind="stable")]].tobytes()
+        ends = (4 * np.cumsum(np.bincount(word))).tolist()
+        return [packed[a:b] for a, b in zip([0, *ends], ends)]
+
+
 def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Max-plus product of the last two dimensions."""
     return (a[..., :, :, None] + b[..., None, :, :]).max(axis=-2)
@@ -201,7 +299,7 @@ def encode(docs: DataFrame, model_file: str, chunk: int = 32_768) -> DataFrame:
             for at in range(0, len(rows), 500):  # the pieces of few texts at a time are held
                 part = rows.iloc[at:at + 500]
                 yield pd.DataFrame({"doc_id": part["doc_id"], "ids": [
-                    np.frombuffer(v.encode(v.model.normalize(t or "")), "<i4") for t in part["text"]]})
+                    np.frombuffer(ids, "<i4") for ids in v.encode(v.model.normalize(t or "") for t in part["text"])]})
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         v, row = Vocabulary(model_file), TaskContext.get().partitionId() << 33
@@ -233,8 +331,8 @@ def encode(docs: DataFrame, model_file: str, chunk: int = 32_768) -> DataFrame:
         v = Vocabulary(model_file)
         for rows in batches:
             yield pd.DataFrame({"row": rows["row"], "doc_id": rows["doc_id"], "chunk": rows["chunk"], "ids": [
-                np.frombuffer(v.encode(p[a:n + b]), "<i4")
-                for p, n, a, b in zip(rows["part"], rows["size"], rows["enter"], rows["leave"])]})
+                np.frombuffer(ids, "<i4") for ids in v.encode(
+                    p[a:n + b] for p, n, a, b in zip(rows["part"], rows["size"], rows["enter"], rows["leave"]))]})
 
     chunks = checkpointed(docs.where(length >= 2 * chunk).mapInPandas(
         cut, "row long, doc_id long, chunk int, size int, part string").repartition("row", "chunk"))

@@ -1,6 +1,7 @@
 """SentencePiece encoding: against the library's own path search, and as a round trip."""
 import os
 import random
+import sys
 
 import pytest
 
@@ -64,6 +65,28 @@ def test_chunks_give_the_best_path(spark, scored_model, blanks):
         assert got[i] == want or (len(t) > 0 and abs(cost(got[i]) - cost(want)) < 1e-3 * len(t)), t
 
 
+def test_new_words_are_solved_together():
+    """The same paths as word by word, without a search through each character in Python."""
+    v, r = pieces.Vocabulary(MODEL), random.Random(5)
+    usual = sorted(p for p in v.score if p.isalpha() and len(p) < 6)
+    words = sorted({"▁" * r.randrange(2) + "".join(r.choices(usual, k=r.randint(1, 5))) for _ in range(5_000)})
+    words += ["x", "x" * 32, "x" * 33, "😀", "a\0", "-]^[", "\n", "▁"]
+    calls = 0
+
+    def count(frame, event, arg):
+        nonlocal calls
+        calls += event in ("call", "c_call")
+
+    v.memo.compute(["tables", "built"])
+    sys.setprofile(count)
+    try:
+        got = v.memo.compute(words)
+    finally:
+        sys.setprofile(None)
+    assert got == [v._solve(w)[1] for w in words]
+    assert calls < 10 * len(words)
+
+
 def test_round_trip(spark):
     texts = TEXTS + [long_text(1, 400, True)]
     docs = spark.createDataFrame(list(enumerate(texts)) + [(2, "")], "doc_id long, text string")
